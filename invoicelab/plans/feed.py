@@ -31,8 +31,8 @@ from invoicelab.sources.feed import (
     LINEAGE,
     RAW_COLUMNS,
     repair_text,
+    parse_invoice_date,
     typed_feed,
-    typed_with_raw,
 )
 
 
@@ -75,24 +75,36 @@ def typed_lines(raw: DataFrame, choice: DateChoice | None = None, keep: tuple[st
 def parsed_dates(raw: DataFrame, choice: DateChoice | None = None) -> DataFrame:
     """source_file, row_no, trimmed date text and the parsed invoice time."""
     choice = _choice(raw, choice)
-    typed = typed_with_raw(repair_text(raw), choice.layout, choice.dayfirst)
-    return typed.select(*LINEAGE, F.col("InvoiceDate").alias("raw_date"), "invoicedate")
+    repaired = repair_text(raw)
+    return repaired.select(
+        *LINEAGE,
+        F.col("InvoiceDate").alias("raw_date"),
+        parse_invoice_date("InvoiceDate", choice.layout, choice.dayfirst).alias("invoicedate"),
+    )
+
+
+def _raw_aside(raw: DataFrame) -> DataFrame:
+    """The raw columns with the eight fields also copied aside under ``_raw_`` names."""
+    return raw.select(*RAW_COLUMNS, *[F.col(f).alias(f"_raw_{f}") for f in FIELDS])
+
+
+def _raw_back() -> list:
+    """Projection from a frame made by :func:`_raw_aside` back to the raw columns."""
+    return [F.col(f"_raw_{c}").alias(c) if c in FIELDS else F.col(c) for c in RAW_COLUMNS]
 
 
 def raw_rows_where(raw: DataFrame, condition, choice: DateChoice | None = None) -> DataFrame:
-    """The untouched input rows (all columns) for which ``condition`` over typed columns holds.
+    """The untouched input rows for which ``condition`` over the typed columns holds.
 
-    ``condition`` is a function of the cleaning roles returning a Column over
-    the typed names. Typing happens in a projection beside the raw columns, so
-    the rows come back exactly as they were read.
+    ``condition`` maps the feed roles to a Column over the typed names. Typing
+    happens in a projection beside a copy of the raw text, so the rows come
+    back exactly as they were read, repeats included.
     """
     choice = _choice(raw, choice)
-    typed_names = {f: f"_t_{f.lower()}" for f in FIELDS}
-    repaired = repair_text(raw.select(*[F.col(c).alias(f"_raw_{c}") if c in FIELDS else F.col(c) for c in RAW_COLUMNS], *[F.col(f) for f in FIELDS]))
-    typed = typed_feed(repaired, choice.layout, choice.dayfirst, keep=tuple(repaired.columns))
-    kept = typed.filter(condition(FEED_ROLES))
-    del typed_names
-    return kept.select(*[F.col(f"_raw_{c}").alias(c) if c in FIELDS else F.col(c) for c in RAW_COLUMNS])
+    aside = repair_text(_raw_aside(raw))
+    keep = tuple(c for c in aside.columns if c not in FIELDS)
+    typed = typed_feed(aside, choice.layout, choice.dayfirst, keep=keep)
+    return typed.filter(condition(FEED_ROLES)).select(*_raw_back())
 
 
 def clean_sales(raw: DataFrame, choice: DateChoice | None = None) -> DataFrame:
@@ -117,13 +129,9 @@ def cleaning_audit(raw: DataFrame, choice: DateChoice | None = None) -> DataFram
 def rejected_lines(raw: DataFrame, choice: DateChoice | None = None) -> DataFrame:
     """Every raw row cleaning removes, with its raw text and the first rule it fails."""
     choice = _choice(raw, choice)
-    renamed = raw.select(
-        *[F.col(c).alias(f"_raw_{c}") if c in FIELDS else F.col(c) for c in RAW_COLUMNS],
-        *[F.col(f) for f in FIELDS],
-    )
-    repaired = repair_text(renamed)
-    keep = tuple(c for c in repaired.columns if c not in FIELDS)
-    typed = typed_feed(repaired, choice.layout, choice.dayfirst, keep=keep)
+    aside = repair_text(_raw_aside(raw))
+    keep = tuple(c for c in aside.columns if c not in FIELDS)
+    typed = typed_feed(aside, choice.layout, choice.dayfirst, keep=keep)
     out = cleaning.rejected(
         typed,
         FEED_ROLES,
@@ -131,6 +139,4 @@ def rejected_lines(raw: DataFrame, choice: DateChoice | None = None) -> DataFram
         record_key=list(LINEAGE),
         output=list(keep),
     )
-    return out.select(
-        *[F.col(f"_raw_{c}").alias(c) if c in FIELDS else F.col(c) for c in RAW_COLUMNS], "reason"
-    )
+    return out.select(*_raw_back(), "reason")

@@ -72,9 +72,3 @@ def typed_feed(repaired: DataFrame, layout: str | None, dayfirst: bool = False,
     """Repaired feed to typed cleaned columns, keeping the named extra columns first."""
     cols = typed_columns(layout, dayfirst)
     return repaired.select(*keep, *[expr.alias(name) for name, expr in cols.items()])
-
-
-def typed_with_raw(repaired: DataFrame, layout: str | None, dayfirst: bool = False) -> DataFrame:
-    """All repaired raw columns plus the typed ones (for audits and quarantine)."""
-    cols = typed_columns(layout, dayfirst)
-    return repaired.select(*repaired.columns, *[expr.alias(name) for name, expr in cols.items()])
