@@ -95,13 +95,24 @@ def parse_any(text: Column, dayfirst: bool) -> Column:
     return F.coalesce(*[parse_layout(text, fmt) for fmt in candidate_layouts(dayfirst)])
 
 
+def candidate_array(dayfirst: Column | bool) -> Column:
+    """The candidate layouts as an array column, in the order ``dayfirst`` prefers."""
+    mdy = F.array(*[F.lit(f) for f in candidate_layouts(False)])
+    dmy = F.array(*[F.lit(f) for f in candidate_layouts(True)])
+    if isinstance(dayfirst, bool):
+        return dmy if dayfirst else mdy
+    return F.when(dayfirst, dmy).otherwise(mdy)
+
+
+def parse_pattern_column(text: Column, layout: Column) -> Column:
+    """Parse text with a layout held in a column (formatters are cached by pattern)."""
+    return bounded(F.try_to_timestamp(text, layout).cast("timestamp_ntz"))
+
+
 def first_fitting_layout(text: Column, dayfirst: bool) -> Column:
     """The first candidate layout (in preference order) that parses ``text``, else null."""
-    expr = None
-    for fmt in candidate_layouts(dayfirst):
-        cond = parse_layout(text, fmt).isNotNull()
-        expr = (expr if expr is not None else F).when(cond, F.lit(fmt))
-    return expr
+    fits = F.filter(candidate_array(dayfirst), lambda fmt: parse_pattern_column(text, fmt).isNotNull())
+    return F.try_element_at(fits, F.lit(1))
 
 
 def parse_with_layout_column(text: Column, layout: Column, dayfirst: Column) -> Column:
@@ -109,14 +120,13 @@ def parse_with_layout_column(text: Column, layout: Column, dayfirst: Column) ->
 
     ``layout`` names one candidate (or is null, in which case each value takes
     the first candidate that fits it, in the order ``dayfirst`` prefers). The
-    candidate list is finite, so this is one CASE over fixed-format parses and
-    stays inside whole-stage code generation.
+    pattern is data, not a literal, so the expression stays small however many
+    sources with different layouts share one table; Spark caches one formatter
+    per pattern.
     """
-    fixed = None
-    for fmt in candidate_layouts(False):
-        fixed = (fixed if fixed is not None else F).when(layout == fmt, parse_layout(text, fmt))
-    fallback = F.when(dayfirst, parse_any(text, True)).otherwise(parse_any(text, False))
-    return F.when(layout.isNull(), fallback).otherwise(fixed)
+    parses = F.transform(candidate_array(dayfirst), lambda fmt: parse_pattern_column(text, fmt))
+    fallback = F.try_element_at(F.filter(parses, lambda ts: ts.isNotNull()), F.lit(1))
+    return F.when(layout.isNull(), fallback).otherwise(parse_pattern_column(text, layout))
 
 
 def starts_with_day_token(text: Column) -> Column:

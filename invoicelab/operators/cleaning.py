@@ -58,8 +58,24 @@ def non_positive(column: str | None) -> Column | None:
     return ~F.coalesce(F.col(column) > 0, F.lit(False))
 
 
-def rule_conditions(roles: Roles) -> list[tuple[str, Column]]:
-    """The row-level rules that apply to this schema, in order."""
+# Role each row rule needs; the rule is skipped where the role is absent.
+RULE_ROLES: dict[str, str] = {
+    "invalid_date": "date",
+    "cancellation": "invoice",
+    "non_numeric_invoice": "invoice",
+    "non_positive_quantity": "quantity",
+    "non_positive_price": "price",
+}
+
+
+def rule_conditions(roles: Roles, present: dict[str, Column] | None = None) -> list[tuple[str, Column]]:
+    """The row-level rules that apply to this schema, in order.
+
+    ``present`` maps a role to a boolean column telling, row by row, whether
+    that row's source has the role. It serves tables that stack sources with
+    different schemas (one per file, say): a rule only fires where its role
+    exists.
+    """
     rules = [
         ("invalid_date", invalid_date(roles)),
         ("cancellation", is_cancellation(roles)),
@@ -67,29 +83,35 @@ def rule_conditions(roles: Roles) -> list[tuple[str, Column]]:
         ("non_positive_quantity", non_positive(roles.quantity)),
         ("non_positive_price", non_positive(roles.price)),
     ]
-    return [(name, cond) for name, cond in rules if cond is not None]
+    out = []
+    for name, cond in rules:
+        if cond is None:
+            continue
+        if present and RULE_ROLES[name] in present:
+            cond = present[RULE_ROLES[name]] & cond
+        out.append((name, cond))
+    return out
 
 
-def rejection_reason(roles: Roles) -> Column:
+def rejection_reason(roles: Roles, present: dict[str, Column] | None = None) -> Column:
     """First row-level rule a line fails, or null when it passes all of them."""
     expr = None
-    for name, cond in rule_conditions(roles):
+    for name, cond in rule_conditions(roles, present):
         expr = (expr if expr is not None else F).when(cond, F.lit(name))
     return expr if expr is not None else F.lit(None).cast("string")
 
 
-def passes_rules(roles: Roles) -> Column:
+def passes_rules(roles: Roles, present: dict[str, Column] | None = None) -> Column:
     """True when a line passes every row-level rule (duplicates aside)."""
-    conds = [cond for _, cond in rule_conditions(roles)]
     out = F.lit(True)
-    for cond in conds:
+    for _, cond in rule_conditions(roles, present):
         out = out & ~cond
     return out
 
 
-def keep_valid(df: DataFrame, roles: Roles) -> DataFrame:
+def keep_valid(df: DataFrame, roles: Roles, present: dict[str, Column] | None = None) -> DataFrame:
     """Lines that pass every row-level rule, repeats kept."""
-    return df.filter(passes_rules(roles))
+    return df.filter(passes_rules(roles, present))
 
 
 def deduplicate(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -102,13 +124,19 @@ def deduplicate(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*columns).distinct()
 
 
-def clean(df: DataFrame, roles: Roles, columns: list[str]) -> DataFrame:
+def clean(
+    df: DataFrame, roles: Roles, columns: list[str], present: dict[str, Column] | None = None
+) -> DataFrame:
     """Apply all row rules, then keep one of each set of equal lines."""
-    return deduplicate(keep_valid(df, roles), columns)
+    return deduplicate(keep_valid(df, roles, present), columns)
 
 
 def audit(
-    df: DataFrame, roles: Roles, columns: list[str], group_cols: tuple[str, ...] = ()
+    df: DataFrame,
+    roles: Roles,
+    columns: list[str],
+    group_cols: tuple[str, ...] = (),
+    present: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Cleaning counts: raw rows, rows lost to each rule, duplicates, clean rows.
 
@@ -117,8 +145,9 @@ def audit(
     survivor becomes one group. The second level adds up the first. The counts
     always add up to ``raw_rows``. With ``group_cols`` there is one row per group
     (one per file, for example); groups are kept even when nothing survives.
+    ``present`` is as in :func:`rule_conditions`.
     """
-    reason = rejection_reason(roles)
+    reason = rejection_reason(roles, present)
     keyed = df.select(
         *[F.col(g) for g in group_cols],
         reason.alias("_reason"),
