@@ -27,3 +27,31 @@ def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read one Parquet table from a folder of tables, with the session set to UTC."""
     use_utc(spark)
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster's shared folder for job outputs and state.
+
+    This is the checkpoint folder the session names (``spark.checkpoint.dir``
+    or the one set on the context), else the session's warehouse folder. Both
+    are shared by all executors, unlike a machine-local temporary folder.
+    """
+    found = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not found:
+        found = spark.conf.get("spark.sql.warehouse.dir")
+    return found.rstrip("/")
+
+
+def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """Where a job's outputs over one folder of input tables go.
+
+    The folder is named by the job and by the input folder's name and a short
+    hash of its full path, so runs over different inputs never share outputs
+    while a rerun over the same input replaces its own.
+    """
+    import hashlib
+
+    clean = tables_dir.rstrip("/")
+    tag = hashlib.sha1(clean.encode("utf-8")).hexdigest()[:10]
+    leaf = clean.rsplit("/", 1)[-1] or "tables"
+    return f"{shared_dir(spark)}/invoicelab/{job}/{leaf}-{tag}"
