@@ -75,6 +75,51 @@ def date_choice(spark: SparkSession, state_dir: str, new_raw: DataFrame) -> plan
     return choice
 
 
+def with_month(lines: DataFrame) -> DataFrame:
+    """Cleaned lines with the year and month of their invoice time."""
+    date = F.col(FEED_ROLES.date)
+    return lines.withColumns({"year": F.year(date).cast("bigint"), "month": F.month(date).cast("bigint")})
+
+
+def rebuild_months(candidates: DataFrame, state_dir: str, tag: str, margin: float = DEFAULT_MARGIN) -> None:
+    """Merge cleaned lines into the fact table and rebuild the months they fall in.
+
+    ``candidates`` holds cleaned lines with ``year`` and ``month``. For each
+    month they touch, the month's old fact lines and the candidates are merged
+    and deduplicated, the derived columns recomputed, and the month's folders
+    replaced in the fact table and in each summary; the calendar is rewritten
+    over the fact table's range. Running it twice with the same candidates
+    changes nothing, which makes a redone run or micro-batch harmless.
+    ``tag`` names this call's staging folder.
+    """
+    spark = candidates.sparkSession
+    # At most one row per calendar month: the literal list lets the fact
+    # table's year/month folders be pruned when read.
+    months = [(r["year"], r["month"]) for r in candidates.select(*MONTH).distinct().collect()]
+    if not months:
+        return
+    in_months = F.lit(False)
+    for y, m in months:
+        in_months = in_months | ((F.col("year") == y) & (F.col("month") == m))
+    fact_path = f"{state_dir}/cleaned_data"
+    lines = candidates.select(*CLEAN_COLUMNS)
+    if _exists(spark, fact_path):
+        old = spark.read.parquet(fact_path).filter(in_months).select(*CLEAN_COLUMNS)
+        lines = old.unionByName(lines)
+    rebuilt = enrich(lines.distinct(), FEED_ROLES, margin)
+    staged = f"{state_dir}/staging/{tag}"
+    write_parquet(rebuilt, staged)
+    overwrite_partitions(spark.read.parquet(staged), fact_path, MONTH)
+
+    fact = _read_month_table(spark, fact_path, rebuilt)
+    touched = fact.filter(in_months)
+    for name, build in SUMMARIES.items():
+        report = build(touched, FEED_ROLES)
+        if report is not None:
+            overwrite_partitions(report, f"{state_dir}/{name}", MONTH)
+    write_parquet(calendar(fact, FEED_ROLES.date), f"{state_dir}/date_dimension")
+
+
 def run_once(
     raw: DataFrame, state_dir: str, landed_until=None, margin: float = DEFAULT_MARGIN
 ) -> int:
@@ -100,44 +145,27 @@ def run_once(
     new_raw = landed.join(files, "source_file", "left_semi")
     choice = date_choice(spark, state_dir, new_raw)
 
-    candidates = plan.clean_sales(new_raw, choice).withColumns(
-        {"year": F.year(FEED_ROLES.date).cast("bigint"), "month": F.month(FEED_ROLES.date).cast("bigint")}
-    )
-    # At most one row per calendar month: the literal list lets the fact
-    # table's year/month folders be pruned when read.
-    months = [(r["year"], r["month"]) for r in candidates.select(*MONTH).distinct().collect()]
-    fact_path = f"{state_dir}/cleaned_data"
-    if months:
-        in_months = F.lit(False)
-        for y, m in months:
-            in_months = in_months | ((F.col("year") == y) & (F.col("month") == m))
-        lines = candidates.select(*CLEAN_COLUMNS)
-        if _exists(spark, fact_path):
-            old = spark.read.parquet(fact_path).filter(in_months).select(*CLEAN_COLUMNS)
-            lines = old.unionByName(lines)
-        rebuilt = enrich(lines.distinct(), FEED_ROLES, margin)
-        staged = f"{state_dir}/staging/{run_id}"
-        write_parquet(rebuilt, staged)
-        overwrite_partitions(spark.read.parquet(staged), fact_path, MONTH)
-
-        fact = _read_month_table(spark, fact_path, rebuilt)
-        touched = fact.filter(in_months)
-        for name, build in SUMMARIES.items():
-            report = build(touched, FEED_ROLES)
-            if report is not None:
-                overwrite_partitions(report, f"{state_dir}/{name}", MONTH)
-        write_parquet(calendar(fact, FEED_ROLES.date), f"{state_dir}/date_dimension")
-
+    rebuild_months(with_month(plan.clean_sales(new_raw, choice)), state_dir, run_id, margin)
     append_parquet(files.withColumn("run_id", F.lit(run_id)), processed_path)
     return files.count()
 
 
 def fact_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The pipeline's current fact table, in fact-table column order and types."""
-    template = plan.enrich_sales(
+    return _read_month_table(spark, f"{state_dir}/cleaned_data", _empty_fact(spark))
+
+
+def summary_table(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
+    """One of the pipeline's summaries, typed and ordered as the batch summary."""
+    fact = _empty_fact(spark)
+    template = SUMMARIES[name](fact, FEED_ROLES)
+    return _read_month_table(spark, f"{state_dir}/{name}", template)
+
+
+def _empty_fact(spark: SparkSession) -> DataFrame:
+    return plan.enrich_sales(
         spark.createDataFrame([], read_feed_schema()), DEFAULT_MARGIN, plan.DateChoice(False, None)
     )
-    return _read_month_table(spark, f"{state_dir}/cleaned_data", template)
 
 
 def read_feed_schema() -> str:
