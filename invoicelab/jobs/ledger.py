@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from invoicelab.functions.dates import END_TIMESTAMP, MIN_TIMESTAMP
+from invoicelab.functions.text import WHITESPACE
 from invoicelab.operators import cleaning
 from invoicelab.operators.enrichment import DEFAULT_MARGIN, enrich
 from invoicelab.operators.reports import (
@@ -64,3 +66,43 @@ def ledger_summary_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ledger_summary_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly category summary over the ledger's fact table."""
     return summary_by_category(ledger_etl(spark, tables_dir), LEDGER_ROLES)
+
+
+# Reference SQL (DuckDB dialect, the raw table registered as ``ledger_lines``)
+# for :func:`ledger_monthly_totals`: the same repair, rules, deduplication and
+# monthly aggregates written out in plain SQL, used to test the Spark job.
+_WS = " || ".join(f"chr({ord(ch)})" for ch in WHITESPACE)
+LEDGER_MONTHLY_TOTALS_SQL = f"""
+WITH repaired AS (
+    SELECT
+        trim(invoice_no, {_WS}) AS invoice_no,
+        trim(stock_code, {_WS}) AS stock_code,
+        trim(description, {_WS}) AS description,
+        CASE WHEN isnan(quantity) OR isinf(quantity) THEN NULL ELSE quantity END AS quantity,
+        CASE WHEN invoice_date >= TIMESTAMP '{MIN_TIMESTAMP}' AND invoice_date < TIMESTAMP '{END_TIMESTAMP}'
+             THEN invoice_date END AS invoice_date,
+        CASE WHEN isnan(unit_price) OR isinf(unit_price) THEN NULL ELSE unit_price END AS unit_price,
+        customer_id,
+        trim(country, {_WS}) AS country,
+        trim(channel, {_WS}) AS channel
+    FROM ledger_lines
+),
+kept AS (
+    SELECT DISTINCT * FROM repaired
+    WHERE invoice_date IS NOT NULL
+      AND NOT coalesce(upper(invoice_no) LIKE 'C%', false)
+      AND coalesce(regexp_full_match(invoice_no, '\\p{{Nd}}+'), false)
+      AND coalesce(quantity > 0, false)
+      AND coalesce(unit_price > 0, false)
+)
+SELECT
+    CAST(year(invoice_date) AS BIGINT) AS year,
+    CAST(month(invoice_date) AS BIGINT) AS month,
+    coalesce(sum(quantity * unit_price), 0.0) AS total_revenue,
+    avg(quantity * unit_price) AS avg_order_value,
+    sum(quantity) AS items_sold,
+    CAST(count(DISTINCT customer_id) AS BIGINT) AS unique_customers
+FROM kept
+GROUP BY 1, 2
+ORDER BY 1, 2
+"""
