@@ -48,8 +48,10 @@ LATIN1 = "ISO-8859-1"
 # unquoted run up to the next comma or line break.
 _FIELD = r'"(?:[^"]++|"")*+"[^,\r\n]*+|[^,\r\n]*+'
 RECORD_PATTERN = rf"(?:{_FIELD})(?:,(?:{_FIELD}))*+"
-# One field inside a record, after the start or a comma (group 1).
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+# One field inside a record with a comma put in front: every field then
+# follows exactly one comma, which each match consumes, so an empty field
+# (even the first) is an empty group rather than a skipped position (group 1).
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 # A quoted field: the content between the outer quotes, then any trailing text.
 _QUOTED = r'(?s)\A"((?:[^"]++|"")*+)"(.*+)\z'
 # Lines of only spaces and tabs count as blank.
@@ -96,7 +98,8 @@ def unquote(field: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """The values of one record, as an array of strings ('' for an empty field)."""
-    return F.transform(F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1), unquote)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
+    return F.transform(fields, unquote)
 
 
 def split_records(text: Column) -> Column:
