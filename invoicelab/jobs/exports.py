@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from invoicelab.functions.dates import layout_name
 from invoicelab.operators import cleaning
 from invoicelab.operators.calendar import calendar, join_calendar
-from invoicelab.operators.enrichment import DEFAULT_MARGIN, DERIVED_COLUMNS, enrich
+from invoicelab.operators.enrichment import DEFAULT_MARGIN, DERIVED_COLUMNS, enrich, with_line_measures
 from invoicelab.operators.reports import summary_by_category, summary_by_region
 from invoicelab.plans.roles import ROLE_ALIASES, ROLE_ORDER
 from invoicelab.session import read_table
@@ -162,6 +162,11 @@ def file_fact(files: DataFrame, margin: float = DEFAULT_MARGIN) -> DataFrame:
     )
 
 
+def file_measured(files: DataFrame, margin: float = DEFAULT_MARGIN) -> DataFrame:
+    """Each file run's cleaned lines with per-line measures only, for the reports."""
+    return with_line_measures(cleaned_lines(file_lines(files)).drop("extras"), FILE_ROLES, margin)
+
+
 def export_file_etl(spark: SparkSession, tables_dir: str, margin: float = DEFAULT_MARGIN) -> DataFrame:
     """All fact rows of the per-file runs, each naming its file."""
     return file_fact(read_exports(spark, tables_dir), margin).select(*FACT_COLUMNS)
@@ -181,7 +186,7 @@ def _when_role(role: str, value: Column, name: str) -> Column:
 
 def export_file_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file, year and month: revenue, mean line value, units, distinct customers."""
-    fact = file_fact(read_exports(spark, tables_dir))
+    fact = file_measured(read_exports(spark, tables_dir))
     return fact.groupBy("file_name", "year", "month").agg(
         F.coalesce(F.sum("total_price"), F.lit(0.0)).alias("total_revenue"),
         F.avg("total_price").alias("avg_order_value"),
@@ -192,25 +197,25 @@ def export_file_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFram
 
 def export_file_region_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file with a country column: the country summary of its run."""
-    fact = file_fact(read_exports(spark, tables_dir)).filter(F.col(PRESENCE["country"]))
+    fact = file_measured(read_exports(spark, tables_dir)).filter(F.col(PRESENCE["country"]))
     return summary_by_region(fact, FILE_ROLES, group_cols=FILE_KEY)
 
 
 def export_file_category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: the category summary of its run."""
-    fact = file_fact(read_exports(spark, tables_dir))
+    fact = file_measured(read_exports(spark, tables_dir))
     return summary_by_category(fact, FILE_ROLES, group_cols=FILE_KEY)
 
 
 def export_file_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: the calendar over its cleaned date range."""
-    fact = file_fact(read_exports(spark, tables_dir))
+    fact = file_measured(read_exports(spark, tables_dir))
     return calendar(fact, "invoice_date", group_cols=FILE_KEY)
 
 
 def export_file_calendar_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each file's fact lines with the calendar attributes of their invoice day."""
-    fact = file_fact(read_exports(spark, tables_dir))
+    fact = file_measured(read_exports(spark, tables_dir))
     cal = calendar(fact, "invoice_date", group_cols=FILE_KEY)
     joined = join_calendar(fact, cal, "invoice_date", group_cols=FILE_KEY)
     return joined.select(
@@ -225,7 +230,7 @@ def export_files_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFra
     Both distinct counts are exact; Spark plans them as one expanded
     aggregation that still combines map-side.
     """
-    fact = file_fact(read_exports(spark, tables_dir))
+    fact = file_measured(read_exports(spark, tables_dir))
     return fact.groupBy("year", "month").agg(
         F.coalesce(F.sum("total_price"), F.lit(0.0)).alias("total_revenue"),
         F.avg("total_price").alias("avg_order_value"),

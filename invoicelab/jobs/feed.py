@@ -199,49 +199,61 @@ def enrich_sales(spark: SparkSession, tables_dir: str, margin: float = DEFAULT_M
 # -- reports -------------------------------------------------------------------
 
 
+def _measured(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned lines with per-line measures: all the summaries need."""
+    return plan.measured_sales(read_feed(spark, tables_dir))
+
+
 def region_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly revenue, mean price, units and distinct customers per country."""
-    return summary_by_region(enrich_sales(spark, tables_dir), FEED_ROLES)
+    return summary_by_region(_measured(spark, tables_dir), FEED_ROLES)
 
 
 def category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly revenue, mean margin and units per stock category."""
-    return summary_by_category(enrich_sales(spark, tables_dir), FEED_ROLES)
+    return summary_by_category(_measured(spark, tables_dir), FEED_ROLES)
 
 
 def monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly revenue, mean line value, units and distinct customers, in time order."""
-    totals = summary_monthly_totals(enrich_sales(spark, tables_dir), FEED_ROLES)
+    totals = summary_monthly_totals(_measured(spark, tables_dir), FEED_ROLES)
     return sort_nulls_last(totals, ["year", "month"])
 
 
 def customer_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer and month: lines, revenue and mean line value."""
-    return customer_month_revenue(enrich_sales(spark, tables_dir), FEED_ROLES)
+    return customer_month_revenue(_measured(spark, tables_dir), FEED_ROLES)
 
 
 def sorted_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three summaries stacked in written order, numbered per report.
 
-    The summaries have one row per group and month, so they are small next to
-    the fact table; the numbering window is partitioned by report over them.
+    One grouping-sets aggregation computes the revenue of all three summaries
+    in a single pass over the fact table (one scan, one shuffle) instead of
+    three. The summaries have one row per group and month, so they are small
+    next to the fact table; the numbering window is partitioned by report over
+    them.
     """
-    fact = enrich_sales(spark, tables_dir).persist()
-    parts = [
-        summary_by_region(fact, FEED_ROLES).select(
-            F.lit("summary_by_region").alias("report"), F.col("country").alias("group_value"),
-            "year", "month", "total_revenue",
-        ),
-        summary_by_category(fact, FEED_ROLES).select(
-            F.lit("summary_by_category").alias("report"), F.col("category").alias("group_value"),
-            "year", "month", "total_revenue",
-        ),
-        summary_monthly_totals(fact, FEED_ROLES).select(
-            F.lit("summary_monthly_totals").alias("report"), F.lit(None).cast("string").alias("group_value"),
-            "year", "month", "total_revenue",
-        ),
-    ]
-    stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    fact = _measured(spark, tables_dir)
+    sets = [["country", "year", "month"], ["category", "year", "month"], ["year", "month"]]
+    grouped = fact.groupingSets(sets, "country", "category", "year", "month").agg(
+        F.coalesce(F.sum("total_price"), F.lit(0.0)).alias("total_revenue"),
+        F.grouping("country").alias("_no_country"),
+        F.grouping("category").alias("_no_category"),
+    )
+    report = (
+        F.when(F.col("_no_country") == 0, F.lit("summary_by_region"))
+        .when(F.col("_no_category") == 0, F.lit("summary_by_category"))
+        .otherwise(F.lit("summary_monthly_totals"))
+    )
+    group_value = (
+        F.when(F.col("_no_country") == 0, F.col("country"))
+        .when(F.col("_no_category") == 0, F.col("category"))
+        .otherwise(F.lit(None).cast("string"))
+    )
+    stacked = grouped.select(
+        report.alias("report"), group_value.alias("group_value"), "year", "month", "total_revenue"
+    )
     order = Window.partitionBy("report").orderBy(
         F.asc_nulls_last("group_value"), F.asc_nulls_last("year"), F.asc_nulls_last("month")
     )

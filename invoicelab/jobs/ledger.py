@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from invoicelab.functions.dates import END_TIMESTAMP, MIN_TIMESTAMP
 from invoicelab.functions.text import WHITESPACE
 from invoicelab.operators import cleaning
-from invoicelab.operators.enrichment import DEFAULT_MARGIN, enrich
+from invoicelab.operators.enrichment import DEFAULT_MARGIN, enrich, with_line_measures
 from invoicelab.operators.reports import (
     sort_nulls_last,
     summary_by_category,
@@ -47,6 +47,11 @@ def ledger_etl(spark: SparkSession, tables_dir: str, margin: float = DEFAULT_MAR
     return ledger_fact(repaired_ledger(spark, tables_dir), margin)
 
 
+def ledger_measured(spark: SparkSession, tables_dir: str, margin: float = DEFAULT_MARGIN) -> DataFrame:
+    """Cleaned ledger lines with per-line measures only: what the summaries read."""
+    return with_line_measures(clean_ledger(repaired_ledger(spark, tables_dir)), LEDGER_ROLES, margin)
+
+
 def ledger_cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row of cleaning counts for the ledger."""
     return cleaning.audit(repaired_ledger(spark, tables_dir), LEDGER_ROLES, list(COLUMNS))
@@ -54,18 +59,18 @@ def ledger_cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ledger_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly totals over the ledger's fact table, in time order."""
-    totals = summary_monthly_totals(ledger_etl(spark, tables_dir), LEDGER_ROLES)
+    totals = summary_monthly_totals(ledger_measured(spark, tables_dir), LEDGER_ROLES)
     return sort_nulls_last(totals, ["year", "month"])
 
 
 def ledger_summary_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly country summary over the ledger's fact table."""
-    return summary_by_region(ledger_etl(spark, tables_dir), LEDGER_ROLES)
+    return summary_by_region(ledger_measured(spark, tables_dir), LEDGER_ROLES)
 
 
 def ledger_summary_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly category summary over the ledger's fact table."""
-    return summary_by_category(ledger_etl(spark, tables_dir), LEDGER_ROLES)
+    return summary_by_category(ledger_measured(spark, tables_dir), LEDGER_ROLES)
 
 
 # Reference SQL (DuckDB dialect, the raw table registered as ``ledger_lines``)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from invoicelab.jobs.feed import read_feed
-from invoicelab.jobs.ledger import ledger_etl
+from invoicelab.jobs.ledger import ledger_measured
 from invoicelab.operators.calendar import calendar
 from invoicelab.operators.enrichment import DEFAULT_MARGIN
 from invoicelab.operators.reports import (
@@ -205,16 +205,18 @@ def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def combined_monthly_totals(spark: SparkSession, tables_dir: str, margin: float = DEFAULT_MARGIN) -> DataFrame:
     """Monthly totals per source (feed, ledger) and over both together (source ``all``).
 
-    The two fact tables are stacked without deduplication between them. One
+    The two fact tables are stacked without deduplication between them (only
+    their per-line columns are needed, so the per-customer means are not
+    computed). One
     grouping-sets aggregation computes the per-source and the combined rows in
     a single pass; exact distinct customers are planned by Spark as a second,
     map-side combined aggregation level.
     """
-    feed = plan.enrich_sales(read_feed(spark, tables_dir), margin).select(
+    feed = plan.measured_sales(read_feed(spark, tables_dir), margin).select(
         F.lit("feed").alias("source"), "year", "month", "total_price", "quantity",
         F.col("customerid").alias("customer"),
     )
-    ledger = ledger_etl(spark, tables_dir, margin).select(
+    ledger = ledger_measured(spark, tables_dir, margin).select(
         F.lit("ledger").alias("source"), "year", "month", "total_price", "quantity",
         F.col("customer_id").alias("customer"),
     )

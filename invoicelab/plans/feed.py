@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from invoicelab.operators import cleaning
 from invoicelab.operators.date_vote import date_sample, vote
-from invoicelab.operators.enrichment import DEFAULT_MARGIN, enrich
+from invoicelab.operators.enrichment import DEFAULT_MARGIN, enrich, with_line_measures
 from invoicelab.plans.roles import FEED_ROLES
 from invoicelab.sources.feed import (
     CLEAN_COLUMNS,
@@ -120,6 +120,17 @@ def enrich_sales(
     return enrich(clean_sales(raw, choice), FEED_ROLES, margin)
 
 
+def measured_sales(
+    raw: DataFrame, margin: float = DEFAULT_MARGIN, choice: DateChoice | None = None
+) -> DataFrame:
+    """Cleaned lines with the per-line derived columns, without the per-customer mean.
+
+    The summaries read only per-line measures; leaving out the mean saves its
+    aggregation and join.
+    """
+    return with_line_measures(clean_sales(raw, choice), FEED_ROLES, margin)
+
+
 def cleaning_audit(raw: DataFrame, choice: DateChoice | None = None) -> DataFrame:
     """One row of cleaning counts; they add up to raw_rows."""
     typed = typed_lines(raw, choice)

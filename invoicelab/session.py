@@ -24,9 +24,26 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str):
-    """Read one Parquet table from a folder of tables, with the session set to UTC."""
+    """Read one Parquet table from a folder of tables, with the session set to UTC.
+
+    Spark splits Parquet input by row group. A table written as a few large
+    row groups would leave most cores idle through the text repair, typing
+    and regular expressions that run before the first shuffle, so when the
+    scan has under a quarter as many splits as the session has cores the rows
+    are spread round-robin first. Large inputs have many splits and are read
+    as they are: no extra shuffle of the raw rows.
+    """
     use_utc(spark)
-    return spark.read.parquet(table_path(tables_dir, name))
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df)
+
+
+def spread(df):
+    """``df`` spread over the session's default parallelism when it is badly under-split."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 4 <= target:
+        return df.repartition(target)
+    return df
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -86,3 +86,26 @@ def test_ledger_monthly_totals_match_reference_sql(spark, tables):
         assert a[:2] == b[:2] and a[5] == b[5]
         for x, y in zip(a[2:5], b[2:5]):
             assert x == pytest.approx(y, rel=1e-9)
+
+
+def test_sorted_summaries_stack_the_three_reports(spark, small):
+    stacked = feed.sorted_summaries(spark, small)
+    parts = {
+        "summary_by_region": feed.region_summary(spark, small).select(
+            F.col("country").alias("group_value"), "year", "month", "total_revenue"
+        ),
+        "summary_by_category": feed.category_summary(spark, small).select(
+            F.col("category").alias("group_value"), "year", "month", "total_revenue"
+        ),
+        "summary_monthly_totals": feed.monthly_totals(spark, small).select(
+            F.lit(None).cast("string").alias("group_value"), "year", "month", "total_revenue"
+        ),
+    }
+    for report, want in parts.items():
+        rows = stacked.filter(F.col("report") == report).orderBy("seq").collect()
+        assert [r["seq"] for r in rows] == list(range(1, len(rows) + 1))
+        keys = [(r["group_value"] is None, r["group_value"] or "", r["year"], r["month"]) for r in rows]
+        assert keys == sorted(keys)
+        got = sorted((r["group_value"] or "", r["year"], r["month"], round(r["total_revenue"], 6)) for r in rows)
+        exp = sorted((r[0] or "", r[1], r[2], round(r[3], 6)) for r in want.collect())
+        assert got == exp
