@@ -179,6 +179,21 @@ def file_cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select("file_name", *cleaning.AUDIT_COLUMNS)
 
 
+def export_file_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-file quarantine: each record a file's run removes, with the first rule it fails.
+
+    A record is named by its file and record number; among records of one
+    file that are equal once cleaned, the first is kept and the others are
+    listed as duplicates.
+    """
+    lines = file_lines(read_exports(spark, tables_dir))
+    key = ["file_name", "record_no"]
+    out = cleaning.rejected(
+        lines, FILE_ROLES, list(DEDUP_COLUMNS), record_key=key, output=[*key, *LINE_COLUMNS], present=presence()
+    )
+    return out.select(*key, *LINE_COLUMNS, "reason")
+
+
 def _when_role(role: str, value: Column, name: str) -> Column:
     """An aggregate that is null for files lacking ``role``."""
     return F.when(F.bool_and(F.col(PRESENCE[role])), value).alias(name)

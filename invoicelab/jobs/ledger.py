@@ -9,6 +9,7 @@ into the fact table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from invoicelab.functions.dates import END_TIMESTAMP, MIN_TIMESTAMP
 from invoicelab.functions.text import WHITESPACE
@@ -57,6 +58,22 @@ def ledger_cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.audit(repaired_ledger(spark, tables_dir), LEDGER_ROLES, list(COLUMNS))
 
 
+def ledger_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine for the ledger: every row cleaning removes, as read, with its first failing rule.
+
+    The ledger has no record key, so a record is identified by its raw values:
+    rows equal in every raw column are copies of one record. Duplicates are
+    found with aggregates and one join, as for the feed, so a very common
+    line never gathers in one task.
+    """
+    raw = read_table(spark, tables_dir, LEDGER_TABLE)
+    aside = [F.col(c).alias(f"_raw_{c}") for c in COLUMNS]
+    repaired = repair_ledger(raw.select(*COLUMNS, *aside), keep=tuple(f"_raw_{c}" for c in COLUMNS))
+    raw_cols = [f"_raw_{c}" for c in COLUMNS]
+    out = cleaning.rejected(repaired, LEDGER_ROLES, list(COLUMNS), record_key=raw_cols, output=raw_cols)
+    return out.select(*[F.col(f"_raw_{c}").alias(c) for c in COLUMNS], "reason")
+
+
 def ledger_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly totals over the ledger's fact table, in time order."""
     totals = summary_monthly_totals(ledger_measured(spark, tables_dir), LEDGER_ROLES)

@@ -30,8 +30,11 @@ COLUMNS: tuple[str, ...] = (
 )
 
 
-def repair_ledger(df: DataFrame) -> DataFrame:
-    """Trimmed text, finite numbers and bounded times, in ledger column order."""
+def repair_ledger(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Trimmed text, finite numbers and bounded times, in ledger column order.
+
+    ``keep`` columns are carried through unchanged, ahead of the ledger columns.
+    """
     text = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
     exprs = []
     for c in COLUMNS:
@@ -43,4 +46,4 @@ def repair_ledger(df: DataFrame) -> DataFrame:
         elif c == "invoice_date":
             col = bounded(col.cast("timestamp_ntz"))
         exprs.append(col.alias(c))
-    return df.select(*exprs)
+    return df.select(*keep, *exprs)

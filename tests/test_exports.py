@@ -120,3 +120,9 @@ def test_each_file_cleaned_on_its_own(spark, made_up):
     assert audit["a.csv"]["raw_rows"] == 4 and audit["a.csv"]["duplicate"] == 1
     assert audit["a.csv"]["cancellation"] == 1 and audit["a.csv"]["clean_rows"] == 2
     assert audit["b.csv"]["non_positive_quantity"] == 1
+
+
+def test_file_quarantine_matches_file_audit(spark, made_up):
+    rejected = exports.export_file_rejected_lines(spark, made_up).collect()
+    reasons = sorted((r["file_name"], r["record_no"], r["reason"]) for r in rejected)
+    assert reasons == [("a.csv", 2, "duplicate"), ("a.csv", 3, "cancellation"), ("b.csv", 2, "non_positive_quantity")]

@@ -109,3 +109,12 @@ def test_sorted_summaries_stack_the_three_reports(spark, small):
         got = sorted((r["group_value"] or "", r["year"], r["month"], round(r["total_revenue"], 6)) for r in rows)
         exp = sorted((r[0] or "", r[1], r[2], round(r[3], 6)) for r in want.collect())
         assert got == exp
+
+
+def test_ledger_quarantine_matches_ledger_audit(spark, tables):
+    audit = ledger.ledger_cleaning_audit(spark, tables).collect()[0].asDict()
+    by_reason = dict(ledger.ledger_rejected_lines(spark, tables).groupBy("reason").count().collect())
+    for reason in REASONS:
+        assert by_reason.get(reason, 0) == audit[reason]
+    raw = spark.read.parquet(f"{tables}/ledger_lines.parquet").count()
+    assert sum(by_reason.values()) == raw - audit["clean_rows"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from row_compare import assert_same_rows
 from invoicelab.jobs import feed, incremental, runs
 from invoicelab.jobs.feed import read_feed
 
