@@ -266,9 +266,19 @@ def sorted_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- calendar ------------------------------------------------------------------
 
 
+def _valid(spark: SparkSession, tables_dir: str, choice: plan.DateChoice | None = None) -> DataFrame:
+    """Typed lines that pass every row rule, repeats kept.
+
+    Deduplication cannot move the earliest or latest invoice time, so the
+    calendar's bounds are taken here and skip the deduplicating shuffle.
+    """
+    raw = read_feed(spark, tables_dir)
+    return cleaning.keep_valid(plan.typed_lines(raw, choice), FEED_ROLES)
+
+
 def cleaned_date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earliest and latest invoice time of the cleaned lines."""
-    return date_bounds(_cleaned(spark, tables_dir), "invoicedate")
+    return date_bounds(_valid(spark, tables_dir), "invoicedate")
 
 
 def cleaned_date_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,10 +288,12 @@ def cleaned_date_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def date_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The calendar table over the cleaned date range."""
-    return calendar(_cleaned(spark, tables_dir), "invoicedate")
+    return calendar(_valid(spark, tables_dir), "invoicedate")
 
 
 def calendar_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fact lines with the calendar attributes of their invoice day."""
-    fact = enrich_sales(spark, tables_dir)
-    return join_calendar(fact, calendar(fact, "invoicedate"), "invoicedate")
+    """Fact lines with the calendar attributes of their invoice day (one date vote for both sides)."""
+    raw = read_feed(spark, tables_dir)
+    choice = plan.choose_date_layout(raw)
+    fact = plan.enrich_sales(raw, DEFAULT_MARGIN, choice)
+    return join_calendar(fact, calendar(_valid(spark, tables_dir, choice), "invoicedate"), "invoicedate")

@@ -16,6 +16,7 @@ from invoicelab.functions.text import WHITESPACE
 from invoicelab.operators import cleaning
 from invoicelab.operators.enrichment import DEFAULT_MARGIN, enrich, with_line_measures
 from invoicelab.operators.reports import (
+    customer_month_revenue,
     sort_nulls_last,
     summary_by_category,
     summary_by_region,
@@ -80,6 +81,11 @@ def ledger_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sort_nulls_last(totals, ["year", "month"])
 
 
+def ledger_customer_month_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ledger customer and month: lines, revenue and mean line value."""
+    return customer_month_revenue(ledger_measured(spark, tables_dir), LEDGER_ROLES)
+
+
 def ledger_summary_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly country summary over the ledger's fact table."""
     return summary_by_region(ledger_measured(spark, tables_dir), LEDGER_ROLES)

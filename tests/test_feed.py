@@ -118,3 +118,13 @@ def test_ledger_quarantine_matches_ledger_audit(spark, tables):
         assert by_reason.get(reason, 0) == audit[reason]
     raw = spark.read.parquet(f"{tables}/ledger_lines.parquet").count()
     assert sum(by_reason.values()) == raw - audit["clean_rows"]
+
+
+def test_ledger_customer_months_match_fact(spark, tables):
+    fact = ledger.ledger_etl(spark, tables).toPandas()
+    months = ledger.ledger_customer_month_revenue(spark, tables).toPandas()
+    assert months["lines"].sum() == len(fact)
+    known = months.dropna(subset=["customer_id"]).set_index(["customer_id", "year", "month"])
+    per_line = fact.dropna(subset=["customer_id"]).groupby(["customer_id", "year", "month"])["revenue_per_customer"].first()
+    joined = known.join(per_line)
+    assert ((joined["mean_line_value"] - joined["revenue_per_customer"]).abs() <= 1e-9 * joined["mean_line_value"].abs()).all()
