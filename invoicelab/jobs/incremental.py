@@ -5,20 +5,21 @@ State lives in one folder per pipeline:
 * ``date_choice``: the date order and layout, voted on the first run and kept,
   so every later run parses dates the same way;
 * ``processed_files``: each landing file taken, with the run that took it;
-* ``cleaned_data``: the fact table, in year/month folders;
+* ``cleaned_data``: the fact table, in year/month/customer-bucket folders;
 * ``summary_by_region``, ``summary_by_category``, ``summary_monthly_totals``:
-  the reports, in year/month folders;
-* ``date_dimension``: the calendar over the fact table's whole date range;
+  the reports' per-bucket parts, in the same folders;
+* ``calendar_bounds``: the date range of each rebuild, from which the
+  calendar over the whole range is derived;
 * ``runs``: each run's list of files taken;
 * ``staging``: each run's rebuilt months, written before they replace the
   fact table's folders (a table cannot be overwritten while it is read).
 
 A run takes the files not yet recorded, cleans them, and finds the months
-their lines fall in. Only those months are rebuilt: their old fact lines and
-the new lines are merged and deduplicated (a line kept before adds nothing),
-the per-customer monthly means recomputed, and the month's folders replaced
-in the fact table and in each summary. Other months are neither read nor
-written. The files are recorded last, so a run stopped part-way is simply
+and customer buckets their lines fall in. Only those folders are rebuilt:
+their old fact lines and the new lines are merged and deduplicated (a line
+kept before adds nothing), the per-customer monthly means recomputed, and the
+folders replaced in the fact table and in each summary's parts. Other folders
+are neither read nor written. The files are recorded last, so a run stopped part-way is simply
 redone by the next one: merging is idempotent, and the touched months are
 those of all the files taken, old lines included.
 """
@@ -27,13 +28,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoicelab.jobs.feed import read_feed
-from invoicelab.operators.calendar import calendar
+from invoicelab.operators.calendar import date_dimension, date_spine
 from invoicelab.operators.enrichment import DEFAULT_MARGIN, enrich
-from invoicelab.operators.reports import summary_by_category, summary_by_region, summary_monthly_totals
 from invoicelab.plans import feed as plan
 from invoicelab.plans.roles import FEED_ROLES
 from invoicelab.session import output_dir
@@ -41,11 +41,11 @@ from invoicelab.sinks.files import append_parquet, overwrite_partitions, write_p
 from invoicelab.sources.feed import CLEAN_COLUMNS
 
 MONTH = ("year", "month")
-SUMMARIES = {
-    "summary_by_region": summary_by_region,
-    "summary_by_category": summary_by_category,
-    "summary_monthly_totals": summary_monthly_totals,
-}
+PARTS = ("year", "month", "cbucket")
+# Customer buckets per month: a late line rebuilds one bucket of its month.
+# More buckets make that unit smaller but give each month more folders; the
+# number is part of a pipeline's layout and must not change during its life.
+BUCKETS = 16
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -81,43 +81,124 @@ def with_month(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"year": F.year(date).cast("bigint"), "month": F.month(date).cast("bigint")})
 
 
+def customer_bucket(customer: Column) -> Column:
+    """The customer's bucket: a fixed hash of the id into :data:`BUCKETS` parts (null has one)."""
+    return F.pmod(F.xxhash64(customer), F.lit(BUCKETS)).cast("int")
+
+
+def _partials(lines: DataFrame) -> dict[str, DataFrame]:
+    """Per-bucket summary parts of fact rows that carry ``cbucket``.
+
+    Each customer lies in one bucket, so distinct customers add up across
+    buckets exactly, like the sums and counts; means are kept as sum and count.
+    """
+    r = FEED_ROLES
+    return {
+        "summary_by_region": lines.groupBy(r.country, *PARTS).agg(
+            F.sum("total_price").alias("revenue"),
+            F.sum(r.price).alias("price_sum"),
+            F.count(r.price).alias("price_n"),
+            F.sum(r.quantity).alias("items"),
+            F.count_distinct(r.customer).alias("customers"),
+        ),
+        "summary_by_category": lines.groupBy("category", *PARTS).agg(
+            F.sum("total_price").alias("revenue"),
+            F.sum("profit_margin").alias("margin_sum"),
+            F.count("profit_margin").alias("margin_n"),
+            F.sum(r.quantity).alias("items"),
+        ),
+        "summary_monthly_totals": lines.groupBy(*PARTS).agg(
+            F.sum("total_price").alias("revenue"),
+            F.count("total_price").alias("lines_n"),
+            F.sum(r.quantity).alias("items"),
+            F.count_distinct(r.customer).alias("customers"),
+        ),
+    }
+
+
+def _combine(name: str, parts: DataFrame) -> DataFrame:
+    """A summary from its per-bucket parts, with the batch summary's columns and types."""
+    revenue = F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("total_revenue")
+    year, month = F.col("year").cast("bigint").alias("year"), F.col("month").cast("bigint").alias("month")
+    if name == "summary_by_region":
+        return parts.groupBy(F.col(FEED_ROLES.country).alias("country"), year, month).agg(
+            revenue,
+            F.try_divide(F.sum("price_sum"), F.sum("price_n")).alias("avg_unit_price"),
+            F.sum("items").alias("items_sold"),
+            F.sum("customers").cast("bigint").alias("unique_customers"),
+        )
+    if name == "summary_by_category":
+        return parts.groupBy("category", year, month).agg(
+            revenue,
+            F.try_divide(F.sum("margin_sum"), F.sum("margin_n")).alias("avg_margin"),
+            F.sum("items").alias("items_sold"),
+        )
+    return parts.groupBy(year, month).agg(
+        revenue,
+        F.try_divide(F.sum("revenue"), F.sum("lines_n")).alias("avg_order_value"),
+        F.sum("items").alias("items_sold"),
+        F.sum("customers").cast("bigint").alias("unique_customers"),
+    )
+
+
+def calendar_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The calendar over the fact table's whole date range.
+
+    Each rebuild appends the date bounds of the lines it wrote (one row);
+    lines are only ever added, so the range is the bounds' overall minimum
+    and maximum, and the fact table itself is never scanned for it. A redone
+    batch appends the same bounds again, which changes nothing.
+    """
+    bounds = spark.read.parquet(f"{state_dir}/calendar_bounds").agg(
+        F.min("min_date").alias("min_date"), F.max("max_date").alias("max_date")
+    )
+    return date_dimension(date_spine(bounds))
+
+
 def rebuild_months(candidates: DataFrame, state_dir: str, tag: str, margin: float = DEFAULT_MARGIN) -> None:
-    """Merge cleaned lines into the fact table and rebuild the months they fall in.
-
-    ``candidates`` holds cleaned lines with ``year`` and ``month``. For each
-    month they touch, the month's old fact lines and the candidates are merged
-    and deduplicated, the derived columns recomputed, and the month's folders
-    replaced in the fact table and in each summary; the calendar is rewritten
-    over the fact table's range. Running it twice with the same candidates
-    changes nothing, which makes a redone run or micro-batch harmless.
-    ``tag`` names this call's staging folder.
+    """Merge cleaned lines into the fact table and rebuild the parts they touch.
+
+    ``candidates`` holds cleaned lines with ``year`` and ``month``. The fact
+    table is foldered by year, month and customer bucket: all of one
+    customer's lines of a month share a folder, and equal lines share a
+    customer. For each folder the candidates touch, its old lines and the
+    candidates are merged and deduplicated, the derived columns (the
+    per-customer monthly mean among them) recomputed, and the folder replaced;
+    so are the matching folders of each summary's per-bucket parts. A late
+    line therefore costs its customer's bucket of one month, not the month.
+    Running it twice with the same candidates changes nothing, which makes a
+    redone run or micro-batch harmless. ``tag`` names this call's staging
+    folder.
     """
     spark = candidates.sparkSession
-    # At most one row per calendar month: the literal list lets the fact
-    # table's year/month folders be pruned when read.
-    months = [(r["year"], r["month"]) for r in candidates.select(*MONTH).distinct().collect()]
-    if not months:
+    cand = candidates.withColumn("cbucket", customer_bucket(F.col(FEED_ROLES.customer)))
+    # At most months times BUCKETS rows: the literal lists let the fact
+    # table's folders be pruned when read.
+    touched: dict[tuple[int, int], list[int]] = {}
+    for r in cand.select(*PARTS).distinct().collect():
+        touched.setdefault((r["year"], r["month"]), []).append(r["cbucket"])
+    if not touched:
         return
-    in_months = F.lit(False)
-    for y, m in months:
-        in_months = in_months | ((F.col("year") == y) & (F.col("month") == m))
+    in_parts = F.lit(False)
+    for (y, m), buckets in touched.items():
+        in_parts = in_parts | ((F.col("year") == y) & (F.col("month") == m) & F.col("cbucket").isin(buckets))
     fact_path = f"{state_dir}/cleaned_data"
-    lines = candidates.select(*CLEAN_COLUMNS)
+    lines = cand.select(*CLEAN_COLUMNS)
     if _exists(spark, fact_path):
-        old = spark.read.parquet(fact_path).filter(in_months).select(*CLEAN_COLUMNS)
+        old = spark.read.parquet(fact_path).filter(in_parts).select(*CLEAN_COLUMNS)
         lines = old.unionByName(lines)
     rebuilt = enrich(lines.distinct(), FEED_ROLES, margin)
+    rebuilt = rebuilt.withColumn("cbucket", customer_bucket(F.col(FEED_ROLES.customer)))
     staged = f"{state_dir}/staging/{tag}"
     write_parquet(rebuilt, staged)
-    overwrite_partitions(spark.read.parquet(staged), fact_path, MONTH)
-
-    fact = _read_month_table(spark, fact_path, rebuilt)
-    touched = fact.filter(in_months)
-    for name, build in SUMMARIES.items():
-        report = build(touched, FEED_ROLES)
-        if report is not None:
-            overwrite_partitions(report, f"{state_dir}/{name}", MONTH)
-    write_parquet(calendar(fact, FEED_ROLES.date), f"{state_dir}/date_dimension")
+    new_fact = spark.read.parquet(staged)
+    overwrite_partitions(new_fact, fact_path, PARTS)
+    for name, part in _partials(new_fact).items():
+        overwrite_partitions(part, f"{state_dir}/{name}", PARTS)
+    date = F.col(FEED_ROLES.date)
+    append_parquet(
+        new_fact.agg(F.min(date).alias("min_date"), F.max(date).alias("max_date")), f"{state_dir}/calendar_bounds"
+    )
 
 
 def run_once(
@@ -156,10 +237,8 @@ def fact_table(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def summary_table(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
-    """One of the pipeline's summaries, typed and ordered as the batch summary."""
-    fact = _empty_fact(spark)
-    template = SUMMARIES[name](fact, FEED_ROLES)
-    return _read_month_table(spark, f"{state_dir}/{name}", template)
+    """One of the pipeline's summaries, combined from its per-bucket parts."""
+    return _combine(name, spark.read.parquet(f"{state_dir}/{name}"))
 
 
 def _empty_fact(spark: SparkSession) -> DataFrame:

@@ -64,11 +64,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` as Parquet at ``path``, replacing earlier output.
 
-    With ``partition_by`` each task writes its own rows of every folder it
-    touches. The rows are not shuffled by the partition keys first: one month
-    can hold a large share of all rows, and clustering by month would give it
-    to a single task. Files are capped at :data:`MAX_RECORDS_PER_FILE` rows.
+    With ``partition_by`` the rows are first rebalanced by the partition keys
+    (Spark's ``rebalance`` hint): each folder's rows meet in few tasks, so a
+    folder gets few files rather than one per input task, and adaptive
+    execution splits a folder that is too large for one task (one month, or
+    one hot customer's bucket, can hold a large share of all rows) and merges
+    small ones. Files are capped at :data:`MAX_RECORDS_PER_FILE` rows.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     out = df.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
         out = out.partitionBy(*partition_by)
@@ -76,9 +80,10 @@ def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for."""
+    """Replace only the partitions of ``path`` that ``df`` has rows for (rebalanced as above)."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)

@@ -8,20 +8,21 @@ no watermark to drop it, and distinct customer counts must stay exact. So the
 query writes each micro-batch with ``foreachBatch`` into tables that form its
 state, in one folder per pipeline:
 
-* ``cleaned_data``: the fact table by year and month. A batch's surviving
-  lines are merged into the months they fall in, which are rebuilt (see
-  :func:`invoicelab.jobs.incremental.rebuild_months`): a repeat of a line
-  already kept adds nothing, and the month's per-customer means and
-  summaries are recomputed from the month's full set of lines;
+* ``cleaned_data``: the fact table by year, month and customer bucket. A
+  batch's surviving lines are merged into the folders they fall in, which
+  are rebuilt (see :func:`invoicelab.jobs.incremental.rebuild_months`): a
+  repeat of a line already kept adds nothing, and the per-customer monthly
+  means are recomputed from the customer's full set of lines that month;
 * ``summary_by_region``, ``summary_by_category``, ``summary_monthly_totals``:
-  replaced month by month as the months change;
+  per-bucket parts replaced folder by folder, combined when read;
 * ``batch_counts``: each batch's raw rows, rows lost to each row rule and
   rows that passed, in a folder per batch id.
 
 Every write replaces a batch's or a month's folder, so redoing a micro-batch
 after a failure leaves the same tables; with the query checkpoint this gives
 exactly-once results across restarts. The work per batch is proportional to
-the batch plus the months it touches, not to the whole history.
+the batch plus the customer buckets of the months it touches, not to the
+whole history.
 """
 
 from __future__ import annotations

@@ -48,9 +48,12 @@ def test_incremental_runs_equal_one_full_run(spark, odd, tmp_path):
     # A run after everything landed takes nothing and changes nothing.
     assert incremental.run_once(raw, state) == 0
     assert_same_rows(incremental.fact_table(spark, state), feed.enrich_sales(spark, odd))
+    assert_same_rows(incremental.summary_table(spark, state, "summary_by_region"), feed.region_summary(spark, odd))
+    assert_same_rows(incremental.summary_table(spark, state, "summary_by_category"), feed.category_summary(spark, odd))
     assert_same_rows(
-        incremental.summary_table(spark, state, "summary_by_region"), feed.region_summary(spark, odd)
+        incremental.summary_table(spark, state, "summary_monthly_totals"), feed.monthly_totals(spark, odd)
     )
+    assert_same_rows(incremental.calendar_table(spark, state), feed.date_dimension(spark, odd))
 
 
 def test_combined_totals_add_both_sources(spark, small):
