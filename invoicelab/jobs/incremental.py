@@ -4,6 +4,7 @@ State lives in one folder per pipeline:
 
 * ``date_choice``: the date order and layout, voted on the first run and kept,
   so every later run parses dates the same way;
+* ``layout``: the number of customer buckets, fixed when the pipeline starts;
 * ``processed_files``: each landing file taken, with the run that took it;
 * ``cleaned_data``: the fact table, in year/month/customer-bucket folders;
 * ``summary_by_region``, ``summary_by_category``, ``summary_monthly_totals``:
@@ -43,9 +44,11 @@ from invoicelab.sources.feed import CLEAN_COLUMNS
 MONTH = ("year", "month")
 PARTS = ("year", "month", "cbucket")
 # Customer buckets per month: a late line rebuilds one bucket of its month.
-# More buckets make that unit smaller but give each month more folders; the
-# number is part of a pipeline's layout and must not change during its life.
+# More buckets make that unit smaller but give each month more folders. A new
+# pipeline takes the number from the session setting below (else the
+# default) and records it, since it must not change during the pipeline's life.
 BUCKETS = 16
+BUCKETS_SETTING = "spark.invoicelab.customerBuckets"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -81,9 +84,19 @@ def with_month(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"year": F.year(date).cast("bigint"), "month": F.month(date).cast("bigint")})
 
 
-def customer_bucket(customer: Column) -> Column:
-    """The customer's bucket: a fixed hash of the id into :data:`BUCKETS` parts (null has one)."""
-    return F.pmod(F.xxhash64(customer), F.lit(BUCKETS)).cast("int")
+def customer_bucket(customer: Column, buckets: int) -> Column:
+    """The customer's bucket: a fixed hash of the id into ``buckets`` parts (null has one)."""
+    return F.pmod(F.xxhash64(customer), F.lit(buckets)).cast("int")
+
+
+def pipeline_buckets(spark: SparkSession, state_dir: str) -> int:
+    """The pipeline's customer bucket count: recorded on first use, then read back."""
+    path = f"{state_dir}/layout"
+    if _exists(spark, path):
+        return int(spark.read.parquet(path).first()["buckets"])
+    buckets = int(spark.conf.get(BUCKETS_SETTING, str(BUCKETS)))
+    spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(path)
+    return buckets
 
 
 def _partials(lines: DataFrame) -> dict[str, DataFrame]:
@@ -171,8 +184,9 @@ def rebuild_months(candidates: DataFrame, state_dir: str, tag: str, margin: floa
     folder.
     """
     spark = candidates.sparkSession
-    cand = candidates.withColumn("cbucket", customer_bucket(F.col(FEED_ROLES.customer)))
-    # At most months times BUCKETS rows: the literal lists let the fact
+    buckets = pipeline_buckets(spark, state_dir)
+    cand = candidates.withColumn("cbucket", customer_bucket(F.col(FEED_ROLES.customer), buckets))
+    # At most months times buckets rows: the literal lists let the fact
     # table's folders be pruned when read.
     touched: dict[tuple[int, int], list[int]] = {}
     for r in cand.select(*PARTS).distinct().collect():
@@ -180,15 +194,15 @@ def rebuild_months(candidates: DataFrame, state_dir: str, tag: str, margin: floa
     if not touched:
         return
     in_parts = F.lit(False)
-    for (y, m), buckets in touched.items():
-        in_parts = in_parts | ((F.col("year") == y) & (F.col("month") == m) & F.col("cbucket").isin(buckets))
+    for (y, m), month_buckets in touched.items():
+        in_parts = in_parts | ((F.col("year") == y) & (F.col("month") == m) & F.col("cbucket").isin(month_buckets))
     fact_path = f"{state_dir}/cleaned_data"
     lines = cand.select(*CLEAN_COLUMNS)
     if _exists(spark, fact_path):
         old = spark.read.parquet(fact_path).filter(in_parts).select(*CLEAN_COLUMNS)
         lines = old.unionByName(lines)
     rebuilt = enrich(lines.distinct(), FEED_ROLES, margin)
-    rebuilt = rebuilt.withColumn("cbucket", customer_bucket(F.col(FEED_ROLES.customer)))
+    rebuilt = rebuilt.withColumn("cbucket", customer_bucket(F.col(FEED_ROLES.customer), buckets))
     staged = f"{state_dir}/staging/{tag}"
     write_parquet(rebuilt, staged)
     new_fact = spark.read.parquet(staged)
