@@ -97,11 +97,11 @@ def ledger_summary_by_category(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 # Reference SQL (DuckDB dialect, the raw table registered as ``ledger_lines``)
-# for :func:`ledger_monthly_totals`: the same repair, rules, deduplication and
-# monthly aggregates written out in plain SQL, used to test the Spark job.
+# for the ledger queries: the same repair, rules, deduplication and
+# aggregates written out in plain SQL, used to test the Spark jobs.
 _WS = " || ".join(f"chr({ord(ch)})" for ch in WHITESPACE)
-LEDGER_MONTHLY_TOTALS_SQL = f"""
-WITH repaired AS (
+_LEDGER_REPAIRED_SQL = f"""
+repaired AS (
     SELECT
         trim(invoice_no, {_WS}) AS invoice_no,
         trim(stock_code, {_WS}) AS stock_code,
@@ -115,22 +115,72 @@ WITH repaired AS (
         trim(channel, {_WS}) AS channel
     FROM ledger_lines
 ),
+reasoned AS (
+    SELECT *,
+        CASE
+            WHEN invoice_date IS NULL THEN 'invalid_date'
+            WHEN coalesce(upper(invoice_no) LIKE 'C%', false) THEN 'cancellation'
+            WHEN NOT coalesce(regexp_full_match(invoice_no, '\\p{{Nd}}+'), false) THEN 'non_numeric_invoice'
+            WHEN NOT coalesce(quantity > 0, false) THEN 'non_positive_quantity'
+            WHEN NOT coalesce(unit_price > 0, false) THEN 'non_positive_price'
+        END AS reason
+    FROM repaired
+),
 kept AS (
-    SELECT DISTINCT * FROM repaired
-    WHERE invoice_date IS NOT NULL
-      AND NOT coalesce(upper(invoice_no) LIKE 'C%', false)
-      AND coalesce(regexp_full_match(invoice_no, '\\p{{Nd}}+'), false)
-      AND coalesce(quantity > 0, false)
-      AND coalesce(unit_price > 0, false)
-)
-SELECT
-    CAST(year(invoice_date) AS BIGINT) AS year,
-    CAST(month(invoice_date) AS BIGINT) AS month,
-    coalesce(sum(quantity * unit_price), 0.0) AS total_revenue,
-    avg(quantity * unit_price) AS avg_order_value,
+    SELECT DISTINCT invoice_no, stock_code, description, quantity, invoice_date, unit_price,
+        customer_id, country, channel
+    FROM reasoned WHERE reason IS NULL
+),
+fact AS (
+    SELECT *,
+        quantity * unit_price AS total_price,
+        CAST(year(invoice_date) AS BIGINT) AS year,
+        CAST(month(invoice_date) AS BIGINT) AS month,
+        coalesce(nullif(regexp_extract(stock_code, '^([A-Za-z]+)', 1), ''), 'MISC') AS category,
+        CASE WHEN quantity * unit_price > 0 THEN (quantity * unit_price * 0.3) / (quantity * unit_price) END
+            AS profit_margin
+    FROM kept
+)"""
+
+LEDGER_MONTHLY_TOTALS_SQL = f"""
+WITH {_LEDGER_REPAIRED_SQL}
+SELECT year, month,
+    coalesce(sum(total_price), 0.0) AS total_revenue,
+    avg(total_price) AS avg_order_value,
+    sum(quantity) AS items_sold,
+    CAST(count(DISTINCT customer_id) AS BIGINT) AS unique_customers
+FROM fact GROUP BY year, month ORDER BY year, month
+"""
+
+LEDGER_SUMMARY_BY_REGION_SQL = f"""
+WITH {_LEDGER_REPAIRED_SQL}
+SELECT country, year, month,
+    coalesce(sum(total_price), 0.0) AS total_revenue,
+    avg(unit_price) AS avg_unit_price,
     sum(quantity) AS items_sold,
     CAST(count(DISTINCT customer_id) AS BIGINT) AS unique_customers
-FROM kept
-GROUP BY 1, 2
-ORDER BY 1, 2
+FROM fact GROUP BY country, year, month
+"""
+
+LEDGER_SUMMARY_BY_CATEGORY_SQL = f"""
+WITH {_LEDGER_REPAIRED_SQL}
+SELECT category, year, month,
+    coalesce(sum(total_price), 0.0) AS total_revenue,
+    avg(profit_margin) AS avg_margin,
+    sum(quantity) AS items_sold
+FROM fact GROUP BY category, year, month
+"""
+
+LEDGER_CLEANING_AUDIT_SQL = f"""
+WITH {_LEDGER_REPAIRED_SQL}
+SELECT
+    CAST(count(*) AS BIGINT) AS raw_rows,
+    CAST(count(*) FILTER (WHERE reason = 'invalid_date') AS BIGINT) AS invalid_date,
+    CAST(count(*) FILTER (WHERE reason = 'cancellation') AS BIGINT) AS cancellation,
+    CAST(count(*) FILTER (WHERE reason = 'non_numeric_invoice') AS BIGINT) AS non_numeric_invoice,
+    CAST(count(*) FILTER (WHERE reason = 'non_positive_quantity') AS BIGINT) AS non_positive_quantity,
+    CAST(count(*) FILTER (WHERE reason = 'non_positive_price') AS BIGINT) AS non_positive_price,
+    CAST(count(*) FILTER (WHERE reason IS NULL) - (SELECT count(*) FROM kept) AS BIGINT) AS duplicate,
+    CAST((SELECT count(*) FROM kept) AS BIGINT) AS clean_rows
+FROM reasoned
 """

@@ -30,3 +30,12 @@ def assert_same_rows(a, b, rel: float = 1e-9) -> None:
     assert len(ra) == len(rb)
     for x, y in zip(ra, rb):
         assert all(_close(u, v, rel) for u, v in zip(x, y)), (x, y)
+
+
+def assert_rows_close(a: list, b: list, rel: float = 1e-9) -> None:
+    """Two lists of rows equal as multisets, doubles within ``rel``."""
+    ra = sorted((tuple(r) for r in a), key=_sort_key)
+    rb = sorted((tuple(r) for r in b), key=_sort_key)
+    assert len(ra) == len(rb)
+    for x, y in zip(ra, rb):
+        assert all(_close(u, v, rel) for u, v in zip(x, y)), (x, y)

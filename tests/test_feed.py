@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from invoicelab.jobs import feed, ledger
+from row_compare import assert_rows_close
 from invoicelab.operators.cleaning import AUDIT_COLUMNS, REASONS
 
 
@@ -76,16 +77,22 @@ def test_calendar_join_keeps_every_fact_line(spark, tables):
     assert joined.filter(F.col("date").isNull()).count() == 0
 
 
-def test_ledger_monthly_totals_match_reference_sql(spark, tables):
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (ledger.ledger_monthly_totals, ledger.LEDGER_MONTHLY_TOTALS_SQL),
+        (ledger.ledger_summary_by_region, ledger.LEDGER_SUMMARY_BY_REGION_SQL),
+        (ledger.ledger_summary_by_category, ledger.LEDGER_SUMMARY_BY_CATEGORY_SQL),
+        (ledger.ledger_cleaning_audit, ledger.LEDGER_CLEANING_AUDIT_SQL),
+    ],
+)
+def test_ledger_queries_match_reference_sql(spark, tables, query, sql):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW ledger_lines AS SELECT * FROM read_parquet('{tables}/ledger_lines.parquet')")
-    want = con.execute(ledger.LEDGER_MONTHLY_TOTALS_SQL).fetchall()
-    ours = sorted(tuple(r) for r in ledger.ledger_monthly_totals(spark, tables).collect())
-    assert len(ours) == len(want)
-    for a, b in zip(ours, sorted(tuple(r) for r in want)):
-        assert a[:2] == b[:2] and a[5] == b[5]
-        for x, y in zip(a[2:5], b[2:5]):
-            assert x == pytest.approx(y, rel=1e-9)
+    want = con.execute(sql).fetchall()
+    ours = query(spark, tables)
+    assert len(ours.columns) == len(con.execute(sql).description)
+    assert_rows_close(ours.collect(), want)
 
 
 def test_sorted_summaries_stack_the_three_reports(spark, small):
