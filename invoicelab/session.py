@@ -9,6 +9,9 @@ session zone set to UTC, which has no gaps.
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -47,15 +50,21 @@ def spread(df):
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for job outputs and state.
+    """The folder for job outputs, state and checkpoints that all executors share.
 
     This is the checkpoint folder the session names (``spark.checkpoint.dir``
-    or the one set on the context), else the session's warehouse folder. Both
-    are shared by all executors, unlike a machine-local temporary folder.
+    or the one set on the context). A session on one machine that names none
+    gets a new temporary folder; on a cluster that is an error, since
+    executors would not see each other's files.
     """
-    found = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    found = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not found:
-        found = spark.conf.get("spark.sql.warehouse.dir")
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        found = tempfile.mkdtemp(prefix="invoicelab-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(found)
     return found.rstrip("/")
 
 
