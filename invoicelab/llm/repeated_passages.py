@@ -31,7 +31,7 @@ LENGTH, SAMPLE = 200, 32
 #: Most bytes of a string that can lie before its sample.
 BEFORE = LENGTH - SAMPLE
 #: Classes of equal samples with more surroundings than this are compared string by string across tasks.
-LARGE_CLASS = 65_536
+LARGE_CLASS = 16_384
 
 
 def sample_positions(stretches: Stretches) -> tuple[np.ndarray, np.ndarray]:
@@ -97,26 +97,32 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
-def _strings(table: pa.Table | pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """For each distance before the sample: the rows that have a string starting there, and its hash with the sample's."""
+def _string_hashes(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Hash, with the sample's, of the string that starts each distance before the sample, and whether there is one."""
     around = table.column("around").to_pylist()
-    before = table.column("before").to_numpy()
-    sample = table.column("sample").to_numpy().view(np.uint64)
-    sizes = np.array([len(a) for a in around])
-    origin = np.cumsum(sizes) - sizes + before
-    after = sizes - before
-    stretches = Stretches(np.frombuffer(b"".join(around), np.uint8))
-    for back in range(BEFORE + 1):
-        rows = np.flatnonzero((before >= back) & (after >= LENGTH - back))
-        starts = origin[rows] - back
-        yield rows, stretches.hashes(starts, starts + LENGTH) ^ mixed(sample[rows] + np.uint64(back)), back
+    before = table.column("before").to_numpy()[:, None]
+    sample = table.column("sample").to_numpy().view(np.uint64)[:, None]
+    after = np.array([len(a) for a in around])[:, None] - before
+    back = np.arange(BEFORE + 1)
+    there = (before >= back) & (after >= LENGTH - back)
+    hashes = np.zeros(there.shape, np.uint64)
+    for start in range(0, len(around), 1000):  # running sums over a few surroundings at a time
+        part = slice(start, start + 1000)
+        sizes = (before + after)[part, 0]
+        rows, backs = np.nonzero(there[part])
+        starts = (np.cumsum(sizes) - sizes + before[part, 0])[rows] - backs
+        hashes[part][rows, backs] = Stretches(np.frombuffer(b"".join(around[part]), np.uint8)).hashes(starts, starts + LENGTH)
+    return hashes ^ mixed(sample + back.astype(np.uint64)), there
 
 
 def _repeated_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans of bytes covered by strings that occur twice or more around equal samples."""
-    for table in whole_groups(batches, "sample", 20_000):
+    for table in whole_groups(batches, "sample", 10_000):
         found = np.zeros((table.num_rows, BEFORE + 3), np.int8)
-        for rows, hashes, back in _strings(table):
+        strings, there = _string_hashes(table)
+        for back in range(BEFORE + 1):
+            rows = np.flatnonzero(there[:, back])
+            hashes = strings[rows, back]
             order = np.argsort(hashes)
             equal = hashes[order[1:]] == hashes[order[:-1]]
             found[rows[order[1:][equal]], back + 1] = 1
@@ -136,15 +142,16 @@ def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
             part = batch.slice(start, 500)
-            for rows, hashes, back in _strings(part):
-                taken = pa.array(rows)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("id").take(taken), part.column("text_key").take(taken), part.column("sample").take(taken),
-                        pa.array(hashes.view(np.int64)), pa.array((part.column("place").to_numpy()[rows] - back).astype(np.int32)),
-                    ],
-                    names=["id", "text_key", "sample", "string", "start"],
-                )
+            strings, there = _string_hashes(part)
+            rows, backs = np.nonzero(there)
+            taken = pa.array(rows)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part.column("id").take(taken), part.column("text_key").take(taken), part.column("sample").take(taken),
+                    pa.array(strings[there].view(np.int64)), pa.array((part.column("place").to_numpy()[rows] - backs).astype(np.int32)),
+                ],
+                names=["id", "text_key", "sample", "string", "start"],
+            )
 
 
 def repeated_spans(rows: DataFrame, kind: str, large_class: int = LARGE_CLASS) -> DataFrame:
