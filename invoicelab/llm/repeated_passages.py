@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoicelab.llm.hashing import Stretches, mixed
-from invoicelab.llm.tables import checkpointed, read_corpus_table, whole_groups
+from invoicelab.llm.tables import checkpointed, free_shuffles, read_corpus_table, whole_groups
 
 #: Bytes of a repeated string, and of the sample inside it.
 LENGTH, SAMPLE = 200, 32
@@ -154,21 +154,35 @@ def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             )
 
 
-def repeated_spans(rows: DataFrame, kind: str, large_class: int = LARGE_CLASS) -> DataFrame:
-    """Spans of repeated bytes, in any order and overlapping, of rows with ``id``, ``text_key`` and ``text``."""
-    ident = f"id {kind}, text_key long"
+def _repeated_samples(rows: DataFrame, ident: str) -> DataFrame:
+    """All samples that occur twice or more, and whether the surroundings of all equal ones are ``alike``."""
     samples = rows.mapInArrow(_samples, f"{ident}, place int, sample long, around long")
     classes = samples.groupBy("sample").agg(F.count("*").alias("n"), F.min("around").alias("a"), F.max("around").alias("b")).where("n > 1")
-    repeated = checkpointed(samples.join(classes.select("sample", (F.col("a") == F.col("b")).alias("alike")), "sample"))
+    return checkpointed(samples.join(classes.select("sample", (F.col("a") == F.col("b")).alias("alike")), "sample"))
 
-    mixed_classes = repeated.where("not alike").withColumn("row", F.xxhash64("id", "text_key", "place"))
-    surroundings = mixed_classes.groupBy("sample", "around").agg(F.count("*").alias("n"), F.min("row").alias("first"))
+
+def _judged_samples(repeated: DataFrame, large_class: int) -> DataFrame:
+    """Repeated samples: ``settled`` if their surroundings occur again, ``asked`` if those have to be compared with others."""
+    rest = repeated.where("not alike").withColumn("row", F.xxhash64("id", "text_key", "place"))
+    surroundings = rest.groupBy("sample", "around").agg(F.count("*").alias("n"), F.min("row").alias("first"))
     sizes = surroundings.groupBy("sample").agg((F.count("*") > large_class).alias("large"))
-    judged = checkpointed(mixed_classes.join(surroundings, ["sample", "around"]).join(sizes, "sample"))
-    settled = repeated.where("alike").select("id", "text_key", "place").union(judged.where("n > 1").select("id", "text_key", "place"))
-    whole = settled.select("id", "text_key", F.greatest(F.col("place") - BEFORE, F.lit(0)).alias("start"), (F.col("place") + LENGTH).alias("end"))
+    judged = rest.join(surroundings, ["sample", "around"]).join(sizes, "sample")
+    columns = ["id", "text_key", "place", "sample"]
+    alike = repeated.where("alike").select(*columns, F.lit(False).alias("large"), F.lit(True).alias("settled"), F.lit(False).alias("asked"))
+    return checkpointed(alike.union(judged.select(*columns, "large", F.expr("n > 1"), F.expr("n = 1 or row = first"))))
+
 
-    asked = judged.where("n = 1 or row = first").groupBy("id", "text_key").agg(F.collect_list(F.struct("place", "sample", "large")).alias("asked"))
+def repeated_spans(rows: DataFrame, kind: str, large_class: int = LARGE_CLASS) -> DataFrame:
+    """``spans`` of repeated bytes, unordered and overlapping, of each row (``id``, ``text_key``, ``text``) that has any."""
+    ident = f"id {kind}, text_key long"
+    repeated = _repeated_samples(rows, ident)
+    free_shuffles(rows.sparkSession)
+    judged = _judged_samples(repeated, large_class)
+    free_shuffles(rows.sparkSession)
+    whole = judged.where("settled").select(
+        "id", "text_key", F.greatest(F.col("place") - BEFORE, F.lit(0)).alias("start"), (F.col("place") + LENGTH).alias("end")
+    )
+    asked = judged.where("asked").groupBy("id", "text_key").agg(F.collect_list(F.struct("place", "sample", "large")).alias("asked"))
     asked = asked.select(F.col("id").alias("asked_id"), F.col("text_key").alias("asked_key"), "asked")
     same_row = F.col("id").eqNullSafe(F.col("asked_id")) & (F.col("text_key") == F.col("asked_key"))
     around = rows.join(asked, same_row).select("id", "text_key", "text", "asked").mapInArrow(
@@ -178,7 +192,8 @@ def repeated_spans(rows: DataFrame, kind: str, large_class: int = LARGE_CLASS) -
     single = around.where("large").mapInArrow(_single_strings, f"{ident}, sample long, string long, start int")
     twice = single.groupBy("sample", "string").agg(F.count("*").alias("n")).where("n > 1")
     far = single.join(twice, ["sample", "string"]).select("id", "text_key", "start", (F.col("start") + LENGTH).alias("end"))
-    return whole.unionByName(near).unionByName(far)
+    found = near.unionByName(far).unionByName(whole).groupBy("id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return checkpointed(found)
 
 
 def _merged(spans, size: int) -> list[tuple[int, int]]:
@@ -214,8 +229,8 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    spans = repeated_spans(rows, kind).groupBy("id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("found_spans"))
-    spans = spans.withColumnsRenamed({"id": "found_id", "text_key": "found_key"})
+    spans = repeated_spans(rows, kind).withColumnsRenamed({"id": "found_id", "text_key": "found_key", "spans": "found_spans"})
+    free_shuffles(docs.sparkSession)
     same_row = docs[id_col].eqNullSafe(spans["found_id"]) & (F.xxhash64(docs[text_col]) == spans["found_key"])
     kept = [docs[c] for c in docs.columns if c != out_col]
     cut = F.pandas_udf(_cut, "kept binary, n_bytes long, removed array<struct<start:int,end:int>>")

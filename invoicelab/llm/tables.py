@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,6 +23,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of DataFrames that are no longer referenced.
+
+    Spark does so when the driver's JVM collects garbage, which can take half
+    an hour; a job with several large steps would keep all their files.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
     """Cut batches sorted by ``key`` into tables that never split a key.
 
