@@ -49,13 +49,17 @@ def shingle_set(text: str | None) -> np.ndarray:
 
 def band_values(shingles: np.ndarray) -> list[int]:
     """One number per band of the min-max signature."""
-    values = np.zeros(BANDS, np.uint64)
-    for k, factor in enumerate(_FACTORS):
-        permuted = shingles * factor
-        band = k % BANDS
-        for extreme in (permuted.min(), permuted.max()):
-            values[band : band + 1] = mixed(values[band : band + 1] + extreme)
-    return mixed(values + np.arange(BANDS, dtype=np.uint64)).view(np.int64).tolist()
+    least = np.full(len(_FACTORS), 2**64 - 1, np.uint64)
+    greatest = np.zeros(len(_FACTORS), np.uint64)
+    for start in range(0, len(shingles), 4096):
+        permuted = shingles[start : start + 4096] * _FACTORS[:, None]
+        least = np.minimum(least, permuted.min(axis=1))
+        greatest = np.maximum(greatest, permuted.max(axis=1))
+    values = np.arange(BANDS, dtype=np.uint64)
+    for extremes in (least, greatest):
+        for permutation in extremes.reshape(BAND_PERMUTATIONS, BANDS):
+            values = mixed(values + permutation)
+    return values.view(np.int64).tolist()
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
