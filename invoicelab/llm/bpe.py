@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 
 from invoicelab.llm.tables import read_corpus_table
 
-#: Rank of a pair that never merges.
-NO_MERGE = 1 << 60
 #: The split of a chunk without white space into words, as the vocabulary file states it.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 #: Separators that str.split takes for white space and Unicode does not.
@@ -39,97 +37,114 @@ def byte_letters() -> list[str]:
 
 
 class PairTree:
-    """Segment tree over the pair ranks of one word; each node holds the least (rank, place) below it."""
-
-    def __init__(self, ranks: list[int]) -> None:
-        self.half = 1 << max(0, (len(ranks) - 1).bit_length())
-        leaves = [(rank, place) for place, rank in enumerate(ranks)]
-        leaves += [(NO_MERGE, place) for place in range(len(ranks), self.half)]
-        self.nodes = leaves * 2
-        for node in range(self.half - 1, 0, -1):
-            self.nodes[node] = min(self.nodes[2 * node], self.nodes[2 * node + 1])
-
-    def lowest(self) -> tuple[int, int]:
-        """Rank and place of the leftmost pair of the lowest rank."""
-        return self.nodes[1]
-
-    def set(self, place: int, rank: int) -> None:
-        """Give the pair that starts at ``place`` a new rank."""
+    """Segment tree over the ranks of the adjacent pairs of one word.
+
+    Each node holds the least of the numbers rank * 2**32 + place below it, so
+    the root names the leftmost pair of the lowest rank.
+    """
+
+    NONE = 1 << 62
+
+    def __init__(self, leaves: list[int]) -> None:
+        half = self.half = 1 << (len(leaves) - 1).bit_length()
+        nodes = self.nodes = [self.NONE] * half + leaves + [self.NONE] * (half - len(leaves))
+        for node in range(half - 1, 0, -1):
+            left, right = nodes[2 * node], nodes[2 * node + 1]
+            nodes[node] = left if left < right else right
+
+    def set(self, place: int, leaf: int) -> None:
+        """Change one leaf and the nodes above it."""
         nodes, node = self.nodes, place + self.half
-        nodes[node] = (rank, place)
+        nodes[node] = leaf
         while node > 1:
+            other = nodes[node ^ 1]
             node >>= 1
-            nodes[node] = min(nodes[2 * node], nodes[2 * node + 1])
+            leaf = other if other < leaf else leaf
+            if nodes[node] == leaf:
+                return
+            nodes[node] = leaf
 
 
 class WordEncoder(dict):
-    """Chunks without white space, mapped to their ids (as bytes) and their joined tokens.
+    """Chunks without white space, mapped to their token ids (as bytes).
 
     A dictionary that encodes a missing chunk when it is first asked for. At
-    most ``keep`` chunks of up to 64 characters stay in it.
+    most ``keep`` chunks of up to 64 characters stay.
     """
 
-    def __init__(self, vocabulary: dict, keep: int = 200_000) -> None:
+    def __init__(self, vocabulary: dict, keep: int = 300_000) -> None:
         super().__init__()
         model = vocabulary["model"]
-        self.ids: dict[str, int] = model["vocab"]
-        pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
-        self.ranks = {(a, b): rank for rank, (a, b) in enumerate(pairs)}
-        self.end = model.get("end_of_word_suffix") or ""
+        ids, end = model["vocab"], model.get("end_of_word_suffix") or ""
+        self.tokens = {i: token for token, i in ids.items()}
+        self.plain = [ids.get(letter, -1) for letter in byte_letters()]
+        self.final = [ids.get(letter + end, -1) for letter in byte_letters()]
+        #: By pair of ids: the rank of the merge, and by rank: the id it makes.
+        self.ranks: dict[tuple[int, int], int] = {}
+        self.made: list[int] = []
+        for rank, merge in enumerate(model["merges"]):
+            a, b = merge if isinstance(merge, list) else merge.split(" ")
+            self.ranks[ids[a], ids[b]] = rank << 32
+            self.made.append(ids[a + b])
         self.special = {t["content"]: t["id"] for t in vocabulary["added_tokens"]}
+        self.tokens |= {i: token for token, i in self.special.items()}
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.letters = byte_letters()
         self.keep = keep
 
-    def merge(self, word: str) -> list[str]:
-        """The tokens of one word."""
-        symbols = [self.letters[b] for b in word.encode("utf-8")]
-        symbols[-1] += self.end
-        if len(symbols) == 1:
+    def merge(self, word: str) -> list[int]:
+        """The token ids of one word."""
+        data = word.encode("utf-8")
+        symbols = [self.plain[b] for b in data]
+        symbols[-1] = self.final[data[-1]]
+        n = len(symbols)
+        if n == 1:
             return symbols
-        rank = self.ranks.get
-        tree = PairTree([rank(pair, NO_MERGE) for pair in zip(symbols, symbols[1:], strict=False)])
-        after = [*range(1, len(symbols)), -1]
-        before = [-1, *range(len(symbols) - 1)]
-        while True:
-            lowest, place = tree.lowest()
-            if lowest == NO_MERGE:
-                return [s for s in symbols if s]
+        rank, none = self.ranks.get, PairTree.NONE
+        tree = PairTree([rank((symbols[i], symbols[i + 1]), none) + i for i in range(n - 1)])
+        after, before = [*range(1, n), -1], [*range(-1, n - 1)]
+        while tree.nodes[1] < none:
+            lowest = tree.nodes[1]
+            place = lowest & 0xFFFFFFFF
             gone = after[place]
-            symbols[place] += symbols[gone]
-            symbols[gone] = ""
+            symbols[place], symbols[gone] = self.made[lowest >> 32], -1
             follower = after[place] = after[gone]
-            if follower >= 0:
-                tree.set(gone, NO_MERGE)
-                before[follower] = place
-                tree.set(place, rank((symbols[place], symbols[follower]), NO_MERGE))
+            if follower < 0:
+                tree.set(place, none)
             else:
-                tree.set(place, NO_MERGE)
-            if before[place] >= 0:
-                tree.set(before[place], rank((symbols[before[place]], symbols[place]), NO_MERGE))
-
-    def __missing__(self, chunk: str) -> tuple[bytes, str]:
-        tokens = [t for word in WORDS.findall(chunk) for t in self.merge(word) if t in self.ids]
-        found = array("I", map(self.ids.__getitem__, tokens)).tobytes(), " ".join(tokens)
+                tree.set(gone, none)
+                before[follower] = place
+                tree.set(place, rank((symbols[place], symbols[follower]), none) + place)
+            leader = before[place]
+            if leader >= 0:
+                tree.set(leader, rank((symbols[leader], symbols[place]), none) + leader)
+        return [s for s in symbols if s >= 0]
+
+    def __missing__(self, chunk: str) -> bytes:
+        words = [chunk] if chunk.isalpha() else WORDS.findall(chunk)
+        found = array("I", self.merge(chunk)).tobytes() if len(words) == 1 else b"".join([self[w] for w in words])
         if len(chunk) <= 64:
             if len(self) >= self.keep:
                 self.clear()
             self[chunk] = found
         return found
 
-    def encode(self, text: str) -> tuple[bytes, str]:
-        """Ids of a text, as little-endian unsigned 32-bit integers, and the decoded text."""
-        parts: list[tuple[bytes, str]] = []
+    def encode(self, text: str) -> bytes:
+        """Token ids of a text, as little-endian unsigned 32-bit integers."""
+        parts: list[bytes] = []
         for part in self.special_split.split(text) if self.special_split else [text]:
             if part in self.special:
-                parts.append((self.special[part].to_bytes(4, "little"), part))
+                parts.append(self.special[part].to_bytes(4, "little"))
                 continue
             if not part.isascii():
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
             part = part.lower()
             plain = not any(c in part for c in CONTROL_SEPARATORS)
             parts.extend(map(self.__getitem__, part.split() if plain else filter(None, WHITE_SPACE.split(part))))
-        return b"".join([p[0] for p in parts]), " ".join([p[1] for p in parts if p[1]])
+        return b"".join(parts)
+
+    def decode(self, ids: bytes) -> str:
+        """The tokens of ``ids`` with single spaces between them."""
+        return " ".join(map(self.tokens.__getitem__, array("I", ids)))
 
 
 _LOADED: dict[str, WordEncoder] = {}
@@ -161,9 +176,9 @@ def encode_texts(texts: DataFrame, vocabulary: str, id_col: str = "doc_id", text
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                found = [encoder.encode(t or "") for t in part.column(1).to_pylist()]
+                ids = [encoder.encode(t or "") for t in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([f[0] for f in found], pa.binary()), pa.array([f[1] for f in found], pa.string())],
+                    [part.column(0), pa.array(ids, pa.binary()), pa.array(map(encoder.decode, ids), pa.string())],
                     names=["id", "ids", "decoded"],
                 )
 

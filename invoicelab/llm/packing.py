@@ -9,6 +9,7 @@ rest of their pieces and pack again.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -17,62 +18,32 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from invoicelab.llm.bpe import byte_letters
 from invoicelab.llm.tables import checkpointed, read_corpus_table
 
-#: White space followed by a space: there a text can't be cut at each space alone.
-SPACE_AFTER_SPACE = regex.compile(r"\p{White_Space} ")
-#: Chunks that byte-level vocabularies never merge across.
-CHUNKS = regex.compile(r" ?\P{White_Space}+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+#: The split of a text into chunks that byte-level vocabularies never merge across.
+CHUNKS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+_LOADED: dict[str, tiktoken.Encoding] = {}
 
-class ChunkIds(dict):
-    """Chunks of text mapped to their token ids (as bytes); encodes a missing chunk when it is asked for.
 
-    A chunk is looked up without its leading space. At most ``keep`` chunks of
-    up to 64 characters stay.
-    """
-
-    def __init__(self, tokenizer: Tokenizer, keep: int = 300_000) -> None:
-        super().__init__()
-        self.tokenizer = tokenizer
-        self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        self.keep = keep
-
-    def plain(self, text: str) -> bytes:
-        """Ids of a text, straight from the tokenizer."""
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, chunk: str) -> bytes:
-        ids = self.plain(" " + chunk)
-        if len(chunk) <= 64:
-            if len(self) >= self.keep:
-                self.clear()
-            self[chunk] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian unsigned 32-bit integers."""
-        if any(s in text for s in self.special):
-            return self.plain(text)
-        if SPACE_AFTER_SPACE.search(text):
-            return b"".join([self[c[1:]] if c[0] == " " else self.plain(c) for c in CHUNKS.findall(text)])
-        first, *rest = text.split(" ")
-        return self.plain(first) + b"".join(map(self.__getitem__, rest))
+def loaded_encoding(name: str) -> tiktoken.Encoding:
+    """The byte-level vocabulary file that Spark has sent to this executor, read once per Python worker.
 
-
-_LOADED: dict[str, ChunkIds] = {}
-
-
-def loaded_chunk_ids(name: str) -> ChunkIds:
-    """The tokenizer file that Spark has sent to this executor, read once per Python worker."""
+    Its ids are in the order of its merges, so they serve as ranks.
+    """
     if name not in _LOADED:
-        _LOADED[name] = ChunkIds(Tokenizer.from_file(SparkFiles.get(name)))
+        with open(SparkFiles.get(name), encoding="utf-8") as file:
+            vocabulary = json.load(file)
+        special = {t["content"]: t["id"] for t in vocabulary["added_tokens"]}
+        value = {letter: byte for byte, letter in enumerate(byte_letters())}
+        ranks = {bytes(map(value.__getitem__, token)): i for token, i in vocabulary["model"]["vocab"].items() if token not in special}
+        _LOADED[name] = tiktoken.Encoding(name, pat_str=CHUNKS, mergeable_ranks=ranks, special_tokens=special)
     return _LOADED[name]
 
 
@@ -83,11 +54,11 @@ def token_pieces(docs: DataFrame, vocabulary: str, id_col: str, text_col: str, c
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = loaded_chunk_ids(name)
+        encoding = loaded_encoding(name)
         for batch in batches:
             owner, piece, start, length, crc = [], [], [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                ids = encoder.encode(text or "") + end
+                ids = encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
                 total = len(ids) // 4
                 edges = [0, *range(total % capacity or capacity, total + 1, capacity)]
                 for k, (a, b) in enumerate(zip(edges, edges[1:], strict=False)):

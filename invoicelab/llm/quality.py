@@ -98,7 +98,7 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts: dict[str, Counter[bytes]] = {}
+            counts: dict[str, Counter[bytes]] = {}  # one batch at a time, to bound memory
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 if lang is None or not text:
                     continue
@@ -108,11 +108,11 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
                 counter[b" words"] += len(words)
                 for name, n in zip(CLASSES, class_counts(text).tolist(), strict=True):
                     counter[b" " + name.encode()] += n
-            rows = [(lang, word, n) for lang, counter in counts.items() for word, n in counter.items()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.binary()).cast(pa.string()), pa.array([r[2] for r in rows], pa.int64())],
-                names=["lang", "word", "n"],
-            )
+            for lang, counter in counts.items():
+                words = pa.array(counter, pa.binary()).cast(pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(lang, len(words)), words, pa.array(counter.values(), pa.int64())], names=["lang", "word", "n"]
+                )
 
     rows = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
     counted = checkpointed(rows.mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")))
