@@ -11,7 +11,9 @@ theory with the logarithm of its length; passages are measured beyond that.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
+from math import log
 from zlib import crc32
 
 import numpy as np
@@ -34,7 +36,7 @@ COST = 1.0
 
 def counters_of(word: str) -> tuple[int, ...]:
     """The counters of a word's beginnings."""
-    return tuple(crc32(f"{n}{word[:n] if n else word}".encode()) % COUNTERS for n in BEGINNINGS)
+    return tuple([crc32(f"{n}{word[:n] if n else word}".encode()) % COUNTERS for n in BEGINNINGS])
 
 
 class Places(dict):
@@ -55,34 +57,40 @@ def count_words(labelled: DataFrame) -> np.ndarray:
     """Words in clean and in toxic documents per counter; ``labelled`` has ``text`` and ``toxic``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = Places(counters_of)
+        places = Places(lambda word: (counters_of(word), tuple(c + COUNTERS for c in counters_of(word))))
         totals = np.zeros(2 * COUNTERS, np.int64)
         for batch in batches:
-            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
-                found = [c for w in set(WORD.findall((text or "").lower())) for c in places[w]]
-                totals += np.bincount(np.array(found, np.int64) + toxic * COUNTERS, minlength=2 * COUNTERS) if found else 0
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                found = array("q")
+                for text, toxic in zip(part.column("text").to_pylist(), part.column("toxic").to_pylist(), strict=True):
+                    for word in set(WORD.findall((text or "").lower())):
+                        found.extend(places[word][toxic])
+                totals += np.bincount(np.frombuffer(found, np.int64), minlength=2 * COUNTERS)
         used = np.flatnonzero(totals)
         for start in range(0, len(used), 50_000):
             part = used[start : start + 50_000]
             yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(totals[part])], names=["counter", "n"])
 
-    sums = labelled.mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
-    totals = np.zeros(2 * COUNTERS)
-    totals[sums["counter"].to_numpy(np.int64)] = sums["n"].to_numpy()
+    sums = labelled.mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    totals = np.zeros(2 * COUNTERS, np.float32)
+    totals[sums["counter"].to_numpy()] = sums["n"].to_numpy()
     return totals.reshape(2, COUNTERS)
 
 
 def word_weights(counts: np.ndarray):
     """The function that gives a word's log-odds of toxic text against all text, less ``COST``."""
-    clean, toxic = counts
     total = counts.sum(axis=1, dtype=float) + 1
-    base = total[1] / total.sum()
+    base = float(total[1] / total.sum())
+    clean, toxic = (array("f", c.astype(np.float32).tobytes()) for c in counts)
+    start = log(base / (1 - base)) + COST
 
     def weight(word: str) -> float:
         share = base
         for c in counters_of(word):
-            share = (toxic[c] + PRIOR * share) / (toxic[c] + clean[c] + PRIOR)
-        return float(np.log(share / (1 - share)) - np.log(base / (1 - base)) - COST)
+            bad = toxic[c]
+            share = (bad + PRIOR * share) / (bad + clean[c] + PRIOR)
+        return log(share / (1 - share)) - start
 
     return weight
 
@@ -184,7 +192,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
     spark = docs.sparkSession
     usable = labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
     for_curve = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(5)) == 0
-    weights = spark.sparkContext.broadcast(count_words(usable.where(~for_curve)).astype(np.float32))
+    weights = spark.sparkContext.broadcast(count_words(usable.where(~for_curve)))
 
     def passages_of(texts: list[str | None], places: Places) -> Iterator[tuple[list[str], list[tuple[int, int, float]]]]:
         for text in texts:
@@ -201,8 +209,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
                 names=["toxic", "words", "best"],
             )
 
-    seen = usable.where(for_curve).mapInArrow(measure, "toxic int, words long, best array<double>").toPandas()
-    evidence = Evidence([list(b) for b in seen["best"]], seen["words"].to_numpy(float), seen["toxic"].to_numpy(int))
+    seen = usable.where(for_curve).mapInArrow(measure, "toxic int, words long, best array<double>").toArrow()
+    evidence = Evidence(seen["best"].to_pylist(), seen["words"].to_numpy().astype(float), seen["toxic"].to_numpy())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = Places(word_weights(weights.value))
