@@ -20,7 +20,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from invoicelab.llm.tables import read_corpus_table
+from invoicelab.llm.tables import read_corpus_table, small_batches
 
 #: The split of a chunk without white space into words, as the vocabulary file states it.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
@@ -173,14 +173,11 @@ def encode_texts(texts: DataFrame, vocabulary: str, id_col: str = "doc_id", text
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = loaded_encoder(name)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                ids = [encoder.encode(t or "") for t in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(ids, pa.binary()), pa.array(map(encoder.decode, ids), pa.string())],
-                    names=["id", "ids", "decoded"],
-                )
+        for batch in small_batches(batches):
+            ids = [encoder.encode(t or "") for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(ids, pa.binary()), pa.array(map(encoder.decode, ids), pa.string())], names=["id", "ids", "decoded"]
+            )
 
     kind = texts.schema[id_col].dataType.simpleString()
     rows = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoicelab.llm.hashing import Stretches, mixed
-from invoicelab.llm.tables import checkpointed, read_corpus_table, whole_groups
+from invoicelab.llm.tables import checkpointed, read_corpus_table, small_batches, whole_groups
 
 SHINGLE = 5
 #: Two permutations, each with its least and greatest value, make a band.
@@ -63,7 +63,7 @@ def band_values(shingles: np.ndarray) -> list[int]:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         sets = [shingle_set(t) for t in batch.column("text").to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [
@@ -79,15 +79,13 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets_by_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The shingle sets of the documents to compare, once for each tile they are in."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, 200):
-            part = batch.slice(start, 200)
-            sets = [shingle_set(t).tobytes() for t in part.column("text").to_pylist()]
-            tiles = part.column("tiles")
-            rows = pa.compute.list_parent_indices(tiles)
-            yield pa.RecordBatch.from_arrays(
-                [tiles.flatten(), part.column("same").take(rows), pa.array(sets, pa.binary()).take(rows)], names=["tile", "same", "shingles"]
-            )
+    for part in small_batches(batches, 200):
+        sets = [shingle_set(t).tobytes() for t in part.column("text").to_pylist()]
+        tiles = part.column("tiles")
+        rows = pa.compute.list_parent_indices(tiles)
+        yield pa.RecordBatch.from_arrays(
+            [tiles.flatten(), part.column("same").take(rows), pa.array(sets, pa.binary()).take(rows)], names=["tile", "same", "shingles"]
+        )
 
 
 def linked_to(sets: list[np.ndarray], percent: int) -> list[int]:

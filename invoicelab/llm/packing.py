@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoicelab.llm.bpe import byte_letters
-from invoicelab.llm.tables import checkpointed, read_corpus_table
+from invoicelab.llm.tables import checkpointed, read_corpus_table, small_batches
 
 #: The split of a text into chunks that byte-level vocabularies never merge across.
 CHUNKS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -55,7 +55,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, id_col: str, text_col: str, c
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = loaded_encoding(name)
-        for batch in batches:
+        for batch in small_batches(batches):
             owner, piece, start, length, crc = [], [], [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
                 ids = encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end

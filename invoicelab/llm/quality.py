@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from invoicelab.llm.tables import checkpointed, read_corpus_table
+from invoicelab.llm.tables import checkpointed, read_corpus_table, small_batches
 
 SYMBOLS = "#*$%&|<>"
 #: Character classes, by UTF-8 byte: small and capital letters, digits, white space, symbols, other ASCII, beyond ASCII.
@@ -97,8 +97,8 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts: dict[str, Counter[bytes]] = {}  # one batch at a time, to bound memory
+        for batch in small_batches(batches, 2500):  # few enough for their words to fit in memory
+            counts: dict[str, Counter[bytes]] = {}
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 if lang is None or not text:
                     continue

@@ -31,7 +31,7 @@ LENGTH, SAMPLE = 200, 32
 #: Most bytes of a string that can lie before its sample.
 BEFORE = LENGTH - SAMPLE
 #: Classes of equal samples with more surroundings than this are compared string by string across tasks.
-LARGE_CLASS = 16_384
+LARGE_CLASS = 8_192
 
 
 def sample_positions(stretches: Stretches) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +117,7 @@ def _string_hashes(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.nda
 
 def _repeated_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans of bytes covered by strings that occur twice or more around equal samples."""
-    for table in whole_groups(batches, "sample", 10_000):
+    for table in whole_groups(batches, "sample", 2_000):
         found = np.zeros((table.num_rows, BEFORE + 3), np.int8)
         strings, there = _string_hashes(table)
         for back in range(BEFORE + 1):
@@ -207,17 +207,24 @@ def _merged(spans, size: int) -> list[tuple[int, int]]:
     return out
 
 
-def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text, found in zip(texts, spans, strict=True):
-        data = (text or "").encode("utf-8")
-        removed = _merged(found, len(data)) if found is not None else []
-        edges = [0, *(x for span in removed for x in span), len(data)]
-        rows.append((b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)), len(data), removed))
-    return pd.DataFrame(rows, columns=["kept", "n_bytes", "removed"])
+def _cutter(kind: str):
+    """The function that cuts spans out of texts; what is kept is bytes or, for the kind ``string``, whole characters."""
 
+    @F.pandas_udf(f"kept {kind}, n_bytes long, removed array<struct<start:int,end:int>>")
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, found in zip(texts, spans, strict=True):
+            data = (text or "").encode("utf-8")
+            removed = _merged(found, len(data)) if found is not None else []
+            edges = [0, *(x for span in removed for x in span), len(data)]
+            kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+            rows.append((kept.decode("utf-8", "ignore") if kind == "string" else kept, len(data), removed))
+        return pd.DataFrame(rows, columns=["kept", "n_bytes", "removed"])
 
-def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", out_col: str = "passages") -> DataFrame:
+    return cut
+
+
+def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", out_col: str = "passages", kept_as: str = "binary") -> DataFrame:
     """``docs`` with a struct of each text's bytes outside repeated passages, its size, and the removed spans.
 
     A byte is removed if it lies in a string of 200 bytes that also starts
@@ -225,7 +232,9 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Strings are judged on the input and never cross documents. Null texts
     count as empty; texts under 200 bytes stay whole. Rows may repeat: equal
     rows are copies of each other like any others. A column named ``out_col``
-    is replaced, other columns stay. ``docs`` is read four times.
+    is replaced, other columns stay. With ``kept_as="string"`` the rest of a
+    text is text again, without characters that a cut runs through. ``docs``
+    is read four times.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
@@ -233,19 +242,14 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     free_shuffles(docs.sparkSession)
     same_row = docs[id_col].eqNullSafe(spans["found_id"]) & (F.xxhash64(docs[text_col]) == spans["found_key"])
     kept = [docs[c] for c in docs.columns if c != out_col]
-    cut = F.pandas_udf(_cut, "kept binary, n_bytes long, removed array<struct<start:int,end:int>>")
-    return docs.join(spans, same_row, "left").select(*kept, cut(docs[text_col], spans["found_spans"]).alias(out_col))
-
-
-def _decoded(kept: pd.Series) -> pd.Series:
-    return kept.map(lambda b: b.decode("utf-8", "ignore"))
+    return docs.join(spans, same_row, "left").select(*kept, _cutter(kept_as)(docs[text_col], spans["found_spans"]).alias(out_col))
 
 
 def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with repeated passages taken out of the texts; a character that a cut runs through goes too."""
+    """``docs`` with repeated passages taken out of the texts."""
     held = "passages" + "_" * max(map(len, docs.columns))
-    cut = cut_repeated_passages(docs, id_col, text_col, held)
-    text = F.when(F.col(text_col).isNotNull(), F.pandas_udf(_decoded, "string")(F.col(held)["kept"]))
+    cut = cut_repeated_passages(docs, id_col, text_col, held, "string")
+    text = F.when(F.col(text_col).isNotNull(), F.col(held)["kept"])
     return cut.withColumn(text_col, text).select(docs.columns)
 
 

@@ -33,6 +33,13 @@ def free_shuffles(spark: SparkSession) -> None:
     spark._jvm.System.gc()
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few texts are unpacked at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
     """Cut batches sorted by ``key`` into tables that never split a key.
 
@@ -41,9 +48,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iter
     """
     held: list[pa.RecordBatch] = []
     count = 0
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in small_batches(batches, rows):
         held.append(batch)
         count += batch.num_rows
         if count < rows:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from invoicelab.llm.tables import read_corpus_table
+from invoicelab.llm.tables import read_corpus_table, small_batches
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Lengths of the beginnings that a word's prior rests on, from the shortest; 0 is the whole word.
@@ -59,14 +59,12 @@ def count_words(labelled: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = Places(lambda word: (counters_of(word), tuple(c + COUNTERS for c in counters_of(word))))
         totals = np.zeros(2 * COUNTERS, np.int64)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                found = array("q")
-                for text, toxic in zip(part.column("text").to_pylist(), part.column("toxic").to_pylist(), strict=True):
-                    for word in set(WORD.findall((text or "").lower())):
-                        found.extend(places[word][toxic])
-                totals += np.bincount(np.frombuffer(found, np.int64), minlength=2 * COUNTERS)
+        for batch in small_batches(batches):
+            found = array("q")
+            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
+                for word in set(WORD.findall((text or "").lower())):
+                    found.extend(places[word][toxic])
+            totals += np.bincount(np.frombuffer(found, np.int64), minlength=2 * COUNTERS)
         used = np.flatnonzero(totals)
         for start in range(0, len(used), 50_000):
             part = used[start : start + 50_000]
@@ -201,7 +199,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = Places(word_weights(weights.value))
-        for batch in batches:
+        for batch in small_batches(batches):
             found = list(passages_of(batch.column("text").to_pylist(), places))
             best = [sorted((p[2] for p in passages), reverse=True)[:100] for _, passages in found]
             yield pa.RecordBatch.from_arrays(
@@ -215,7 +213,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = Places(word_weights(weights.value))
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column(1).to_pylist()
             scores, lengths, spans = [], [], []
             for text, (words, passages) in zip(texts, passages_of(texts, places), strict=True):

@@ -44,7 +44,7 @@ def _best_of_tile(k: int):
 
     def best(key: tuple, queries: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(shard):
-            return pd.DataFrame({"query_id": [], "part": [], "best": []})
+            return pd.DataFrame([], columns=["query_id", "part", "best"], dtype=object)
         shard = shard.sort_values("id", kind="stable")
         ids = shard["id"].to_numpy()
         candidates = np.stack(shard["v"].to_numpy())
