@@ -38,6 +38,7 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterato
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()  # Python workers live on and would keep it
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
