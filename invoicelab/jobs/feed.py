@@ -94,13 +94,15 @@ def parse_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- row rules ---------------------------------------------------------------
 
 
-def _raw_filter(spark: SparkSession, tables_dir: str, rule) -> DataFrame:
-    return plan.raw_rows_where(read_feed(spark, tables_dir), rule)
+def _raw_filter(spark: SparkSession, tables_dir: str, rule, dated: bool = False) -> DataFrame:
+    """Raw rows that pass one rule; only a rule on dates needs the date vote."""
+    choice = None if dated else plan.DateChoice(False, None)
+    return plan.raw_rows_where(read_feed(spark, tables_dir), rule, choice)
 
 
 def drop_invalid_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows whose date parses in the voted layout."""
-    return _raw_filter(spark, tables_dir, lambda r: ~cleaning.invalid_date(r))
+    return _raw_filter(spark, tables_dir, lambda r: ~cleaning.invalid_date(r), dated=True)
 
 
 def drop_cancellations(spark: SparkSession, tables_dir: str) -> DataFrame:

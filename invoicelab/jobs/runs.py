@@ -81,10 +81,12 @@ def run_feed(
     write_parquet(plan.cleaning_audit(raw, choice), f"{out_dir}/{AUDIT}")
     any_rows = not fact.isEmpty()
     for name, report in reports_of(fact).items():
-        if report is None or (name == "date_dimension" and not any_rows):
+        if report is None:
             continue
         path = f"{out_dir}/{name}"
         write(report, path)
+        if name == "date_dimension" and not any_rows:
+            continue  # an empty calendar only replaces that of an earlier run
         written[name] = (path, report.schema)
     return written
 

@@ -234,9 +234,12 @@ def column_types(df: DataFrame) -> Column:
 
 
 def _canonical(value: Column, kind: Column) -> Column:
-    """A value in its column's inferred type, as text, so ``1`` equals ``1.0``."""
+    """A value in its column's inferred type, as text, so ``1`` equals ``1.0``.
+
+    Integers too long for a decimal stay as they are written.
+    """
     return (
-        F.when(kind == "integer", value.try_cast("decimal(38,0)").cast("string"))
+        F.when(kind == "integer", F.coalesce(value.try_cast("decimal(38,0)").cast("string"), F.btrim(value, F.lit(WHITESPACE))))
         .when(kind == "float", value.try_cast("double").cast("string"))
         .when(kind == "boolean", F.lower(value))
         .otherwise(F.btrim(value, F.lit(WHITESPACE)))
@@ -271,8 +274,9 @@ def voted(df: DataFrame) -> DataFrame:
     )
     day_token = F.coalesce(F.exists("_sample", starts_with_day_token), F.lit(False))
     step = step.withColumns({"mdy_ok": mdy_ok.cast("bigint"), "dmy_ok": dmy_ok.cast("bigint")})
-    dayfirst = (
-        F.when(F.col("dmy_ok") > F.col("mdy_ok"), F.lit(True))
+    dotted = F.coalesce(F.col("_first").rlike(r"^[0-9]{1,2}\.[0-9]{1,2}\."), F.lit(False))
+    dayfirst = (  # shops that write dates with dots put the day first
+        F.when(dotted | (F.col("dmy_ok") > F.col("mdy_ok")), F.lit(True))
         .when(F.col("dmy_ok") < F.col("mdy_ok"), F.lit(False))
         .otherwise(day_token)
     )

@@ -126,3 +126,24 @@ def test_file_quarantine_matches_file_audit(spark, made_up):
     rejected = exports.export_file_rejected_lines(spark, made_up).collect()
     reasons = sorted((r["file_name"], r["record_no"], r["reason"]) for r in rejected)
     assert reasons == [("a.csv", 2, "duplicate"), ("a.csv", 3, "cancellation"), ("b.csv", 2, "non_positive_quantity")]
+
+
+def _export_folder(spark, tmp_path, bodies: dict[str, str]) -> str:
+    """A folder with an export_files table of made-up CSV files."""
+    rows = [(name, bytearray(body.encode("utf-8"))) for name, body in bodies.items()]
+    table = spark.createDataFrame(rows, "file_name string, body binary").selectExpr("file_name", "timestamp_ntz'2024-05-01 00:00:00' exported_at", "body")
+    table.write.parquet(f"{tmp_path}/export_files.parquet")
+    return str(tmp_path)
+
+
+def test_made_up_files_keep_long_values_dotted_dates_and_empty_files(spark, tmp_path):
+    header = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
+    line = "536365,A1,x,1,03.04.2024 08:00,2.5,17850,France"
+    long = "1" * 39
+    folder = _export_folder(
+        spark, tmp_path, {"two.csv": f"{header},Ref\n{line},{long}1\n{line},{long}2\n", "empty.csv": f"{header}\n", "dots.csv": f"{header}\n{line}\n"}
+    )
+    audit = {r.file_name: r for r in exports.file_cleaning_audit(spark, folder).collect()}
+    assert {name: (r.raw_rows, r.clean_rows) for name, r in audit.items()} == {"two.csv": (2, 2), "empty.csv": (0, 0), "dots.csv": (1, 1)}
+    order = {r.file_name: r.dayfirst for r in exports.file_date_order(spark, folder).collect()}
+    assert order["dots.csv"] and order["two.csv"]
