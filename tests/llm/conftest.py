@@ -2,19 +2,12 @@
 
 from __future__ import annotations
 
-import random
-
 import pytest
+from made_up_text import prose
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
-def prose(seed: int, words: int) -> str:
-    """Made-up words, the same for the same seed."""
-    draw = random.Random(seed)
-    return " ".join("".join(draw.choices("abcdefghijklmno", k=draw.randint(2, 8))) for _ in range(words))
-
-
 @pytest.fixture(scope="session")
 def odd_docs(spark):
     """Nulls in every column, empty and long texts, equal texts, a repeated row and clashing column names."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from conftest import prose
+from made_up_text import prose
 
 from invoicelab.llm.near_copies import linked_to, near_copies, shingle_set, without_near_copies
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from conftest import prose
+from made_up_text import prose
 from pyspark.sql import functions as F
 
 from invoicelab.llm.preferences import conversations_as_turns, format_preferences
