@@ -7,13 +7,16 @@ parsed with that one layout. Values in other layouts, impossible dates such as
 30 February, and years outside the range a nanosecond timestamp can hold give
 null, so a placeholder like year 9999 cannot blow up a calendar.
 
-All parsing is done by Spark's own datetime parser. The session time zone
-must be UTC so that a wall-clock time is never shifted by a daylight-saving
-gap; ``timestamp_ntz`` results carry no zone.
+All parsing is done by Spark's own datetime parser. It reads a time in the
+session's zone unless the text names one, and would shift a time that falls in
+a daylight-saving gap. So each text is read as UTC and then counted in seconds,
+which gives the same ``timestamp_ntz`` whatever the session's zone.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -84,10 +87,20 @@ def bounded(ts: Column) -> Column:
     return F.when(in_timestamp_range(ts), ts)
 
 
+def time_literal(when: datetime) -> Column:
+    """A time without a zone as a literal; ``lit`` alone would move it into the session's zone."""
+    return F.lit(when.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def _wall_clock(text: Column, layout: Column) -> Column:
+    """The time as written, in no zone; null where the text does not fit the layout."""
+    as_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.concat(layout, F.lit(" X")))
+    return F.timestamp_add("SECOND", F.unix_seconds(as_utc), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
 def parse_layout(text: Column, layout: str) -> Column:
     """Parse text with one fixed layout; failures and out-of-range years are null."""
-    parsed = F.try_to_timestamp(text, F.lit(layout)).cast("timestamp_ntz")
-    return bounded(parsed)
+    return bounded(_wall_clock(text, F.lit(layout)))
 
 
 def parse_any(text: Column, dayfirst: bool) -> Column:
@@ -106,7 +119,7 @@ def candidate_array(dayfirst: Column | bool) -> Column:
 
 def parse_pattern_column(text: Column, layout: Column) -> Column:
     """Parse text with a layout held in a column (formatters are cached by pattern)."""
-    return bounded(F.try_to_timestamp(text, layout).cast("timestamp_ntz"))
+    return bounded(_wall_clock(text, layout))
 
 
 def first_fitting_layout(text: Column, dayfirst: bool) -> Column:

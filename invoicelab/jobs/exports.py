@@ -15,6 +15,8 @@ is spread over files and, once exploded, over records.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,8 @@ from invoicelab.operators.calendar import calendar, join_calendar
 from invoicelab.operators.enrichment import DEFAULT_MARGIN, DERIVED_COLUMNS, enrich, with_line_measures
 from invoicelab.operators.reports import summary_by_category, summary_by_region
 from invoicelab.plans.roles import ROLE_ALIASES, ROLE_ORDER
-from invoicelab.session import read_table
+from invoicelab.session import output_dir, read_table
+from invoicelab.sinks.files import write_parquet
 from invoicelab.sources.export_files import (
     FILE_ROLES,
     LINE_COLUMNS,
@@ -203,33 +206,112 @@ def _when_role(role: str, value: Column, name: str) -> Column:
     return F.when(F.bool_and(F.col(PRESENCE[role])), value).alias(name)
 
 
+def file_reports(fact: DataFrame) -> dict[str, DataFrame]:
+    """The summaries and the calendar of each file's run, from lines that keep the role flags."""
+    return {
+        "summary_by_region": summary_by_region(fact.filter(F.col(PRESENCE["country"])), FILE_ROLES, group_cols=FILE_KEY),
+        "summary_by_category": summary_by_category(fact, FILE_ROLES, group_cols=FILE_KEY),
+        "summary_monthly_totals": fact.groupBy("file_name", "year", "month").agg(
+            F.coalesce(F.sum("total_price"), F.lit(0.0)).alias("total_revenue"),
+            F.avg("total_price").alias("avg_order_value"),
+            F.sum("quantity").alias("items_sold"),
+            _when_role("customer", F.count_distinct("customer_id").cast("bigint"), "unique_customers"),
+        ),
+        "date_dimension": calendar(fact, "invoice_date", group_cols=FILE_KEY),
+    }
+
+
+def _report(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return file_reports(file_measured(read_exports(spark, tables_dir)))[name]
+
+
 def export_file_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file, year and month: revenue, mean line value, units, distinct customers."""
-    fact = file_measured(read_exports(spark, tables_dir))
-    return fact.groupBy("file_name", "year", "month").agg(
-        F.coalesce(F.sum("total_price"), F.lit(0.0)).alias("total_revenue"),
-        F.avg("total_price").alias("avg_order_value"),
-        F.sum("quantity").alias("items_sold"),
-        _when_role("customer", F.count_distinct("customer_id").cast("bigint"), "unique_customers"),
-    )
+    return _report(spark, tables_dir, "summary_monthly_totals")
 
 
 def export_file_region_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file with a country column: the country summary of its run."""
-    fact = file_measured(read_exports(spark, tables_dir)).filter(F.col(PRESENCE["country"]))
-    return summary_by_region(fact, FILE_ROLES, group_cols=FILE_KEY)
+    return _report(spark, tables_dir, "summary_by_region")
 
 
 def export_file_category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: the category summary of its run."""
-    fact = file_measured(read_exports(spark, tables_dir))
-    return summary_by_category(fact, FILE_ROLES, group_cols=FILE_KEY)
+    return _report(spark, tables_dir, "summary_by_category")
 
 
 def export_file_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: the calendar over its cleaned date range."""
-    fact = file_measured(read_exports(spark, tables_dir))
-    return calendar(fact, "invoice_date", group_cols=FILE_KEY)
+    return _report(spark, tables_dir, "date_dimension")
+
+
+def write_file_runs(files: DataFrame, out_dir: str, margin: float = DEFAULT_MARGIN) -> DataFrame:
+    """Write every file's fact table and reports, each in a folder per file; list them.
+
+    A rerun replaces each table as a whole, so nothing stays of a file or
+    report that is no longer written.
+    """
+    spark = files.sparkSession
+    fact = file_fact(files, margin)
+    write_parquet(fact, f"{out_dir}/cleaned_data", FILE_KEY)
+    fact = spark.read.schema(fact.schema).parquet(f"{out_dir}/cleaned_data")
+    tables = {"cleaned_data": fact}
+    for name, report in file_reports(fact).items():
+        write_parquet(report, f"{out_dir}/{name}", FILE_KEY)
+        tables[name] = spark.read.schema(report.schema).parquet(f"{out_dir}/{name}")
+    counts = [t.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows")).withColumn("report", F.lit(n)) for n, t in tables.items()]
+    runs = parsed(files).filter(F.col("status") == "ok").select(
+        "file_name",
+        F.col("pos_country").isNotNull().alias("has_country"),
+        F.explode(F.array(*[F.lit(n) for n in tables])).alias("report"),
+    )
+    rows = F.coalesce("rows", F.lit(0).cast("bigint"))
+    written = (
+        F.when(F.col("report") == "summary_by_region", F.col("has_country"))
+        .when(F.col("report") == "date_dimension", rows > 0)
+        .otherwise(True)
+    )
+    return runs.join(reduce(DataFrame.unionByName, counts), ["file_name", "report"], "left").select(
+        "file_name", "report", written.alias("written"), rows.alias("rows")
+    )
+
+
+def export_file_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each dropped file's own tables and list what was written and what was not."""
+    return write_file_runs(read_exports(spark, tables_dir), output_dir(spark, "export_file_reports", tables_dir))
+
+
+def breaking_records(files: DataFrame) -> DataFrame:
+    """For files that cannot be read: the records longer than the header, or one row if there is no header."""
+    bad = parsed(files).filter(F.col("status") != "ok")
+    width = F.when(F.col("has_header"), F.size("header")).otherwise(0).cast("bigint")
+    numbered = F.transform("records", lambda r, i: F.struct((i + 1).cast("bigint").alias("record_no"), r.alias("values")))
+    longer = F.filter(numbered, lambda r: F.size(r["values"]) > F.size("header"))
+    found = bad.select(
+        "file_name",
+        "exported_at",
+        "status",
+        width.alias("header_fields"),
+        F.explode_outer(F.when(F.col("has_header"), longer)).alias("_r"),
+    )
+    return found.select(
+        "file_name",
+        F.col("_r.record_no").alias("record_no"),
+        "exported_at",
+        "status",
+        "header_fields",
+        F.when(F.col("_r").isNotNull(), F.size("_r.values")).cast("bigint").alias("fields"),
+        F.col("_r.values").alias("field_values"),
+    )
+
+
+def quarantined_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the files that cannot be read, unchanged, and the records that break them; return the records."""
+    files, out = read_exports(spark, tables_dir), output_dir(spark, "quarantined_files", tables_dir)
+    write_parquet(breaking_records(files), f"{out}/records")
+    records = spark.read.parquet(f"{out}/records")
+    write_parquet(files.join(records.select("file_name").distinct(), "file_name", "left_semi"), f"{out}/files")
+    return records
 
 
 def export_file_calendar_join(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,273 +1,308 @@
-"""Daily incremental run over the landed feed: take new files, rebuild touched months.
-
-State lives in one folder per pipeline:
-
-* ``date_choice``: the date order and layout, voted on the first run and kept,
-  so every later run parses dates the same way;
-* ``layout``: the number of customer buckets, fixed when the pipeline starts;
-* ``processed_files``: each landing file taken, with the run that took it;
-* ``cleaned_data``: the fact table, in year/month/customer-bucket folders;
+"""Daily incremental run over the landed feed: take new files, rebuild what they touch.
+
+State lives in one folder per pipeline and is only ever added to. Each run
+writes its tables under a version of its own:
+
+* ``cleaned_data``: cleaned lines with their own measures, in folders by
+  version, year, month and bucket. A line's bucket is a hash of its invoice
+  number: equal lines share a bucket, while the lines of a hot customer, and
+  those of all anonymous sales, spread over every bucket of the month;
+* ``customer_totals``: sums per customer, country and category of each bucket,
+  a small fraction of the lines, from which exact means and distinct customers
+  are worked out;
 * ``summary_by_region``, ``summary_by_category``, ``summary_monthly_totals``:
-  the reports' per-bucket parts, in the same folders;
-* ``calendar_bounds``: the date range of each rebuild, from which the
-  calendar over the whole range is derived;
-* ``runs``: each run's list of files taken;
-* ``staging``: each run's rebuilt months, written before they replace the
-  fact table's folders (a table cannot be overwritten while it is read).
-
-A run takes the files not yet recorded, cleans them, and finds the months
-and customer buckets their lines fall in. Only those folders are rebuilt:
-their old fact lines and the new lines are merged and deduplicated (a line
-kept before adds nothing), the per-customer monthly means recomputed, and the
-folders replaced in the fact table and in each summary's parts. Other folders
-are neither read nor written. The files are recorded last, so a run stopped part-way is simply
-redone by the next one: merging is idempotent, and the touched months are
-those of all the files taken, old lines included.
+  the summaries of each month the run changed;
+* ``processed_files``: the landing files the run took.
+
+The last step of a run appends one small file to ``commits``. It names the
+run's version, the buckets it replaces and their range of dates. Readers take
+each bucket, and each month's summaries, from the newest commit that names it,
+so a run counts as a whole or not at all. One stopped at any point leaves only
+files that nobody reads, and the next run takes its files again. Nothing is
+overwritten, so readers are never disturbed; :func:`unread_versions` lists
+the folders that can be removed once no reader is left that started earlier.
+
+One run at a time may write to a pipeline.
 """
 
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from invoicelab.functions.dates import time_literal
 from invoicelab.jobs.feed import read_feed
 from invoicelab.operators.calendar import date_dimension, date_spine
-from invoicelab.operators.enrichment import DEFAULT_MARGIN, enrich
+from invoicelab.operators.enrichment import DEFAULT_MARGIN, DERIVED_COLUMNS, with_line_measures
 from invoicelab.plans import feed as plan
 from invoicelab.plans.roles import FEED_ROLES
 from invoicelab.session import output_dir
-from invoicelab.sinks.files import append_parquet, overwrite_partitions, write_parquet
+from invoicelab.sinks.files import append_parquet, write_parquet
 from invoicelab.sources.feed import CLEAN_COLUMNS
+from invoicelab.sources.landing import FEED_SCHEMA
 
 MONTH = ("year", "month")
-PARTS = ("year", "month", "cbucket")
-# Customer buckets per month: a late line rebuilds one bucket of its month.
-# More buckets make that unit smaller but give each month more folders. A new
-# pipeline takes the number from the session setting below (else the
-# default) and records it, since it must not change during the pipeline's life.
-BUCKETS = 16
-BUCKETS_SETTING = "spark.invoicelab.customerBuckets"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-def _read_month_table(spark: SparkSession, path: str, template: DataFrame) -> DataFrame:
-    """A year/month-foldered table with year and month typed and placed as in ``template``."""
-    back = spark.read.parquet(path)
-    types = {f.name: f.dataType for f in template.schema.fields}
-    return back.select(*[F.col(c).cast(types[c]).alias(c) for c in template.columns])
-
-
-def date_choice(spark: SparkSession, state_dir: str, new_raw: DataFrame) -> plan.DateChoice:
-    """The pipeline's date layout: voted over the first run's files, then kept."""
-    path = f"{state_dir}/date_choice"
-    if _exists(spark, path):
-        row = spark.read.parquet(path).first()
-        return plan.DateChoice(bool(row["dayfirst"]), row["layout"])
-    choice = plan.choose_date_layout(new_raw)
-    spark.createDataFrame([(choice.dayfirst, choice.layout)], "dayfirst boolean, layout string").write.mode(
-        "overwrite"
-    ).parquet(path)
-    return choice
-
-
-def with_month(lines: DataFrame) -> DataFrame:
-    """Cleaned lines with the year and month of their invoice time."""
-    date = F.col(FEED_ROLES.date)
-    return lines.withColumns({"year": F.year(date).cast("bigint"), "month": F.month(date).cast("bigint")})
+PARTS = ("year", "month", "bucket")
+# Buckets per month: a late line rebuilds one bucket of its month. More buckets
+# make that unit smaller but give each month more folders. A new pipeline takes
+# the number from the session setting below (else the default) and keeps it.
+BUCKETS = 4
+BUCKETS_SETTING = "spark.invoicelab.buckets"
+
+COMMITS_SCHEMA = (
+    "seq bigint, version string, source string, year bigint, month bigint, bucket int, "
+    "min_date timestamp_ntz, max_date timestamp_ntz"
+)
+SETTINGS_SCHEMA = "dayfirst boolean, layout string, buckets int"
+TOTALS_SCHEMA = (
+    "version string, year bigint, month bigint, bucket int, country string, category string, customerid bigint, "
+    "revenue double, price_sum double, margin_sum double, margin_n bigint, items double, lines bigint"
+)
+SUMMARY_SCHEMAS: dict[str, str] = {
+    "summary_by_region": "country string, year bigint, month bigint, total_revenue double, avg_unit_price double, "
+    "items_sold double, unique_customers bigint",
+    "summary_by_category": "category string, year bigint, month bigint, total_revenue double, avg_margin double, "
+    "items_sold double",
+    "summary_monthly_totals": "year bigint, month bigint, total_revenue double, avg_order_value double, "
+    "items_sold double, unique_customers bigint",
+}
+
+
+def read_state(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A table of the pipeline's state; empty while nothing has been written to it."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+    return spark.read.schema(schema).parquet(path) if found else spark.createDataFrame([], schema)
+
+
+def _versioned(schema: str) -> str:
+    return f"version string, {schema}"
+
+
+# -- what is current ---------------------------------------------------------------
+
+
+def commits(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Every finished run: one row for itself, and one per bucket it replaced.
+
+    The condition on ``seq`` holds for every row. It tells the optimizer that
+    this small table selects, so joins with it prune the folders to be read.
+    """
+    return read_state(spark, f"{state_dir}/commits", COMMITS_SCHEMA).filter(F.col("seq") > 0)
 
 
-def customer_bucket(customer: Column, buckets: int) -> Column:
-    """The customer's bucket: a fixed hash of the id into ``buckets`` parts (null has one)."""
-    return F.pmod(F.xxhash64(customer), F.lit(buckets)).cast("int")
+def _newest(spark: SparkSession, state_dir: str, keys: tuple[str, ...]) -> DataFrame:
+    """The version in which each bucket (or month) was last written."""
+    parts = commits(spark, state_dir).filter(F.col("year").isNotNull())
+    return parts.groupBy(*keys).agg(F.max_by("version", "seq").alias("version"))
 
 
-def pipeline_buckets(spark: SparkSession, state_dir: str) -> int:
-    """The pipeline's customer bucket count: recorded on first use, then read back."""
-    path = f"{state_dir}/layout"
-    if _exists(spark, path):
-        return int(spark.read.parquet(path).first()["buckets"])
-    buckets = int(spark.conf.get(BUCKETS_SETTING, str(BUCKETS)))
-    spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(path)
-    return buckets
+def is_committed(spark: SparkSession, state_dir: str, source: str) -> bool:
+    """Whether a run over ``source`` has finished."""
+    return not commits(spark, state_dir).filter(F.col("source") == source).isEmpty()
 
 
-def _partials(lines: DataFrame) -> dict[str, DataFrame]:
-    """Per-bucket summary parts of fact rows that carry ``cbucket``.
+def _lines_schema(spark: SparkSession) -> StructType:
+    empty = plan.measured_sales(spark.createDataFrame([], FEED_SCHEMA), DEFAULT_MARGIN, plan.DateChoice(False, None))
+    return empty.schema.add("version", "string").add("bucket", "integer")
 
-    Each customer lies in one bucket, so distinct customers add up across
-    buckets exactly, like the sums and counts; means are kept as sum and count.
-    """
-    r = FEED_ROLES
-    return {
-        "summary_by_region": lines.groupBy(r.country, *PARTS).agg(
-            F.sum("total_price").alias("revenue"),
-            F.sum(r.price).alias("price_sum"),
-            F.count(r.price).alias("price_n"),
-            F.sum(r.quantity).alias("items"),
-            F.count_distinct(r.customer).alias("customers"),
-        ),
-        "summary_by_category": lines.groupBy("category", *PARTS).agg(
-            F.sum("total_price").alias("revenue"),
-            F.sum("profit_margin").alias("margin_sum"),
-            F.count("profit_margin").alias("margin_n"),
-            F.sum(r.quantity).alias("items"),
-        ),
-        "summary_monthly_totals": lines.groupBy(*PARTS).agg(
-            F.sum("total_price").alias("revenue"),
-            F.count("total_price").alias("lines_n"),
-            F.sum(r.quantity).alias("items"),
-            F.count_distinct(r.customer).alias("customers"),
-        ),
-    }
+
+def _current_lines(spark: SparkSession, state_dir: str) -> DataFrame:
+    lines = read_state(spark, f"{state_dir}/cleaned_data", _lines_schema(spark))
+    return lines.join(_newest(spark, state_dir, PARTS), ["version", *PARTS], "left_semi")
 
 
-def _combine(name: str, parts: DataFrame) -> DataFrame:
-    """A summary from its per-bucket parts, with the batch summary's columns and types."""
-    revenue = F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("total_revenue")
-    year, month = F.col("year").cast("bigint").alias("year"), F.col("month").cast("bigint").alias("month")
-    if name == "summary_by_region":
-        return parts.groupBy(F.col(FEED_ROLES.country).alias("country"), year, month).agg(
-            revenue,
-            F.try_divide(F.sum("price_sum"), F.sum("price_n")).alias("avg_unit_price"),
-            F.sum("items").alias("items_sold"),
-            F.sum("customers").cast("bigint").alias("unique_customers"),
-        )
-    if name == "summary_by_category":
-        return parts.groupBy("category", year, month).agg(
-            revenue,
-            F.try_divide(F.sum("margin_sum"), F.sum("margin_n")).alias("avg_margin"),
-            F.sum("items").alias("items_sold"),
-        )
-    return parts.groupBy(year, month).agg(
-        revenue,
-        F.try_divide(F.sum("revenue"), F.sum("lines_n")).alias("avg_order_value"),
-        F.sum("items").alias("items_sold"),
-        F.sum("customers").cast("bigint").alias("unique_customers"),
+def _current_totals(spark: SparkSession, state_dir: str) -> DataFrame:
+    totals = read_state(spark, f"{state_dir}/customer_totals", TOTALS_SCHEMA)
+    return totals.join(_newest(spark, state_dir, PARTS), ["version", *PARTS], "left_semi")
+
+
+def fact_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The pipeline's current fact table, in fact-table column order and types."""
+    keys = [FEED_ROLES.customer, *MONTH]
+    means = _current_totals(spark, state_dir).groupBy(*keys).agg(
+        F.try_divide(F.sum("revenue"), F.sum("lines")).alias("revenue_per_customer")
+    )
+    lines = _current_lines(spark, state_dir)
+    same = [lines[k].eqNullSafe(means[k]) for k in keys]
+    joined = lines.join(means, same, "left").select(lines["*"], means["revenue_per_customer"])
+    return joined.select(*CLEAN_COLUMNS, *DERIVED_COLUMNS)
+
+
+def summary_table(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
+    """One of the pipeline's summaries, each month as last written."""
+    rows = read_state(spark, f"{state_dir}/{name}", _versioned(SUMMARY_SCHEMAS[name]))
+    return rows.join(_newest(spark, state_dir, MONTH), ["version", *MONTH], "left_semi").select(
+        *[c for c in rows.columns if c != "version"]
     )
 
 
 def calendar_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The calendar over the fact table's whole date range.
 
-    Each rebuild appends the date bounds of the lines it wrote (one row);
-    lines are only ever added, so the range is the bounds' overall minimum
-    and maximum, and the fact table itself is never scanned for it. A redone
-    batch appends the same bounds again, which changes nothing.
+    Lines are only ever added, so the range is that of all commits.
     """
-    bounds = spark.read.parquet(f"{state_dir}/calendar_bounds").agg(
-        F.min("min_date").alias("min_date"), F.max("max_date").alias("max_date")
-    )
+    bounds = commits(spark, state_dir).agg(F.min("min_date").alias("min_date"), F.max("max_date").alias("max_date"))
     return date_dimension(date_spine(bounds))
 
 
-def rebuild_months(candidates: DataFrame, state_dir: str, tag: str, margin: float = DEFAULT_MARGIN) -> None:
-    """Merge cleaned lines into the fact table and rebuild the parts they touch.
-
-    ``candidates`` holds cleaned lines with ``year`` and ``month``. The fact
-    table is foldered by year, month and customer bucket: all of one
-    customer's lines of a month share a folder, and equal lines share a
-    customer. For each folder the candidates touch, its old lines and the
-    candidates are merged and deduplicated, the derived columns (the
-    per-customer monthly mean among them) recomputed, and the folder replaced;
-    so are the matching folders of each summary's per-bucket parts. A late
-    line therefore costs its customer's bucket of one month, not the month.
-    Running it twice with the same candidates changes nothing, which makes a
-    redone run or micro-batch harmless. ``tag`` names this call's staging
-    folder.
+def unread_versions(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Folders of the fact table (version, year, month, bucket) that no reader needs any more."""
+    lines = read_state(spark, f"{state_dir}/cleaned_data", _lines_schema(spark))
+    written = lines.select("version", *PARTS).distinct()
+    return written.join(_newest(spark, state_dir, PARTS), ["version", *PARTS], "left_anti")
+
+
+# -- writing -----------------------------------------------------------------------
+
+
+def settings(
+    spark: SparkSession, state_dir: str, raw: DataFrame | None = None, choice: plan.DateChoice | None = None
+) -> tuple[plan.DateChoice, int]:
+    """The pipeline's date layout and bucket count: fixed by its first run, then read back.
+
+    The first run takes ``choice``, or votes over the dates of ``raw``.
     """
-    spark = candidates.sparkSession
-    buckets = pipeline_buckets(spark, state_dir)
-    cand = candidates.withColumn("cbucket", customer_bucket(F.col(FEED_ROLES.customer), buckets))
-    # At most months times buckets rows: the literal lists let the fact
-    # table's folders be pruned when read.
-    touched: dict[tuple[int, int], list[int]] = {}
-    for r in cand.select(*PARTS).distinct().collect():
-        touched.setdefault((r["year"], r["month"]), []).append(r["cbucket"])
-    if not touched:
-        return
-    in_parts = F.lit(False)
-    for (y, m), month_buckets in touched.items():
-        in_parts = in_parts | ((F.col("year") == y) & (F.col("month") == m) & F.col("cbucket").isin(month_buckets))
-    fact_path = f"{state_dir}/cleaned_data"
-    lines = cand.select(*CLEAN_COLUMNS)
-    if _exists(spark, fact_path):
-        old = spark.read.parquet(fact_path).filter(in_parts).select(*CLEAN_COLUMNS)
-        lines = old.unionByName(lines)
-    rebuilt = enrich(lines.distinct(), FEED_ROLES, margin)
-    rebuilt = rebuilt.withColumn("cbucket", customer_bucket(F.col(FEED_ROLES.customer), buckets))
-    staged = f"{state_dir}/staging/{tag}"
-    write_parquet(rebuilt, staged)
-    new_fact = spark.read.parquet(staged)
-    overwrite_partitions(new_fact, fact_path, PARTS)
-    for name, part in _partials(new_fact).items():
-        overwrite_partitions(part, f"{state_dir}/{name}", PARTS)
-    date = F.col(FEED_ROLES.date)
-    append_parquet(
-        new_fact.agg(F.min(date).alias("min_date"), F.max(date).alias("max_date")), f"{state_dir}/calendar_bounds"
+    path = f"{state_dir}/settings"
+    row = read_state(spark, path, SETTINGS_SCHEMA).first()
+    if row is None:
+        choice = choice or plan.choose_date_layout(raw)
+        row = (choice.dayfirst, choice.layout, int(spark.conf.get(BUCKETS_SETTING, str(BUCKETS))))
+        write_parquet(spark.createDataFrame([row], SETTINGS_SCHEMA).coalesce(1), path)
+    return plan.DateChoice(row[0], row[1]), row[2]
+
+
+def _totals_of(lines: DataFrame) -> DataFrame:
+    r = FEED_ROLES
+    return lines.groupBy(*PARTS, r.country, "category", r.customer).agg(
+        F.sum("total_price").alias("revenue"),
+        F.sum(r.price).alias("price_sum"),
+        F.sum("profit_margin").alias("margin_sum"),
+        F.count("profit_margin").alias("margin_n"),
+        F.sum(r.quantity).alias("items"),
+        F.count(F.lit(1)).alias("lines"),
     )
 
 
-def run_once(
-    raw: DataFrame, state_dir: str, landed_until=None, margin: float = DEFAULT_MARGIN
-) -> int:
-    """One incremental run over the feed ``raw``; returns how many files it took.
+def _summaries_of(totals: DataFrame) -> dict[str, DataFrame]:
+    """The three summaries, with the columns of :data:`SUMMARY_SCHEMAS`, from customer totals."""
+    revenue = F.sum("revenue").alias("total_revenue")
+    items = F.sum("items").alias("items_sold")
+    customers = F.count_distinct(FEED_ROLES.customer).alias("unique_customers")
 
-    ``landed_until`` limits the run to files received at or before that time
-    (None: everything landed so far).
-    """
-    spark = raw.sparkSession
-    landed = raw if landed_until is None else raw.filter(F.col("received_at") <= F.lit(landed_until))
-    run_id = uuid.uuid4().hex
-    processed_path = f"{state_dir}/processed_files"
-    arrived = landed.select("source_file").distinct()
-    if _exists(spark, processed_path):
-        arrived = arrived.join(spark.read.parquet(processed_path).select("source_file"), "source_file", "left_anti")
-    # The run's file list is written, not collected: it can be long, and the
-    # record made at the end must name exactly the files this run took.
-    run_files = f"{state_dir}/runs/{run_id}"
-    write_parquet(arrived, run_files)
-    files = spark.read.parquet(run_files)
-    if files.isEmpty():
-        return 0
-    new_raw = landed.join(files, "source_file", "left_semi")
-    choice = date_choice(spark, state_dir, new_raw)
+    def mean(total: str, count: str, name: str):
+        return F.try_divide(F.sum(total), F.sum(count)).alias(name)
 
-    rebuild_months(with_month(plan.clean_sales(new_raw, choice)), state_dir, run_id, margin)
-    append_parquet(files.withColumn("run_id", F.lit(run_id)), processed_path)
-    return files.count()
+    return {
+        "summary_by_region": totals.groupBy("country", *MONTH).agg(
+            revenue, mean("price_sum", "lines", "avg_unit_price"), items, customers
+        ),
+        "summary_by_category": totals.groupBy("category", *MONTH).agg(
+            revenue, mean("margin_sum", "margin_n", "avg_margin"), items
+        ),
+        "summary_monthly_totals": totals.groupBy(*MONTH).agg(
+            revenue, mean("revenue", "lines", "avg_order_value"), items, customers
+        ),
+    }
 
 
-def fact_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The pipeline's current fact table, in fact-table column order and types."""
-    return _read_month_table(spark, f"{state_dir}/cleaned_data", _empty_fact(spark))
+def merge_lines(
+    lines: DataFrame, state_dir: str, version: str, source: str, buckets: int, margin: float = DEFAULT_MARGIN
+) -> None:
+    """Merge cleaned lines into the pipeline and commit them as one version.
 
+    For each bucket the lines fall in, its current lines and the new ones are
+    merged and written anew with their customer totals; then the summaries of
+    the months concerned. A line kept before adds nothing.
+    """
+    spark = lines.sparkSession
+    bucket = F.pmod(F.xxhash64(FEED_ROLES.invoice), F.lit(buckets)).cast("int")
+    fresh = with_line_measures(lines, FEED_ROLES, margin).withColumn("bucket", bucket)
+    columns = fresh.columns
+
+    # The new lines and the list of their buckets are written first: the list
+    # is then a small table whose join prunes the folders of current lines.
+    write_parquet(fresh, f"{state_dir}/arrivals/version={version}")
+    fresh = spark.read.schema(fresh.schema).parquet(f"{state_dir}/arrivals/version={version}")
+    write_parquet(fresh.select(*PARTS).distinct(), f"{state_dir}/touched/version={version}")
+    touched = spark.read.schema("year bigint, month bigint, bucket int").parquet(
+        f"{state_dir}/touched/version={version}"
+    ).filter(F.col("bucket") >= 0)
+
+    old = _current_lines(spark, state_dir).join(touched, list(PARTS), "left_semi").select(*columns)
+    written = f"{state_dir}/cleaned_data/version={version}"
+    write_parquet(old.unionByName(fresh).dropDuplicates(list(CLEAN_COLUMNS)), written, PARTS)
+    merged = read_state(spark, f"{state_dir}/cleaned_data", _lines_schema(spark)).filter(F.col("version") == version)
+    write_parquet(_totals_of(merged), f"{state_dir}/customer_totals/version={version}")
+    new_totals = read_state(spark, f"{state_dir}/customer_totals", TOTALS_SCHEMA).filter(F.col("version") == version)
+
+    kept = _current_totals(spark, state_dir).join(touched, list(PARTS), "left_anti")
+    months = kept.join(touched.select(*MONTH).distinct(), list(MONTH), "left_semi").unionByName(new_totals)
+    for name, summary in _summaries_of(months).items():
+        write_parquet(summary, f"{state_dir}/{name}/version={version}")
 
-def summary_table(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
-    """One of the pipeline's summaries, combined from its per-bucket parts."""
-    return _combine(name, spark.read.parquet(f"{state_dir}/{name}"))
+    date = F.col(FEED_ROLES.date)
+    parts = merged.groupBy(*PARTS).agg(F.min(date).alias("min_date"), F.max(date).alias("max_date"))
+    commit(parts, state_dir, version, source)
 
 
-def _empty_fact(spark: SparkSession) -> DataFrame:
-    return plan.enrich_sales(
-        spark.createDataFrame([], read_feed_schema()), DEFAULT_MARGIN, plan.DateChoice(False, None)
+def commit(parts: DataFrame, state_dir: str, version: str, source: str) -> None:
+    """Make a version current, with all its buckets at once: one new file in ``commits``."""
+    spark = parts.sparkSession
+    seq = (commits(spark, state_dir).agg(F.max("seq")).first()[0] or 0) + 1
+    run = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in parts.schema])
+    rows = run.unionByName(parts).select(
+        F.lit(seq).cast("bigint").alias("seq"), F.lit(version).alias("version"), F.lit(source).alias("source"), "*"
     )
+    # At most one row per month and bucket; a single file appears whole or not at all.
+    append_parquet(rows.repartition(1), f"{state_dir}/commits")
 
 
-def read_feed_schema() -> str:
-    """DDL schema of the raw feed table."""
-    from invoicelab.sources.feed import FIELDS
+def new_files(raw: DataFrame, state_dir: str, landed_until: datetime | None = None) -> DataFrame:
+    """Files not taken by any finished run, with their first and last arrival time."""
+    spark = raw.sparkSession
+    landed = raw.groupBy("source_file").agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    if landed_until is not None:
+        landed = landed.filter(F.col("last") <= time_literal(landed_until))
+    taken = read_state(
+        spark, f"{state_dir}/processed_files", "version string, source_file string, first timestamp_ntz, last timestamp_ntz"
+    ).join(commits(spark, state_dir).select("version").distinct(), "version", "left_semi")
+    return landed.join(taken, "source_file", "left_anti")
 
-    return "source_file string, row_no bigint, " + ", ".join(f"{f} string" for f in FIELDS) + (
-        ", received_at timestamp_ntz"
-    )
+
+def run_once(
+    raw: DataFrame,
+    state_dir: str,
+    landed_until: datetime | None = None,
+    margin: float = DEFAULT_MARGIN,
+    choice: plan.DateChoice | None = None,
+) -> int:
+    """One incremental run over the feed ``raw``; returns how many files it took.
+
+    ``landed_until`` limits the run to files received at or before that time
+    (None: everything landed so far). ``choice`` fixes the date layout of a new
+    pipeline; without it the first run's files vote.
+    """
+    spark = raw.sparkSession
+    version = uuid.uuid4().hex
+    # The list is written, not collected: it can be long, and the commit must
+    # stand for exactly the files this run took.
+    files_path = f"{state_dir}/processed_files/version={version}"
+    write_parquet(new_files(raw, state_dir, landed_until), files_path)
+    files = spark.read.parquet(files_path)
+    span = files.agg(F.count(F.lit(1)).alias("n"), F.min("first").alias("first"), F.max("last").alias("last")).first()
+    if not span["n"]:
+        return 0
+    # The range of arrival times reaches the scan; the join then picks the exact files.
+    arrived = raw.filter(F.col("received_at").between(time_literal(span["first"]), time_literal(span["last"])))
+    new_raw = arrived.join(files.select("source_file"), "source_file", "left_semi")
+    choice, buckets = settings(spark, state_dir, new_raw, choice)
+    merge_lines(plan.clean_sales(new_raw, choice), state_dir, version, "files", buckets, margin)
+    return span["n"]
 
 
 def landing_cutoffs(raw: DataFrame, runs: int) -> list:
@@ -290,6 +325,7 @@ def incremental_etl_run(spark: SparkSession, tables_dir: str, runs: int = 3) ->
     """
     state = f"{output_dir(spark, 'incremental_etl_run', tables_dir)}/{uuid.uuid4().hex}"
     raw = read_feed(spark, tables_dir)
+    choice = plan.choose_date_layout(raw)
     for cutoff in landing_cutoffs(raw, runs):
-        run_once(raw, state, cutoff)
+        run_once(raw, state, cutoff, choice=choice)
     return fact_table(spark, state)

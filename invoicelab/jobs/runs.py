@@ -27,12 +27,13 @@ from invoicelab.operators.reports import (
     summary_monthly_totals,
 )
 from invoicelab.plans import feed as plan
-from invoicelab.plans.roles import FEED_ROLES
+from invoicelab.plans.roles import FEED_ROLES, Roles
 from invoicelab.session import output_dir
 from invoicelab.sinks.files import read_csv, write_csv, write_parquet
 
 FACT = "cleaned_data"
 AUDIT = "cleaning_audit"
+QUARANTINE = "rejected_lines"
 REPORT_KEYS: dict[str, list[str]] = {
     "summary_by_region": ["country", "year", "month"],
     "summary_by_category": ["category", "year", "month"],
@@ -43,14 +44,14 @@ REPORT_KEYS: dict[str, list[str]] = {
 REVENUE_TOLERANCE = 1e-9
 
 
-def reports_of(fact: DataFrame) -> dict[str, DataFrame | None]:
+def reports_of(fact: DataFrame, roles: Roles = FEED_ROLES) -> dict[str, DataFrame | None]:
     """Every report over a fact table, in written order; None where it does not apply."""
-    region = summary_by_region(fact, FEED_ROLES)
+    region = summary_by_region(fact, roles)
     out: dict[str, DataFrame | None] = {
         "summary_by_region": region,
-        "summary_by_category": summary_by_category(fact, FEED_ROLES),
-        "summary_monthly_totals": summary_monthly_totals(fact, FEED_ROLES),
-        "date_dimension": calendar(fact, FEED_ROLES.date),
+        "summary_by_category": summary_by_category(fact, roles),
+        "summary_monthly_totals": summary_monthly_totals(fact, roles),
+        "date_dimension": calendar(fact, roles.date) if roles.date else None,
     }
     return {
         name: (sort_nulls_last(df, REPORT_KEYS[name]) if df is not None else None)
@@ -63,24 +64,36 @@ def run_feed(
 ) -> dict[str, tuple[str, StructType]]:
     """Clean, enrich and report one feed into ``out_dir``; return what was written.
 
-    Writes the fact table, the cleaning counts, the three summaries and (when
-    any line survives) the calendar, each replacing earlier output. ``fmt`` is
-    ``parquet`` or ``csv``. Returns, per table written, its folder and schema.
+    Writes the tables of :func:`write_run`, the cleaning counts and the rejected
+    lines, each replacing earlier output.
     """
-    spark = raw.sparkSession
     choice = plan.choose_date_layout(raw)
+    written = write_run(plan.enrich_sales(raw, margin, choice), FEED_ROLES, out_dir, fmt)
+    write_parquet(plan.cleaning_audit(raw, choice), f"{out_dir}/{AUDIT}")
+    write_parquet(plan.rejected_lines(raw, choice), f"{out_dir}/{QUARANTINE}")
+    return written
+
+
+def write_run(
+    enriched: DataFrame, roles: Roles, out_dir: str, fmt: str = "parquet"
+) -> dict[str, tuple[str, StructType]]:
+    """Write a fact table and its reports; return each written table's folder and schema.
+
+    The reports are the three summaries (by country only with a country role)
+    and, when any line has a date, the calendar. The table ``reports`` lists
+    every report and whether it was written. ``fmt`` is ``parquet`` or ``csv``.
+    """
+    spark = enriched.sparkSession
     written: dict[str, tuple[str, StructType]] = {}
     write = write_csv if fmt == "csv" else write_parquet
 
-    enriched = plan.enrich_sales(raw, margin, choice)
     fact_path = f"{out_dir}/{FACT}"
     write(enriched, fact_path)
     written[FACT] = (fact_path, enriched.schema)
     fact = read_output(spark, fact_path, fmt, enriched.schema)
 
-    write_parquet(plan.cleaning_audit(raw, choice), f"{out_dir}/{AUDIT}")
     any_rows = not fact.isEmpty()
-    for name, report in reports_of(fact).items():
+    for name, report in reports_of(fact, roles).items():
         if report is None:
             continue
         path = f"{out_dir}/{name}"
@@ -88,6 +101,8 @@ def run_feed(
         if name == "date_dimension" and not any_rows:
             continue  # an empty calendar only replaces that of an earlier run
         written[name] = (path, report.schema)
+    listed = [(name, name in written) for name in (FACT, *REPORT_KEYS)]
+    write_parquet(spark.createDataFrame(listed, "report string, written boolean"), f"{out_dir}/reports")
     return written
 
 

@@ -1,11 +1,4 @@
-"""Session settings the jobs rely on.
-
-Invoice times are wall-clock times without a zone. They are parsed by
-Spark's datetime parser, which works in the session time zone, and then held
-as ``timestamp_ntz``. In a zone with daylight saving a wall-clock time that
-falls in the spring gap would be moved by an hour, so the jobs run with the
-session zone set to UTC, which has no gaps.
-"""
+"""Where the jobs read their tables and keep their outputs."""
 
 from __future__ import annotations
 
@@ -15,20 +8,13 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Make the session time zone UTC (a no-op when it already is)."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def table_path(tables_dir: str, name: str) -> str:
     """Location of one Parquet table inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str):
-    """Read one Parquet table from a folder of tables, with the session set to UTC."""
-    use_utc(spark)
+    """Read one Parquet table from a folder of tables."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 

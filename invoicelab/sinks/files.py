@@ -79,18 +79,6 @@ def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     out.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for (rebalanced as above)."""
-    (
-        df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
 def append_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Add ``df``'s rows to the Parquet table at ``path``."""
     out = df.write.mode("append")

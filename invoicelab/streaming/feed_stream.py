@@ -5,38 +5,31 @@ as the batch job, with the date layout fixed up front. Exact results do not
 fit Spark's built-in streaming aggregations: lines must be deduplicated
 against everything seen before, a late line must update its own month with
 no watermark to drop it, and distinct customer counts must stay exact. So the
-query writes each micro-batch with ``foreachBatch`` into tables that form its
-state, in one folder per pipeline:
-
-* ``cleaned_data``: the fact table by year, month and customer bucket. A
-  batch's surviving lines are merged into the folders they fall in, which
-  are rebuilt (see :func:`invoicelab.jobs.incremental.rebuild_months`): a
-  repeat of a line already kept adds nothing, and the per-customer monthly
-  means are recomputed from the customer's full set of lines that month;
-* ``summary_by_region``, ``summary_by_category``, ``summary_monthly_totals``:
-  per-bucket parts replaced folder by folder, combined when read;
-* ``batch_counts``: each batch's raw rows, rows lost to each row rule and
-  rows that passed, in a folder per batch id.
-
-Every write replaces a batch's or a month's folder, so redoing a micro-batch
-after a failure leaves the same tables; with the query checkpoint this gives
-exactly-once results across restarts. The work per batch is proportional to
-the batch plus the customer buckets of the months it touches, not to the
-whole history.
+query merges each micro-batch with ``foreachBatch`` into a pipeline's tables as
+one version (see :mod:`invoicelab.jobs.incremental`): the fact table, the
+summaries of the months it touches, and ``batch_counts``, the batch's raw rows,
+rows lost to each row rule and rows that passed.
+
+A batch counts once its version is committed. Spark repeats a batch that was
+stopped before the query's checkpoint recorded it; a repeat of a committed one
+is skipped, so nothing is lost or counted twice. The work per batch is
+proportional to the batch plus the buckets it touches, not to the whole history.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from invoicelab.jobs.incremental import fact_table, rebuild_months, summary_table, with_month
+from invoicelab.jobs.incremental import commits, fact_table, is_committed, merge_lines, read_state, settings, summary_table
 from invoicelab.operators import cleaning
 from invoicelab.operators.enrichment import DEFAULT_MARGIN
 from invoicelab.plans import feed as plan
 from invoicelab.plans.roles import FEED_ROLES
-from invoicelab.sinks.files import overwrite_partitions
+from invoicelab.sinks.files import write_parquet
 from invoicelab.sources.feed import CLEAN_COLUMNS
 
 ROW_RULES: tuple[str, ...] = cleaning.REASONS[:-1]
@@ -55,12 +48,20 @@ def batch_counts(typed: DataFrame) -> DataFrame:
 def process_batch(
     batch: DataFrame, batch_id: int, state_dir: str, choice: plan.DateChoice, margin: float = DEFAULT_MARGIN
 ) -> None:
-    """Fold one micro-batch of raw feed rows into the pipeline's tables."""
-    typed = plan.typed_lines(batch, choice)
-    counts = batch_counts(typed).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    overwrite_partitions(counts, f"{state_dir}/batch_counts", ("batch_id",))
-    survivors = cleaning.keep_valid(typed, FEED_ROLES).select(*CLEAN_COLUMNS).distinct()
-    rebuild_months(with_month(survivors), state_dir, f"batch-{batch_id}", margin)
+    """Fold one micro-batch of raw feed rows into the pipeline's tables, unless that is done."""
+    spark, source = batch.sparkSession, f"batch-{batch_id}"
+    if is_committed(spark, state_dir, source):
+        return
+    choice, buckets = settings(spark, state_dir, choice=choice)
+    version = uuid.uuid4().hex
+    typed = plan.typed_lines(batch, choice).persist()
+    try:
+        write_parquet(batch_counts(typed), f"{state_dir}/batch_counts/version={version}")
+        merge_lines(
+            cleaning.clean(typed, FEED_ROLES, list(CLEAN_COLUMNS)), state_dir, version, source, buckets, margin
+        )
+    finally:
+        typed.unpersist()
 
 
 def start(
@@ -93,8 +94,11 @@ def cleaning_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     duplicate, whichever batch its first copy came in.
     """
     measures = ("raw_rows", *ROW_RULES, "passed")
-    counts = spark.read.parquet(f"{state_dir}/batch_counts").select(
-        *[F.col(c).cast("bigint").alias(c) for c in measures], F.lit(0).cast("bigint").alias("clean_rows")
+    finished = commits(spark, state_dir).select("version").distinct()
+    schema = "version string, " + ", ".join(f"{c} bigint" for c in measures)
+    batches = read_state(spark, f"{state_dir}/batch_counts", schema).join(finished, "version", "left_semi")
+    counts = batches.select(
+        *measures, F.lit(0).cast("bigint").alias("clean_rows")
     )
     lines = fact_table(spark, state_dir).select(
         *[F.lit(0).cast("bigint").alias(c) for c in measures], F.lit(1).cast("bigint").alias("clean_rows")

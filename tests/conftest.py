@@ -35,7 +35,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.checkpoint.dir", str(checkpoints))
-        .config("spark.sql.session.timeZone", "UTC")
+        # A zone with daylight saving: no job may depend on the session's zone.
+        .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

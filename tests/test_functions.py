@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from invoicelab.functions.category import stock_category
+from invoicelab.functions.dates import MONTH_FIRST, parse_layout
 from invoicelab.functions.numbers import to_customer_id, to_number
 from invoicelab.functions.text import clean_text
 from invoicelab.plans import feed as plan
@@ -66,3 +67,10 @@ def test_date_vote_keeps_month_first_on_a_tie(spark):
     assert choice.dayfirst is False
     parsed = plan.parsed_dates(raw, choice).orderBy("row_no").collect()
     assert str(parsed[0]["invoicedate"]) == "2024-01-02 10:00:00"
+
+
+def test_times_in_a_daylight_saving_gap_stay_as_written(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/New_York"
+    hours = _apply(spark, ["3/10/2024 2:30", "11/3/2024 1:30", "2/30/2024 1:00", "1/1/9999 1:00"],
+                   lambda v: parse_layout(v, MONTH_FIRST).cast("string"))
+    assert hours == ["2024-03-10 02:30:00", "2024-11-03 01:30:00", None, None]

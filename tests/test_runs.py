@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from row_compare import assert_same_rows
 from invoicelab.jobs import feed, incremental, runs
 from invoicelab.jobs.feed import read_feed
+from invoicelab.plans import feed as plan
+from made_up_feed import feed_of
 
 
 def test_full_run_writes_fact_and_reports(spark, small):
@@ -56,6 +60,58 @@ def test_incremental_runs_equal_one_full_run(spark, odd, tmp_path):
     assert_same_rows(incremental.calendar_table(spark, state), feed.date_dimension(spark, odd))
 
 
+def test_a_run_stopped_at_any_write_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
+    early, late = datetime(2024, 2, 1), datetime(2024, 3, 1)
+    raw = feed_of(
+        spark,
+        [
+            {"received": early},
+            {"received": early, "CustomerID": None},
+            {"received": late, "file": "b.csv", "Quantity": "7"},
+            {"received": late, "file": "b.csv"},
+            {"received": late, "file": "b.csv", "InvoiceDate": "2/3/2024 8:00", "CustomerID": None},
+        ],
+    )
+    state = str(tmp_path / "pipeline")
+    assert incremental.summary_table(spark, state, "summary_by_region").count() == 0
+    assert incremental.fact_table(spark, state).count() == incremental.calendar_table(spark, state).count() == 0
+    assert incremental.run_once(raw, state, early) == 1
+    before = incremental.fact_table(spark, state).collect()
+
+    class Stopped(Exception):
+        pass
+
+    step = writes = 0
+    left = None
+
+    def stopping(write):
+        def wrapped(*args):
+            nonlocal left
+            if left == 0:
+                raise Stopped
+            left -= 1
+            write(*args)
+
+        return wrapped
+
+    monkeypatch.setattr(incremental, "write_parquet", stopping(incremental.write_parquet))
+    monkeypatch.setattr(incremental, "append_parquet", stopping(incremental.append_parquet))
+    while True:
+        left = writes
+        try:
+            step = incremental.run_once(raw, state)
+            break
+        except Stopped:
+            assert sorted(map(str, incremental.fact_table(spark, state).collect())) == sorted(map(str, before))
+            writes += 1
+    assert step == 1 and writes == 9
+    assert_same_rows(incremental.fact_table(spark, state), plan.enrich_sales(raw))
+    totals = incremental.summary_table(spark, state, "summary_monthly_totals").orderBy("year", "month").collect()
+    assert [tuple(r) for r in totals] == [(2024, 1, 18.0, 6.0, 9.0, 1), (2024, 2, 2.0, 2.0, 1.0, 0)]
+    assert incremental.calendar_table(spark, state).count() == 20
+    assert incremental.unread_versions(spark, state).count() > 0
+
+
 def test_combined_totals_add_both_sources(spark, small):
     combined = runs.combined_monthly_totals(spark, small)
     per = combined.groupBy("year", "month").pivot("source", ["feed", "ledger", "all"]).agg(F.first("lines"))
