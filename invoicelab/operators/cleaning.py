@@ -195,6 +195,7 @@ def rejected(
 
     * records are counted per key (a record loaded twice counts 2);
     * the kept key of each cleaned line is its minimum key;
+    * only lines with several copies are joined back to their records;
     * each record is listed ``copies - 1`` times if it is the kept one, else
       ``copies`` times.
 
@@ -212,7 +213,11 @@ def rejected(
         *[F.first(c).alias(c) for c in dict.fromkeys(columns + output) if c not in record_key],
     )
     key_struct = F.struct(*[F.col(k) for k in record_key])
-    kept = per_record.groupBy(*columns).agg(F.min(key_struct).alias("_kept"))
+    kept = (
+        per_record.groupBy(*columns)
+        .agg(F.min(key_struct).alias("_kept"), F.sum("_copies").alias("_all"))
+        .filter(F.col("_all") > 1)
+    )
     left = per_record.alias("r")
     right = kept.alias("k")
     cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"k.{c}")) for c in columns]
