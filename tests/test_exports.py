@@ -10,6 +10,7 @@ import pytest
 
 from invoicelab.jobs import exports
 from invoicelab.sources.export_files import BOM
+from row_compare import assert_rows_close
 
 EXPORT_SCHEMA = "file_name string, exported_at timestamp_ntz, body binary"
 
@@ -128,6 +129,30 @@ def test_file_quarantine_matches_file_audit(spark, made_up):
     assert reasons == [("a.csv", 2, "duplicate"), ("a.csv", 3, "cancellation"), ("b.csv", 2, "non_positive_quantity")]
 
 
+def test_reports_of_each_file(spark, made_up):
+    assert_rows_close(
+        exports.export_file_monthly_totals(spark, made_up).collect(),
+        [("a.csv", 2024, 1, 5.0, 5.0, 2.0, 1), ("a.csv", 2024, 2, 12.0, 12.0, 3.0, 1), ("b.csv", 2024, 1, 5.0, 5.0, 5.0, 0)],
+    )
+    assert_rows_close(  # b.csv has no country column
+        exports.export_file_region_summary(spark, made_up).collect(),
+        [("a.csv", "France", 2024, 1, 5.0, 2.5, 2.0, 1), ("a.csv", "Deutschland", 2024, 2, 12.0, 4.0, 3.0, 1)],
+    )
+    assert_rows_close(
+        exports.export_file_category_summary(spark, made_up).collect(),
+        [("a.csv", "MISC", 2024, 1, 5.0, 0.3, 2.0), ("a.csv", "gift", 2024, 2, 12.0, 0.3, 3.0), ("b.csv", "MISC", 2024, 1, 5.0, 0.3, 5.0)],
+    )
+
+
+def test_calendar_of_each_file_spans_its_own_sales(spark, made_up):
+    days = sorted((r["file_name"], r["date"]) for r in exports.export_file_calendar(spark, made_up).collect())
+    assert days == [*(("a.csv", dt.date(2024, 1, 13) + dt.timedelta(n)) for n in range(21)), ("b.csv", dt.date(2024, 1, 2))]
+    joined = exports.export_file_calendar_join(spark, made_up).collect()
+    assert sorted((r["invoice_no"], r["date"], r["month_name"]) for r in joined) == [
+        ("1001", dt.date(2024, 1, 13), "January"), ("1003", dt.date(2024, 2, 2), "February"), ("2001", dt.date(2024, 1, 2), "January")
+    ]
+
+
 def _export_folder(spark, tmp_path, bodies: dict[str, str]) -> str:
     """A folder with an export_files table of made-up CSV files."""
     rows = [(name, bytearray(body.encode("utf-8"))) for name, body in bodies.items()]
@@ -147,3 +172,18 @@ def test_made_up_files_keep_long_values_dotted_dates_and_empty_files(spark, tmp_
     assert {name: (r.raw_rows, r.clean_rows) for name, r in audit.items()} == {"two.csv": (2, 2), "empty.csv": (0, 0), "dots.csv": (1, 1)}
     order = {r.file_name: r.dayfirst for r in exports.file_date_order(spark, folder).collect()}
     assert order["dots.csv"] and order["two.csv"]
+
+
+def test_header_names_and_types_of_other_columns(spark, tmp_path):
+    names = "InvoiceNo, Ship-To/Site ,ship to site,Invoice  Day\n1,a,b,c\n"
+    types = 'InvoiceNo,whole,real,flag,word,void\n1,+1,1,True,1,\n2,-22,2.5e3,false,x,NA\n3,NA,inf,,2,\n'
+    folder = _export_folder(spark, tmp_path, {"names.csv": names, "types.csv": types})
+    found = exports.normalize_columns(spark, folder).filter("file_name = 'names.csv'").orderBy("position").collect()
+    assert [tuple(r)[1:] for r in found] == [
+        (1, "InvoiceNo", "invoiceno", False),
+        (2, " Ship-To/Site ", "ship_to_site", True),
+        (3, "ship to site", "ship_to_site", True),
+        (4, "Invoice  Day", "invoice__day", False),
+    ]
+    kinds = {r["column_name"]: r["inferred_type"] for r in exports.infer_types(spark, folder).collect() if r["file_name"] == "types.csv"}
+    assert kinds == {"whole": "integer", "real": "float", "flag": "boolean", "word": "string", "void": "float"}
