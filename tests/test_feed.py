@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import math
+import re
+from collections import defaultdict
+from datetime import datetime
+from decimal import Decimal
+
 import duckdb
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from invoicelab.jobs import feed, ledger
 from row_compare import assert_rows_close
+from invoicelab.functions.text import NULL_TOKENS
 from invoicelab.operators.cleaning import AUDIT_COLUMNS, REASONS
+from invoicelab.sources.feed import CLEAN_COLUMNS, FIELDS
 
 
 @pytest.fixture(scope="module", params=["small", "odd"])
@@ -41,27 +48,63 @@ def test_clean_lines_are_distinct_and_pass_rules(spark, tables):
     assert clean.filter(F.upper("invoiceno").startswith("C")).count() == 0
 
 
-def test_enrichment_against_pandas(spark, tables):
-    fact = feed.enrich_sales(spark, tables).toPandas()
-    assert (fact["total_price"] - fact["quantity"] * fact["unitprice"]).abs().max() < 1e-9
-    key = ["customerid", "year", "month"]
-    means = fact.groupby(key, dropna=False)["total_price"].transform("mean")
-    known = fact["customerid"].notna()
-    assert ((fact.loc[known, "revenue_per_customer"] - means[known]).abs() <= 1e-9 * means[known].abs()).all()
-    positive = fact["total_price"] > 0
-    assert (fact.loc[positive, "profit_margin"].round(12) == 0.3).all()
-
-
-def test_monthly_totals_against_pandas(spark, tables):
-    fact = feed.enrich_sales(spark, tables).toPandas()
-    ours = feed.monthly_totals(spark, tables).toPandas().set_index(["year", "month"]).sort_index()
-    want = fact.groupby(["year", "month"]).agg(
-        total_revenue=("total_price", "sum"),
-        avg_order_value=("total_price", "mean"),
-        items_sold=("quantity", "sum"),
-        unique_customers=("customerid", "nunique"),
-    )
-    pd.testing.assert_frame_equal(ours, want, check_dtype=False, rtol=1e-9)
+def _number(text: str | None) -> Decimal | None:
+    """The value of a plain decimal number that a double can hold."""
+    if text is None or not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text):
+        return None
+    return Decimal(text) if math.isfinite(float(text)) else None
+
+
+def _date(text: str | None) -> datetime | None:
+    try:
+        return datetime.strptime(text or "", "%m/%d/%Y %H:%M")
+    except ValueError:
+        return None
+
+
+@pytest.fixture(scope="module")
+def sold(spark, tables) -> set[tuple]:
+    """Distinct valid lines of the raw table, cleaned row by row in plain Python."""
+    lines = set()
+    for row in spark.read.parquet(f"{tables}/invoice_lines.parquet").select(*FIELDS).collect():
+        cells = [None if c in (None, *NULL_TOKENS) else c.strip() for c in row]
+        invoice, stock, description, quantity, date, price, customer, country = cells
+        quantity, date, price, customer = _number(quantity), _date(date), _number(price), _number(customer)
+        if date and date.year < 2263 and invoice and invoice.isdecimal() and (quantity or 0) > 0 and (price or 0) > 0:
+            customer = int(customer) if customer is not None and customer == int(customer) and abs(customer) < 2**63 else None
+            lines.add((invoice, stock, description, float(quantity), date, float(price), customer, country))
+    return lines
+
+
+def _groups(lines, key) -> dict[tuple, list[tuple]]:
+    found = defaultdict(list)
+    for line in lines:
+        found[key(line)].append(line)
+    return found
+
+
+def _value(line: tuple) -> float:
+    return line[3] * line[5]
+
+
+def test_fact_table_from_the_raw_rows(spark, tables, sold):
+    spent = _groups(sold, lambda x: (x[6], x[4].year, x[4].month))
+    mean = {key: sum(map(_value, lines)) / len(lines) for key, lines in spent.items()}
+    want = []
+    for line in sold:
+        value, month = _value(line), (line[4].year, line[4].month)
+        category = re.match("[A-Za-z]*", line[1] or "")[0] or "MISC"
+        want.append((*line, value, *month, category, 0.3 * value, 0.3, mean[line[6], *month]))
+    columns = [*CLEAN_COLUMNS, "total_price", "year", "month", "category", "profit", "profit_margin", "revenue_per_customer"]
+    assert_rows_close(feed.enrich_sales(spark, tables).select(*columns).collect(), want)
+
+
+def test_monthly_totals_from_the_raw_rows(spark, tables, sold):
+    want = []
+    for month, lines in _groups(sold, lambda x: (x[4].year, x[4].month)).items():
+        revenue, customers = sum(map(_value, lines)), {x[6] for x in lines} - {None}
+        want.append((*month, revenue, revenue / len(lines), sum(x[3] for x in lines), len(customers)))
+    assert_rows_close(feed.monthly_totals(spark, tables).collect(), want)
 
 
 def test_calendar_covers_every_day(spark, tables):
