@@ -31,15 +31,28 @@ HEX = "0123456789abcdef"
 #: Letters, digits and the marks allowed in the local part of a mail address.
 MAIL = re.compile(r"(?<![\w.+%-])([\w.+%-]++)(@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})")
 SECRET = re.compile(r"""(?i)\b((?:token|secret|password|passwd|api_?key|access_?key)["']?\s*[:=]\s*["'])([^"'\s]{8,})(?=["'])""")
-IBAN = re.compile(r"\b([A-Z]{2})(\d{2})((?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b")
-#: A run of digits with single marks between them: dates, internet addresses, phone, card and social security numbers.
-NUMBER = re.compile(r"(?<![\w.])(?:\+|\()?\d(?:[ ./()-]{0,2}\d){5,18}(?!\w)(?!\.\d)")
-ADDRESS = re.compile(r"(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})")
-SOCIAL = re.compile(r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}")
-PHONE = re.compile(r"\+\d[\d ()./-]{7,}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}")
-CARD = re.compile(r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{4}([ -])\d{6}\2\d{5}")
-YEAR_FIRST = re.compile(r"(?P<year>\d{4})(?P<mark>[-/.])(?P<a>\d{1,2})(?P=mark)(?P<b>\d{1,2})")
-YEAR_LAST = re.compile(r"(?P<a>\d{1,2})(?P<mark>[-/.])(?P<b>\d{1,2})(?P=mark)(?P<year>\d{4})")
+IBAN = re.compile(r"([A-Z]{2})(\d{2})((?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b")
+#: Where a value may begin: an IBAN's country, or a number with enough digits after it, whatever stands before and behind.
+START = re.compile(r"\b[A-Z]{2}\d{2}(?= ?[A-Z0-9]{4})|(?<!\w)[+(]?\d(?=(?:[ ./()-]{0,2}\d){5})")
+#: Dotted values do not begin inside a longer dotted number.
+WHOLE = r"(?!(?<=\d\.)\d+\.)"
+ADDRESS = re.compile(WHOLE + r"(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})(?!\w|\.\d)")
+SOCIAL = re.compile(r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?!\w)")
+CARD = re.compile(r"(?:(?<!\d\.)\d{13,19}(?!\.\d)|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{4}([ -])\d{6}\2\d{5})(?!\w)")
+#: A time may follow a date directly, as in 2024-05-06T12:30.
+DAY_END = r"(?:(?!\w)|(?=[Tt_]\d))"
+YEAR_FIRST = re.compile(WHOLE + r"(?P<year>\d{4})(?P<mark>[-/.])(?P<a>\d{1,2})(?P=mark)(?P<b>\d{1,2})" + DAY_END)
+YEAR_LAST = re.compile(WHOLE + r"(?P<a>\d{1,2})(?P<mark>[-/.])(?P<b>\d{1,2})(?P=mark)(?P<year>\d{4})" + DAY_END)
+#: Digits after the country's code where all numbers have the same length, so a number that follows is not taken for a part.
+NATIONAL = {1: 10, 7: 10, 27: 9, 31: 9, 33: 9, 34: 9, 41: 9, 44: 10, 45: 8, 47: 8, 48: 9, 52: 10, 61: 9, 65: 8, 91: 10, 351: 9}
+#: What follows a phone number of unknown length but is none of it: a date, a card, a time or amount, or a single digit.
+OTHER = r"(?! (?:\d{4}[-/.]\d\d?[-/.]\d|\d\d?[-/.]\d\d?[-/.]\d{4}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d|\d{13}|\d\d?[:/.]\d\d(?!\w|[/.]\d)|\d(?![ ./()-]{0,2}\d)))"
+PHONE = re.compile(
+    r"(?:\+(?:"
+    + "|".join(rf"{code}(?: ?\(0\))?(?:[ ./()-]{{0,2}}\d){{{n}}}(?!\w)" for code, n in NATIONAL.items())
+    + rf"|\d(?:{OTHER}[ ./()-]{{0,2}}\d){{9,14}})"
+    + rf"|{WHOLE}(?:1[ .-])?\(?\d{{3}}\)?[ .-]\d{{3}}[ .-]\d{{4}})(?:(?!\w)|(?=x\d))"
+)
 
 
 class Feistel:
@@ -128,34 +141,60 @@ def _date(feistel: Feistel, text: str, match: re.Match) -> str:
     return match["mark"].join([f"{new.year}", *ordered] if match.re is YEAR_FIRST else [*ordered, f"{new.year}"])
 
 
-def _number(feistel: Feistel, found: Callable[[str], None], text: str) -> str:
-    """The pseudonym of a run of digits, or the run itself if it passes no check."""
-    if match := YEAR_FIRST.fullmatch(text) or YEAR_LAST.fullmatch(text):
-        new = _date(feistel, text, match)
-        found("date") if new != text else None
-        return new
-    if match := ADDRESS.fullmatch(text):
+def _iban(feistel: Feistel, match: re.Match) -> str | None:
+    """The pseudonym of the longest whole words of ``match`` that are an IBAN; short words after it can look like its end."""
+    for end in [m.start() for m in re.finditer(r"(?<=\w)\b", match[3])][::-1]:
+        shape = match[3][:end]
+        account = shape.replace(" ", "")
+        if len(account) >= 11 and iban_check(match[1], account) == match[2]:
+            new = feistel.text(account, f"iban{match[1]}")
+            return match[1] + iban_check(match[1], new) + _refill(shape, new)
+    return None
+
+
+def _value_at(feistel: Feistel, text: str, place: int) -> tuple[str, str, int] | None:
+    """Kind, pseudonym and end of the value that begins at ``place``; None if it passes no format's check."""
+    if match := IBAN.match(text, place):
+        new = _iban(feistel, match)
+        return new and ("iban", new, place + len(new))
+    if match := YEAR_FIRST.match(text, place) or YEAR_LAST.match(text, place):
+        new = _date(feistel, match[0], match)
+        if new != match[0]:
+            return "date", new, match.end()
+    if match := ADDRESS.match(text, place):
         octets = [int(x) for x in match.groups()]
-        if max(octets) > 255:
-            return text
-        found("address")
-        return ".".join(map(str, feistel.below(int.from_bytes(bytes(octets), "big"), 1 << 32, "address").to_bytes(4, "big")))
-    digits = re.sub(r"\D", "", text)
-    if CARD.fullmatch(text) and luhn_digit(digits[:-1]) == digits[-1]:
-        found("card")
-        payload = feistel.text(digits[:-1], "card")
-        return _refill(text, payload + luhn_digit(payload))
-    if SOCIAL.fullmatch(text):
-        found("social")
+        if max(octets) <= 255:
+            return "address", ".".join(map(str, feistel.below(int.from_bytes(bytes(octets), "big"), 1 << 32, "address").to_bytes(4, "big"))), match.end()
+    if match := CARD.match(text, place):
+        digits = re.sub(r"\D", "", match[0])
+        if luhn_digit(digits[:-1]) == digits[-1]:
+            payload = feistel.text(digits[:-1], "card")
+            return "card", _refill(match[0], payload + luhn_digit(payload)), match.end()
+    if match := SOCIAL.match(text, place):
+        new = match[0]
         while True:
-            text = _refill(text, feistel.text(re.sub(r"\D", "", text), "social"))
-            if SOCIAL.fullmatch(text):
-                return text
-    if PHONE.fullmatch(text) and 10 <= len(digits) <= 15:
-        found("phone")
-        kept = len(digits) - 10 if text[0] == "+" else 0  # the country's code stays
-        return _refill(text, digits[:kept] + feistel.text(digits[kept:], "phone"))
-    return text
+            new = _refill(new, feistel.text(re.sub(r"\D", "", new), "social"))
+            if SOCIAL.fullmatch(new):
+                return "social", new, match.end()
+    if match := PHONE.match(text, place):
+        digits = re.sub(r"\D", "", match[0])
+        kept = len(digits) - 10  # the country's code stays
+        return "phone", _refill(match[0], digits[:kept] + feistel.text(digits[kept:], "phone")), match.end()
+    return None
+
+
+def _replace_values(feistel: Feistel, found: Callable[[str], None], text: str) -> str:
+    """``text`` with a pseudonym for each IBAN and number of a known format, tried wherever one may begin."""
+    parts, done, start = [], 0, START.search(text)
+    while start:
+        after = start.start() + 1
+        if value := _value_at(feistel, text, start.start()):
+            kind, new, after = value
+            found(kind)
+            parts += text[done : start.start()], new
+            done = after
+        start = START.search(text, after)
+    return "".join([*parts, text[done:]])
 
 
 def pseudonymize(text: str, feistel: Feistel) -> tuple[str, dict[str, int]]:
@@ -173,21 +212,12 @@ def pseudonymize(text: str, feistel: Feistel) -> tuple[str, dict[str, int]]:
         found("secret")
         return match[1] + feistel.text(match[2], "hex" if set(match[2]) <= set(HEX) else "secret")
 
-    def iban(match: re.Match) -> str:
-        account = match[3].replace(" ", "")
-        if len(account) < 11 or iban_check(match[1], account) != match[2]:
-            return match[0]
-        found("iban")
-        new = feistel.text(account, f"iban{match[1]}")
-        return match[1] + iban_check(match[1], new) + _refill(match[3], new)
-
     if "@" in text:
         text = MAIL.sub(mail, text)
     if '"' in text or "'" in text:
         text = SECRET.sub(secret, text)
     if any(d in text for d in "0123456789"):
-        text = IBAN.sub(iban, text)
-        text = NUMBER.sub(lambda m: _number(feistel, found, m[0]), text)
+        text = _replace_values(feistel, found, text)
     return text, kinds
 
 

@@ -49,6 +49,37 @@ def test_values_that_fail_their_check_stay(text):
     assert pseudonymize(text, FEISTEL) == (text, {})
 
 
+# All values below are made up for the test.
+@pytest.mark.parametrize(
+    "value, kind",
+    [
+        ("4111 1111 1111 1111", "card"),
+        ("4111111111111111", "card"),
+        ("192.168.10.77", "address"),
+        ("555-123-4567", "phone"),
+        ("+1 (743) 555-3824", "phone"),
+        ("+49 30 12345678", "phone"),
+        ("219-09-9999", "social"),
+        ("2024-05-06", "date"),
+        ("31.12.1999", "date"),
+        ("GB82 WEST 1234 5698 7654 32", "iban"),
+        ("BE68 5390 0754 7034", "iban"),
+    ],
+)
+def test_values_beside_other_numbers_are_found(value, kind):
+    new = pseudonymize(value, FEISTEL)[0]
+    assert new != value
+    for before, after in [("", " 05/27"), ("1. ", ""), ("", " 2 times"), ("", " 12:30"), ("7 ", " 8"), ("12, ", ", 13"), ("3/4 ", " EUR"), ("", " 17.50 EUR")]:
+        assert pseudonymize(f"{before}{value}{after}", FEISTEL) == (f"{before}{new}{after}", {kind: 1})
+    both, found = pseudonymize(f"{value} 2001-02-03 {value}", FEISTEL)
+    assert both.startswith(f"{new} ") and both.endswith(f" {new}") and "2001-02-03" not in both and sum(found.values()) == 3
+
+
+def test_time_may_follow_a_date_directly():
+    new = pseudonymize("2024-05-06", FEISTEL)[0]
+    assert pseudonymize("2024-05-06T12:30", FEISTEL) == (f"{new}T12:30", {"date": 1})
+
+
 def test_quoted_secrets_are_hidden():
     assert "deadbeef12345678" not in pseudonymize('token = "deadbeef12345678"', FEISTEL)[0]  # made up
 
