@@ -32,8 +32,8 @@ HEX = "0123456789abcdef"
 MAIL = re.compile(r"(?<![\w.+%-])([\w.+%-]++)(@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})")
 SECRET = re.compile(r"""(?i)\b((?:token|secret|password|passwd|api_?key|access_?key)["']?\s*[:=]\s*["'])([^"'\s]{8,})(?=["'])""")
 IBAN = re.compile(r"([A-Z]{2})(\d{2})((?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b")
-#: Where a value may begin: an IBAN's country, or a number with enough digits after it, whatever stands before and behind.
-START = re.compile(r"\b[A-Z]{2}\d{2}(?= ?[A-Z0-9]{4})|(?<!\w)[+(]?\d(?=(?:[ ./()-]{0,2}\d){5})")
+#: Where a value may begin: an IBAN's country, or a number of four digits (the shortest internet address) or more, whatever stands before and behind.
+START = re.compile(r"\b[A-Z]{2}\d{2}(?= ?[A-Z0-9]{4})|(?<!\w)[+(]?\d(?=(?:[ ./()-]{0,2}\d){3})")
 #: Dotted values do not begin inside a longer dotted number.
 WHOLE = r"(?!(?<=\d\.)\d+\.)"
 ADDRESS = re.compile(WHOLE + r"(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})(?!\w|\.\d)")

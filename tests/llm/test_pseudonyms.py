@@ -75,6 +75,12 @@ def test_values_beside_other_numbers_are_found(value, kind):
     assert both.startswith(f"{new} ") and both.endswith(f" {new}") and "2001-02-03" not in both and sum(found.values()) == 3
 
 
+@pytest.mark.parametrize("value", ["10.0.0.1", "8.8.8.8", "10.1.2.3"])
+def test_short_internet_addresses_are_found(value):
+    new, found = pseudonymize(f"from {value}.", FEISTEL)
+    assert found == {"address": 1} and value not in new and re.fullmatch(r"from \d+\.\d+\.\d+\.\d+\.", new)
+
+
 def test_time_may_follow_a_date_directly():
     new = pseudonymize("2024-05-06", FEISTEL)[0]
     assert pseudonymize("2024-05-06T12:30", FEISTEL) == (f"{new}T12:30", {"date": 1})
