@@ -25,8 +25,10 @@ from invoicelab.llm.tables import checkpointed, read_corpus_table, small_batches
 SYMBOLS = "#*$%&|<>"
 #: Character classes, by UTF-8 byte: small and capital letters, digits, white space, symbols, other ASCII, beyond ASCII.
 CLASSES = ("small", "capital", "digit", "space", "symbol", "mark", "beyond")
-#: Least part of a language's words that makes a word common, so a language has at most 500; and of all words that makes a language known.
-COMMON_SHARE, KNOWN_SHARE = 0.002, 0.001
+#: Least part of a language's words that makes a word common, so a language has at most 500.
+COMMON_SHARE = 0.002
+#: Least words of a language that make a reference: its rarest common words are then seen ten times.
+KNOWN_WORDS = 5000
 #: Allowed distances: a floor and a part that falls with the root of the word count.
 CHAR_LIMIT, WORD_LIMIT = (0.12, 1.2), (0.13, 2.4)
 
@@ -92,8 +94,9 @@ def repeated_lines(text: str) -> int:
 def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, dict]:
     """Character classes and common words of each language, counted over all documents.
 
-    A language needs ``KNOWN_SHARE`` of all words, so there are at most 1000,
-    each with at most 500 common words, whatever the size of the corpus.
+    Every language with ``KNOWN_WORDS`` words has a reference, however small
+    its part of the corpus. Each has at most 500 common words, so the size of
+    all grows with the number of languages only.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,8 +120,7 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
     rows = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
     counted = checkpointed(rows.mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")))
     totals = counted.where(F.col("word") == " words").select("lang", F.col("n").alias("total"))
-    known = totals.crossJoin(totals.agg(F.sum("total").alias("all"))).where(F.col("total") >= KNOWN_SHARE * F.col("all"))
-    common = counted.join(known, "lang").where(F.col("word").startswith(" ") | ((F.col("n") >= COMMON_SHARE * F.col("total")) & F.col("word").rlike(r"\p{L}")))
+    common = counted.join(totals.where(F.col("total") >= KNOWN_WORDS), "lang").where(F.col("word").startswith(" ") | ((F.col("n") >= COMMON_SHARE * F.col("total")) & F.col("word").rlike(r"\p{L}")))
     references: dict[str, dict] = {}
     for row in common.select("lang", "word", "n").collect():
         references.setdefault(row.lang, {})[row.word] = row.n
@@ -153,9 +155,9 @@ def judge_text(text: str | None, lang: str | None, references: dict[str, dict],
     repeats = repeated_words(words)
     failed = n < least_words or 100 * repeats > 30 * n
     base = n, int(classes.sum() - classes[CLASSES.index("space")]), int(classes[CLASSES.index("symbol")]), repeated_lines(text), repeats
-    if not n or not references:
+    near = references.values() if lang is None else [references[lang]] if lang in references else []
+    if not n or not near:
         return *base, None, None, failed, not failed
-    near = [references[lang]] if lang in references else references.values()
     chars, common = min((distances(words, classes, r) for r in near), key=sum)
     fits = all(d <= floor + noise / n**0.5 for d, (floor, noise) in ((chars, CHAR_LIMIT), (common, WORD_LIMIT)))
     return *base, chars, common, failed, fits and not failed
@@ -166,9 +168,10 @@ def with_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
 
     A document fails when it has under 20 words, when over 30 % of its words
     lie in repeated runs of 8 words, or when its characters or common words are
-    further from its language's than its length explains. Documents of an
-    unknown or null language are held against the nearest one. Null texts
-    count as empty, and empty ones fail. A column named ``out_col`` is
+    further from its language's than its length explains. Documents of a null
+    language are held against the nearest one; those of a language with too
+    little text for a reference only have to pass the first two rules. Null
+    texts count as empty, and empty ones fail. A column named ``out_col`` is
     replaced; other columns, repeated rows and ties stay as they are. ``docs``
     is read twice.
     """

@@ -24,6 +24,18 @@ def test_quality_tells_prose_from_noise(spark, odd_docs, no_docs):
     assert with_quality(odd_docs, out_col="kept").count() == odd_docs.count() and with_quality(no_docs).count() == 0
 
 
+def test_small_languages_are_judged_by_their_own_words(spark):
+    def text(seed, lang):  # made-up languages: half of the words are the language's own ten
+        return " ".join(w if i % 2 else f"{lang}{'abcdefghij'[i // 2 % 10]}" for i, w in enumerate(prose(seed, 200).split()))
+
+    large = spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit(text(1, "large")).alias("text"), F.lit("large").alias("lang"))
+    small = [(-1 - i, text(i, "small"), "small") for i in range(30)] + [(-31, text(31, "small").upper(), "small")]
+    tiny = [(-40, text(40, "tiny"), "tiny"), (-41, "spam " * 100, "tiny")]
+    rows = large.union(spark.createDataFrame(small + tiny, large.schema))
+    kept = {r.doc_id: r.quality_rules.kept for r in with_quality(rows).where("doc_id < 0").collect()}
+    assert [i for i in kept if not kept[i]] == [-31, -41] and len(kept) == 33
+
+
 def test_quality_measures():
     assert repeated_words(b"a b c d e f g h x a b c d e f g h".split()) == 16 and repeated_words([b"a"] * 9) == 9
     assert repeated_lines("a\n\nb\na\n \na") == 2
