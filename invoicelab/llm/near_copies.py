@@ -209,10 +209,18 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each near-duplicate component, all columns as they were."""
-    dropped = near_copies(docs, id_col, text_col, percent).where("not kept").select(F.col(id_col).alias("dropped_id"), F.col("text_key").alias("dropped_key"))
-    same_row = docs[id_col].eqNullSafe(dropped["dropped_id"]) & (F.xxhash64(docs[text_col]) == dropped["dropped_key"])
-    return docs.join(dropped, same_row, "left_anti")
+    """``docs`` with one row of each near-duplicate component, all columns as they were.
+
+    Of rows equal in id and text one stays, whatever their other columns hold.
+    """
+    found = near_copies(docs, id_col, text_col, percent).groupBy(F.col(id_col).alias("found_id"), F.col("text_key").alias("found_key"))
+    marked = checkpointed(found.agg(F.bool_or("kept").alias("found_kept"), F.count("*").alias("found_rows")).where("not found_kept or found_rows > 1"))
+    same_row = docs[id_col].eqNullSafe(marked["found_id"]) & (F.xxhash64(docs[text_col]) == marked["found_key"])
+    single = docs.join(marked, same_row, "left_anti")
+    repeated = marked.where("found_kept")
+    if repeated.isEmpty():
+        return single
+    return single.union(docs.join(repeated, same_row, "left_semi").dropDuplicates([id_col, text_col]))
 
 
 def near_copy_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 from made_up_text import prose
 
 from invoicelab.llm.near_copies import linked_to, near_copies, shingle_set, without_near_copies
+from invoicelab.llm.repeated_passages import without_repeated_passages
 
 
 def word_shingles(text):
@@ -49,5 +50,13 @@ def test_odd_rows(odd_docs, no_docs):
     assert near_copies(no_docs).count() == 0
 
 
+def test_one_of_repeated_rows_stays_and_keeps_its_text(spark):
+    text, other = prose(20, 100), prose(21, 100)
+    rows = [(1, text, "a"), (1, text, "b"), (1, text, "b"), (2, text, "a"), (2, text, "a"), (3, other, "a"), (None, None, "a"), (None, None, "a"), (4, None, "a")]
+    left = without_near_copies(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert sorted(map(str, [(r.doc_id, r.text) for r in left.collect()])) == sorted(map(str, [(1, text), (3, other), (None, None), (4, None)]))
+    assert {r.doc_id: r.text for r in without_repeated_passages(left).collect()} == {1: text, 3: other, None: None, 4: None}
+
+
 def test_null_text_has_no_shingles():
     assert len(shingle_set(None)) == len(shingle_set(" \t")) == 0
