@@ -34,6 +34,11 @@ PRIOR = 5.0
 COST = 1.0
 
 
+def lower_words(text: str | None) -> list[str]:
+    """The words of a text in lower case, each at its place in the text; lower-casing first could split a word."""
+    return [word.lower() for word in WORD.findall(text or "")]
+
+
 def counters_of(word: str) -> tuple[int, ...]:
     """The counters of a word's beginnings."""
     return tuple([crc32(f"{n}{word[:n] if n else word}".encode()) % COUNTERS for n in BEGINNINGS])
@@ -62,7 +67,7 @@ def count_words(labelled: DataFrame) -> np.ndarray:
         for batch in small_batches(batches):
             found = array("q")
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
-                for word in set(WORD.findall((text or "").lower())):
+                for word in set(lower_words(text)):
                     found.extend(places[word][toxic])
             totals += np.bincount(np.frombuffer(found, np.int64), minlength=2 * COUNTERS)
         used = np.flatnonzero(totals)
@@ -194,7 +199,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
 
     def passages_of(texts: list[str | None], places: Places) -> Iterator[tuple[list[str], list[tuple[int, int, float]]]]:
         for text in texts:
-            words = WORD.findall((text or "").lower())
+            words = lower_words(text)
             yield words, best_passages(np.fromiter(map(places.__getitem__, words), float, len(words)))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,7 +227,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
                 lengths.append(n)
                 far = [(a, b, evidence.beyond(s, n)) for a, b, s in passages if evidence.beyond(s, n) >= SIGNIFICANT]
                 at = [m.span() for m in WORD.finditer(text)] if far else []
-                spans.append([{"start": at[a][0], "end": at[b - 1][1], "score": float(s)} for a, b, s in far if b <= len(at)])
+                spans.append([{"start": at[a][0], "end": at[b - 1][1], "score": float(s)} for a, b, s in far])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(scores, pa.float64()), pa.array(lengths, pa.int64()), pa.array(spans, kind)],
                 names=["id", "score", "words", "passages"],

@@ -68,6 +68,14 @@ def test_toxic_words_are_learned_and_found(spark, odd_docs, no_docs):
     assert score_toxicity(odd_docs, rows).count() == odd_docs.count() and score_toxicity(no_docs, rows.limit(0)).count() == 0
 
 
+def test_toxic_passages_are_located_after_a_dotted_capital(spark):
+    text = lambda s, toxic: prose(s, 60) + (" vileword vileword" if toxic else "")  # made-up insult
+    rows = spark.createDataFrame([(text(s, s % 2), s % 2) for s in range(400)], "text string, toxic int")
+    shifted = "\u0130stanbul " * 3 + text(1001, True)
+    found = score_toxicity(spark.createDataFrame([(1, shifted)], "doc_id long, text string"), rows).first()
+    assert [shifted[p.start : p.end] for p in found.passages] == ["vileword vileword"] and found.words == 65
+
+
 def test_top_k_equals_brute_force_with_ties(spark):
     draw = np.random.default_rng(5)
     vectors = draw.integers(-2, 3, (60, 4)) / 4
