@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from invoicelab.llm.bpe import CONTROL_SEPARATORS, WHITE_SPACE
+from invoicelab.llm.bpe import CONTROL_SEPARATORS, WHITE_SPACE, byte_letters
 from invoicelab.llm.tables import checkpointed, read_corpus_table, small_batches
 from invoicelab.session import shared_dir
 
@@ -36,14 +36,23 @@ MARK = b"TOKENS 1"
 LEVELS = 4
 
 
+#: Letters up to U+00FF as byte-level vocabularies spell them. They are single characters in every normal form.
+_SPELLED = {code: "".join(byte_letters()[b] for b in chr(code).encode("utf-8")) for code in range(256)}
+
+
+def _is_western(text: str) -> bool:
+    return text.isascii() or max(text) <= "\xff"
+
+
 class ChunkEncoder(dict):
     """Stretches of text without white space, mapped to the ids the tokenizers library gives them.
 
-    For vocabularies that drop white space and never merge across it. At most
-    ``keep`` stretches of up to 64 characters stay between calls.
+    For byte-level vocabularies that drop white space, lower-case and never
+    merge words. At most ``keep`` stretches of up to 64 characters stay
+    between calls.
     """
 
-    def __init__(self, vocabulary: str, keep: int = 300_000) -> None:
+    def __init__(self, vocabulary: str, keep: int = 600_000) -> None:
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
         self.tokenizer = Tokenizer.from_file(vocabulary)
@@ -52,16 +61,21 @@ class ChunkEncoder(dict):
         self.keep = keep
 
     def _learn(self, stretches: set[str]) -> None:
-        new = [s for s in stretches if s not in self]
-        for stretch, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[stretch] = array("I", found.ids).tobytes()
+        new = stretches - self.keys()
+        # Plain words need no splitting and go straight to the model.
+        words = {s for s in new if s.isalpha() and _is_western(s)}
+        merge = self.tokenizer.model.tokenize
+        self.update({w: array("I", [t.id for t in merge(w.lower().translate(_SPELLED))]).tobytes() for w in words})
+        others = list(new - words)
+        found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.update({s: array("I", e.ids).tobytes() for s, e in zip(others, found, strict=True)})
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         split = [WHITE_SPACE.split(t) if any(c in t for c in CONTROL_SEPARATORS) else t.split() for t in (t or "" for t in texts)]
         new = set().union(*split) - self.keys() - {""}
         # A word and the mark behind it are always tokens of their own, so that each is learned once.
-        marked = {s for s in new if s[-1] in ".,;:!?" and s.isascii() and s[:-1].isalnum()}
+        marked = {s for s in new if s[-1] in ".,;:!?" and s[:-1].isalnum() and _is_western(s)}
         self._learn((new - marked) | {s[:-1] for s in marked} | {s[-1] for s in marked})
         self.update({s: self[s[:-1]] + self[s[-1]] for s in marked})
         self[""] = b""
@@ -73,6 +87,16 @@ class ChunkEncoder(dict):
         return ids
 
 
+_LOADED: dict[str, ChunkEncoder] = {}
+
+
+def loaded_encoder(name: str) -> ChunkEncoder:
+    """The encoder of a vocabulary file that Spark has sent to this executor; one per Python worker, with what it has learned."""
+    if name not in _LOADED:
+        _LOADED[name] = ChunkEncoder(SparkFiles.get(name))
+    return _LOADED[name]
+
+
 def _padded(data: np.ndarray) -> bytes:
     raw = data.tobytes()
     return raw + bytes(-len(raw) % 8)
@@ -160,7 +184,7 @@ def write_token_files(
     name, end = os.path.basename(vocabulary), end_id.to_bytes(4, "little")
 
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(SparkFiles.get(name))
+        encoder = loaded_encoder(name)
         task, part, ids, held, size = TaskContext.get().partitionId(), 0, [], [], 0
         for batch in small_batches(batches):
             for doc_id, found in zip(batch.column("id").to_pylist(), encoder.encode(batch.column("text").to_pylist()), strict=True):
