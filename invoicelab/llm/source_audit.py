@@ -4,14 +4,13 @@ Only terms that occur in enough documents of a language are compared. They are
 found without counting the long tail of rare ones: the documents are counted
 for short beginnings of terms first, and only terms whose beginning is common
 enough are looked at one level further, until whole terms remain. What is
-known of a level is sent to the tasks as a bit table of fixed size. Two
-beginnings can share a bit, which only lets a rare one through to the next
-level; whole terms are counted exactly.
+known of a level is sent to the tasks as a bit table of fixed size. Beginnings
+are counted by their hashes and can share a bit, which only lets a rare one
+through to the next level; whole terms are counted exactly.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -21,89 +20,141 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from invoicelab.llm.hashing import Stretches, mixed
 from invoicelab.llm.tables import checkpointed, read_corpus_table, small_batches
 
-#: Lengths in bytes of the beginnings that are counted before whole terms.
-LEVELS = (4, 8)
+#: Lengths in bytes of the beginnings that are counted before whole terms. Shorter ones are nearly all common.
+LEVELS = (8, 12)
 #: Size of the bit table of a level: a megabyte.
 BITS = 1 << 23
-#: Counters that a task holds before it hands them on.
-MOST_COUNTERS = 400_000
+#: Counts and terms that a task holds before it hands them on.
+MOST_COUNTS, MOST_TERMS = 3_000_000, 600_000
 #: Shares of a term are whole billionths.
 UNIT = 1_000_000_000
 #: Terms and sources that are compared in one task.
 TILE_TERMS, TILE_SOURCES = 4096, 128
 
-_TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
+#: Each byte of a text as it stands in terms; a space for those that are in none.
+_TERM_BYTES = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint8)
 
 
-def terms_of(text: str) -> list[bytes]:
-    """Runs of ASCII letters and of characters beyond ASCII, in UTF-8; only A to Z are lower-cased."""
-    return text.encode("utf-8").translate(_TERM_BYTES).split()
+class BatchTerms:
+    """The terms of a batch of texts: runs of ASCII letters and of characters beyond ASCII, in UTF-8.
 
+    Only A to Z are lower-cased. All texts are taken apart at once, and rare
+    terms never become Python objects.
+    """
 
-class Candidates(dict):
-    """Terms of one language, mapped to whether their beginning was common enough on the level before."""
-
-    def __init__(self, lang: str, length: int, common: np.ndarray | None) -> None:
-        super().__init__()
-        self.lang, self.length, self.common = lang.encode("utf-8") + b"\0", length, common
+    def __init__(self, langs: list[str], texts: pa.Array) -> None:
+        texts = texts.cast(pa.large_string())
+        edges = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        data = _TERM_BYTES[np.frombuffer(texts.buffers()[2] or b"", np.uint8)[edges[0] : edges[-1]]]
+        inside = data != 32
+        begins = inside.copy()
+        begins[1:] &= ~inside[:-1]
+        heads = edges[:-1][edges[:-1] < edges[-1]] - edges[0]
+        begins[heads] = inside[heads]  # a term ends with its text
+        starts = np.flatnonzero(begins)
+        self.owners = np.searchsorted(edges - edges[0], starts, side="right") - 1
+        self.places = np.append(np.cumsum(inside)[starts] - 1, inside.sum())
+        self.letters = data[inside]
+        self.stretches = Stretches(self.letters)
+        self.langs = np.array([crc32(lang.encode("utf-8")) for lang in langs], np.uint64)[self.owners]
+
+    def keys(self, length: int) -> np.ndarray:
+        """A hash of each term's language and first ``length`` bytes."""
+        starts, ends = self.places[:-1], self.places[1:]
+        return mixed(self.stretches.hashes(starts, np.minimum(starts + length, ends)) + self.langs)
+
+    def whole(self, wanted: np.ndarray) -> pa.DictionaryArray:
+        """The terms themselves where ``wanted``."""
+        buffers = [None, pa.py_buffer(self.places), pa.py_buffer(self.letters)]
+        return pa.Array.from_buffers(pa.large_binary(), len(wanted), buffers).filter(pa.array(wanted)).dictionary_encode()
+
+
+def _candidates(terms: BatchTerms, before: int, common: np.ndarray | None) -> np.ndarray:
+    """Which terms have a beginning that was common enough on the level before."""
+    if common is None:
+        return np.ones(len(terms.owners), bool)
+    bit = terms.keys(before) % np.uint64(BITS)
+    return (common[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _added(held: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Keys and their counts, each key once."""
+    keys, place = np.unique(np.concatenate([h[0] for h in held]), return_inverse=True)
+    return keys, *(np.bincount(place, np.concatenate(n), len(keys)).astype(np.int64) for n in list(zip(*held, strict=True))[1:])
+
+
+def _common_beginnings(docs: DataFrame, before: int, common: np.ndarray | None, length: int, least_documents: int) -> np.ndarray:
+    """The bit table of the beginnings of ``length`` bytes in enough documents of their language."""
+    bits = docs.sparkSession.sparkContext.broadcast(common)
 
-    def __missing__(self, term: bytes) -> bool:
-        bit = crc32(self.lang + term[: self.length]) % BITS
-        found = self[term] = self.common is None or bool(self.common[bit >> 3] >> (bit & 7) & 1)
-        return found
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
 
+        def handed_on() -> pa.RecordBatch:
+            keys, documents = _added(held)
+            held.clear()
+            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(documents)], names=["key", "documents"])
 
-def _counted(counts: dict[tuple, tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
-    """The held counters as rows."""
-    for (lang, source), (documents, occurrences) in counts.items():
-        terms = pa.array(documents, pa.binary())
-        arrays = [pa.repeat(pa.scalar(x, pa.string()), len(terms)) for x in (lang, source)]
-        arrays += [terms, pa.array(documents.values(), pa.int64()), pa.array([occurrences[t] for t in documents], pa.int64())]
-        yield pa.RecordBatch.from_arrays(arrays, names=["lang", "source", "term", "documents", "n"])
+        for batch in small_batches(batches):
+            terms = BatchTerms(batch.column("lang").to_pylist(), batch.column("text"))
+            known = _candidates(terms, before, bits.value)
+            keys, place = np.unique(terms.keys(length)[known], return_inverse=True)
+            once = np.unique(terms.owners[known] << 32 | place)  # one per document and beginning
+            held.append((keys, np.bincount(once & 0xFFFFFFFF, minlength=len(keys))))
+            if sum(len(h[0]) for h in held) > MOST_COUNTS:
+                yield handed_on()
+        if held:
+            yield handed_on()
+
+    counted = docs.select("lang", "text").mapInArrow(count, "key long, documents long").groupBy("key").agg(F.sum("documents").alias("documents"))
+    # The bits are put together in words of 64 before they reach the driver.
+    bit = F.pmod("key", F.lit(BITS)).alias("bit")
+    words = counted.where(F.col("documents") >= least_documents).select(bit).groupBy(F.floor(F.col("bit") / 64).alias("word"))
+    found = words.agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toArrow()
+    table = np.zeros(BITS // 64, "<i8")
+    table[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return table.view(np.uint8)
 
 
-def _count(rows: DataFrame, before: int, common: np.ndarray | None, length: int | None) -> DataFrame:
-    """Documents (and occurrences) of each beginning of ``length`` bytes, or of whole terms per source."""
-    bits = rows.sparkSession.sparkContext.broadcast(common)
+def _whole_terms(docs: DataFrame, before: int, common: np.ndarray | None) -> DataFrame:
+    """Documents and occurrences per source of every term whose beginning is common."""
+    bits = docs.sparkSession.sparkContext.broadcast(common)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        candidates: dict[str, Candidates] = {}
-        counts: dict[tuple, tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
+        numbers: dict[bytes, int] = {}
+        groups: dict[tuple[str, str], int] = {}
+        held = []
+
+        def handed_on() -> Iterator[pa.RecordBatch]:
+            keys, documents, occurrences = _added(held)
+            names = pa.array(numbers, pa.binary())
+            for group, number in groups.items():
+                a, b = np.searchsorted(keys, [number << 32, (number + 1) << 32])
+                arrays = [*(pa.repeat(pa.scalar(x, pa.string()), b - a) for x in group), names.take(pa.array(keys[a:b] & 0xFFFFFFFF))]
+                yield pa.RecordBatch.from_arrays([*arrays, pa.array(documents[a:b]), pa.array(occurrences[a:b])], names=["lang", "source", "term", "documents", "n"])
+            numbers.clear(), groups.clear(), held.clear()
+
         for batch in small_batches(batches):
-            for lang, source, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if lang not in candidates:
-                    candidates[lang] = Candidates(lang, before, bits.value)
-                known = candidates[lang]
-                if length:
-                    counts[lang, None][0].update({t[:length] for t in set(terms_of(text)) if known[t]})
-                else:
-                    terms = [t for t in terms_of(text) if known[t]]
-                    documents, occurrences = counts[lang, source]
-                    documents.update(set(terms))
-                    occurrences.update(terms)
-            if sum(len(c[0]) for c in counts.values()) > MOST_COUNTERS:
-                yield from _counted(counts)
-                counts.clear()
-            if sum(map(len, candidates.values())) > MOST_COUNTERS:
-                candidates.clear()
-        yield from _counted(counts)
-
-    found = rows.mapInArrow(count, "lang string, source string, term binary, documents long, n long")
+            langs, sources = batch.column("lang").to_pylist(), batch.column("source").to_pylist()
+            terms = BatchTerms(langs, batch.column("text"))
+            known = _candidates(terms, before, bits.value)
+            found = terms.whole(known)
+            number = np.array([numbers.setdefault(t, len(numbers)) for t in found.dictionary.to_pylist()], np.int64)[found.indices.to_numpy()]
+            group = np.array([groups.setdefault(g, len(groups)) for g in zip(langs, sources, strict=True)], np.int64)
+            once, n = np.unique(terms.owners[known] << 32 | number, return_counts=True)  # one per document and term
+            held.append((group[once >> 32] << 32 | once & 0xFFFFFFFF, np.ones(len(once)), n))
+            if sum(len(h[0]) for h in held) > MOST_COUNTS or len(numbers) > MOST_TERMS:
+                yield from handed_on()
+        if held:
+            yield from handed_on()
+
+    found = docs.select("lang", "source", "text").mapInArrow(count, "lang string, source string, term binary, documents long, n long")
     return found.groupBy("lang", "source", "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("n"))
 
 
-def _bit_table(common: DataFrame) -> np.ndarray:
-    """The bits of all common beginnings, put together in words of 64 bits before they reach the driver."""
-    bit = F.crc32(F.concat(F.encode("lang", "UTF-8"), F.lit(b"\0"), "term")) % BITS
-    words = common.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("word"))
-    found = words.agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toArrow()
-    table = np.zeros(BITS // 64, "<i8")
-    table[found["word"].to_numpy()] = found["bits"].to_numpy()
-    return table.view(np.uint8)
-
-
 def common_terms(docs: DataFrame, least_documents: int = 10, levels: tuple[int, ...] = LEVELS) -> DataFrame:
     """Documents and occurrences per source of every term in at least ``least_documents`` documents of its language.
 
@@ -113,9 +164,8 @@ def common_terms(docs: DataFrame, least_documents: int = 10, levels: tuple[int,
     """
     common, before = None, 0
     for length in levels:
-        counted = _count(docs, before, common, length)
-        common, before = _bit_table(counted.where(F.col("documents") >= least_documents)), length
-    counted = checkpointed(_count(docs, before, common, None))
+        common, before = _common_beginnings(docs, before, common, length, least_documents), length
+    counted = checkpointed(_whole_terms(docs, before, common))
     kept = counted.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("total"))
     return counted.join(kept.where(F.col("documents") >= least_documents).drop("documents"), ["lang", "term"]).select(
         "lang", "source", F.decode("term", "UTF-8").alias("term"), "n", "total"
