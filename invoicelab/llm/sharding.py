@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from invoicelab.llm.tables import read_corpus_table
+from invoicelab.llm.tables import checkpointed, read_corpus_table
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -40,12 +40,27 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _ordered_number(df: DataFrame, name: str) -> Column:
-    """A number in the order of the column: itself, or the first seven bytes of its text."""
-    if isinstance(df.schema[name].dataType, NumericType):
-        return F.col(f"`{name}`").cast("double")
-    head = F.hex(F.substring(F.col(f"`{name}`").cast("string").cast("binary"), 1, 7))
-    return F.conv(F.rpad(head, 14, "0"), 16, 10).cast("double")
+def _number_edges(df: DataFrame, name: str, parts: int) -> list:
+    """Values that cut a number column into ``parts`` ranges of about equal row counts."""
+    shares = [k / parts for k in range(1, parts)]
+    return df.agg(F.percentile_approx(F.col(f"`{name}`").cast("double"), shares, 10_000)).first()[0] or []
+
+
+def _text_edges(df: DataFrame, name: str, parts: int) -> list:
+    """The same for a text column, whose values are ordered by their whole text.
+
+    Each distinct value is one row with its count. They are dealt out in
+    ranges, so rows before a value are those of earlier ranges and of its own.
+    """
+    values = df.select(F.col(f"`{name}`").cast("string").alias("value")).where("value is not null").groupBy("value").agg(F.count("*").alias("n"))
+    ranged = checkpointed(values.repartitionByRange("value").select("*", F.spark_partition_id().alias("range")))
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy("range").agg(F.sum("n").alias("rows")).select(
+        "range", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"), F.sum("rows").over(Window.partitionBy()).alias("total")
+    )
+    reached = F.sum("n").over(Window.partitionBy("range").orderBy("value")) + F.col("start")
+    placed = ranged.join(ranges, "range").select("value", (reached * parts / F.col("total")).alias("reached"))
+    return list(placed.agg(*(F.min(F.when(F.col("reached") >= k, F.col("value"))).alias(str(k)) for k in range(1, parts))).first())
 
 
 def along_curve(df: DataFrame, dimensions: list[str], tie: list[Column], shards: int = 8, bits: int = 4, spread: int = 256) -> DataFrame:
@@ -58,12 +73,11 @@ def along_curve(df: DataFrame, dimensions: list[str], tie: list[Column], shards:
     ``tie`` come in any order. Existing columns named ``shard`` or ``slot``
     are replaced.
     """
-    keys = {d: _ordered_number(df, d) for d in dimensions}
-    parts = [k / 2**bits for k in range(1, 2**bits)]
-    edges = df.agg(*(F.percentile_approx(k, parts, 10_000).alias(str(i)) for i, k in enumerate(keys.values()))).first()
-
-    def cell(key: Column, bounds: list[float] | None) -> Column:
-        above = [F.when(key > edge, 1).otherwise(0) for edge in sorted(set(bounds or []))]
+    def cell(name: str) -> Column:
+        is_number = isinstance(df.schema[name].dataType, NumericType)
+        edges = (_number_edges if is_number else _text_edges)(df, name, 2**bits)
+        key = F.col(f"`{name}`").cast("double" if is_number else "string")
+        above = [F.when(key > edge, 1).otherwise(0) for edge in sorted({e for e in edges if e is not None})]
         return sum(above, F.lit(0)).cast("int")
 
     @F.pandas_udf("long")
@@ -74,7 +88,7 @@ def along_curve(df: DataFrame, dimensions: list[str], tie: list[Column], shards:
     rows = df.select(
         F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"),
         F.struct(*tie).alias("tie"),
-        curve(F.struct(*(cell(k, edges[i]).alias(f"c{i}") for i, k in enumerate(keys.values())))).alias("curve"),
+        curve(F.struct(*(cell(d).alias(f"c{i}") for i, d in enumerate(dimensions)))).alias("curve"),
         F.pmod(F.xxhash64(*tie), F.lit(spread)).alias("part"),
     )
     counts = rows.groupBy("curve", "part").agg(F.count("*").alias("n"))

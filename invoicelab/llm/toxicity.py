@@ -156,13 +156,16 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 class Evidence:
     """Sums a document's passages beyond chance and turns the sum into a probability."""
 
-    def __init__(self, passages: list[list[float]], words: np.ndarray, toxic: np.ndarray) -> None:
-        words = np.maximum(words, 1)
-        best = np.array([max(p, default=0.0) for p in passages])
+    def __init__(self, words: np.ndarray, best: np.ndarray, toxic: np.ndarray) -> None:
+        """The chance level, from the best passage of each labelled document."""
         clean = toxic == 0
-        self.chance = _fit_chance(words[clean], best[clean]) if clean.any() else (0.0, 0.0, 1.0)
-        sums = np.array([self.sum(p, n) for p, n in zip(passages, words, strict=True)])
-        self.curve = _fit_logistic(np.log1p(sums), toxic) if len(set(toxic.tolist())) == 2 else (-2.0, 1.0)
+        self.chance = _fit_chance(np.maximum(words[clean], 1), best[clean]) if clean.any() else (0.0, 0.0, 1.0)
+        self.curve = (-2.0, 1.0)
+
+    def learn(self, sums: np.ndarray, toxic: np.ndarray) -> None:
+        """The probabilities, from the sums of labelled documents."""
+        if len(set(toxic.tolist())) == 2:
+            self.curve = _fit_logistic(np.log1p(sums), toxic)
 
     def beyond(self, score: float, words: int) -> float:
         """A passage's score beyond chance, in scales of the extreme-value law."""
@@ -202,18 +205,21 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
             words = lower_words(text)
             yield words, best_passages(np.fromiter(map(places.__getitem__, words), float, len(words)))
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = Places(word_weights(weights.value))
-        for batch in small_batches(batches):
-            found = list(passages_of(batch.column("text").to_pylist(), places))
-            best = [sorted((p[2] for p in passages), reverse=True)[:100] for _, passages in found]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("toxic"), pa.array([len(w) for w, _ in found], pa.int64()), pa.array(best, pa.list_(pa.float64()))],
-                names=["toxic", "words", "best"],
-            )
+    def measured(of_scores) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Label, words and one number from all passages of each document that sets the probabilities."""
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            places = Places(word_weights(weights.value))
+            for batch in small_batches(batches):
+                found = [(len(words), [p[2] for p in passages]) for words, passages in passages_of(batch.column("text").to_pylist(), places)]
+                numbers = pa.array([float(of_scores(scores, n)) for n, scores in found], pa.float64())
+                yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array([n for n, _ in found], pa.float64()), numbers], names=["toxic", "words", "number"])
+
+        seen = usable.where(for_curve).mapInArrow(measure, "toxic int, words double, number double").toArrow()
+        return tuple(seen[c].to_numpy() for c in ("words", "number", "toxic"))
 
-    seen = usable.where(for_curve).mapInArrow(measure, "toxic int, words long, best array<double>").toArrow()
-    evidence = Evidence(seen["best"].to_pylist(), seen["words"].to_numpy().astype(float), seen["toxic"].to_numpy())
+    evidence = Evidence(*measured(lambda scores, words: max(scores, default=0.0)))
+    evidence.learn(*measured(evidence.sum)[1:])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = Places(word_weights(weights.value))

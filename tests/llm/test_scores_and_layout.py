@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from invoicelab.llm.preferences import conversations_as_turns, format_preferences
 from invoicelab.llm.quality import js_distance, repeated_lines, repeated_words, with_quality
-from invoicelab.llm.sharding import along_curve, hilbert_index
+from invoicelab.llm.sharding import along_curve, hilbert_index, write_shards
 from invoicelab.llm.toxicity import best_passages, score_toxicity
 from invoicelab.llm.vector_search import exact_top_k
 
@@ -119,3 +119,22 @@ def test_preference_pairs_share_their_prompt(spark):
 def test_turns_are_gathered_in_order(spark):
     turns = spark.createDataFrame([(1, 1, "assistant", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (2, None, None, None)], "conv_id long, turn long, role string, text string")
     assert {r.conv_id: [tuple(t) for t in r.turns] for r in conversations_as_turns(turns).collect()} == {1: [("user", "a"), ("assistant", "b")], 2: [(None, None)]}
+
+
+def test_sources_with_a_long_common_beginning_are_told_apart(spark, tmp_path):
+    rows = spark.range(800).select(F.col("id").alias("doc_id"), F.concat(F.lit("https://example.org/"), F.col("id") % 8).alias("source"))
+    placed = along_curve(rows, ["source"], [F.col("doc_id")], shards=8)
+    assert {(r.shard, r.source[-1]) for r in placed.collect()} == {(i, str(i)) for i in range(8)}
+    write_shards(placed, f"{tmp_path}/shards")
+    back = spark.read.parquet(f"{tmp_path}/shards")
+    assert back.where("shard = 3").select("source").distinct().count() == 1 and back.count() == 800
+
+
+def test_all_passages_of_a_long_document_set_its_probability(spark):
+    def text(s, toxic):  # made-up insults, in every other document 150 of them
+        return " ".join(prose(1000 * s + i, 12) + (" vileword vileword" if toxic else "") for i in range(150))
+
+    rows = spark.createDataFrame([(text(s, s % 2), s % 2) for s in range(60)], "text string, toxic int")
+    new = spark.createDataFrame([(i, text(100 + i, i % 2)) for i in range(6)], "doc_id long, text string")
+    found = {r.doc_id: r for r in score_toxicity(new, rows).collect()}
+    assert [found[i].score >= 0.5 for i in range(6)] == [False, True] * 3 and len(found[1].passages) > 100
