@@ -3,8 +3,9 @@
 Documents become token pieces of at most one sequence. Pieces are spread over
 partitions and each partition packs its own by best-fit decreasing. A lower
 bound from dual feasible functions certifies partitions that used as few
-sequences as possible. The others keep their full sequences, exchange the
-rest of their pieces and pack again.
+sequences as possible. The others take sequences with space apart and pack
+their pieces in another order; then they keep their full sequences, exchange
+the rest of their pieces and pack again.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,9 @@ from invoicelab.llm.tables import checkpointed, read_corpus_table, small_batches
 #: The split of a text into chunks that byte-level vocabularies never merge across.
 CHUNKS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: White space that the split could not take in one go; it is cut off before.
+LONG_SPACE = regex.compile(r"\p{White_Space}{50000,}+")
+
 _LOADED: dict[str, tiktoken.Encoding] = {}
 
 
@@ -47,6 +52,19 @@ def loaded_encoding(name: str) -> tiktoken.Encoding:
     return _LOADED[name]
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> bytes:
+    """The ids of a text as little-endian unsigned 32-bit integers, however long its white space is."""
+    parts, done = [], 0
+    for run in LONG_SPACE.finditer(text):
+        # The last character of white space belongs to the word that follows.
+        joined = run.end() < len(text) and not text.startswith(tuple(encoding.special_tokens_set), run.end())
+        parts.append(encoding.encode_to_numpy(text[done : run.start()], allowed_special="all"))
+        done = run.end() - joined
+        parts.append(encoding._encode_single_piece(text[run.start() : done]))
+    parts.append(encoding.encode_to_numpy(text[done:], allowed_special="all"))
+    return b"".join(np.asarray(p, "<u4").tobytes() for p in parts)
+
+
 def token_pieces(docs: DataFrame, vocabulary: str, id_col: str, text_col: str, capacity: int, end_id: int) -> DataFrame:
     """One row per piece of at most ``capacity`` tokens; of a longer document only the first piece is shorter."""
     docs.sparkSession.sparkContext.addFile(vocabulary)
@@ -58,7 +76,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, id_col: str, text_col: str, c
         for batch in small_batches(batches):
             owner, piece, start, length, crc = [], [], [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                ids = encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
+                ids = token_ids(encoding, text or "") + end
                 total = len(ids) // 4
                 edges = [0, *range(total % capacity or capacity, total + 1, capacity)]
                 for k, (a, b) in enumerate(zip(edges, edges[1:], strict=False)):
@@ -97,18 +115,16 @@ def fewest_sequences(lengths: np.ndarray, capacity: int) -> int:
     return max(bounds)
 
 
-def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bin and offset of every length, and the fill of every bin.
+def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, int]:
+    """Put each length, in the order given, in the bin where it leaves least space; the bins and their number.
 
     Bins of equal free space are kept together; a bit mask of the free spaces
     in use finds the tightest fit at once.
     """
-    order = np.argsort(-lengths, kind="stable")
-    bins, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
-    fill: list[int] = []
+    bins, count = np.empty(len(lengths), np.int64), 0
     free: list[list[int]] = [[] for _ in range(capacity + 1)]
     mask = 0
-    for i, length in zip(order.tolist(), lengths[order].tolist(), strict=True):
+    for i, length in enumerate(lengths.tolist()):
         fits = mask >> length
         if fits:
             space = length + (fits & -fits).bit_length() - 1
@@ -116,14 +132,58 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
             if not free[space]:
                 mask ^= 1 << space
         else:
-            space, place = capacity, len(fill)
-            fill.append(0)
-        bins[i], offsets[i] = place, fill[place]
-        fill[place] += length
+            space, place, count = capacity, count, count + 1
+        bins[i] = place
         if space > length:
             free[space - length].append(place)
             mask |= 1 << (space - length)
-    return bins, offsets, np.array(fill, np.int64)
+    return bins, count
+
+
+def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, int]:
+    """The bin of every length and the number of bins, the longest placed first."""
+    order = np.argsort(-lengths, kind="stable")
+    bins = np.empty(len(lengths), np.int64)
+    bins[order], count = best_fit(lengths[order], capacity)
+    return bins, count
+
+
+def repacked(lengths: np.ndarray, bins: np.ndarray, count: int, capacity: int, least: int, tries: int = 2000) -> tuple[np.ndarray, int]:
+    """Try to do with fewer bins, down to ``least``.
+
+    Each try takes the two emptiest bins and 40 others apart and packs their
+    lengths again in a slightly different order. The result stays if it needs
+    fewer bins, or as many with the free space in fewer of them.
+    """
+    draw = np.random.default_rng(count)
+    for _ in range(tries):
+        if count <= least:
+            break
+        fill = np.bincount(bins, lengths, count)
+        apart = np.zeros(count, bool)
+        apart[np.argpartition(fill, 1)[:2]] = True
+        apart[draw.integers(0, count, 40)] = True
+        rows = np.flatnonzero(apart[bins])
+        rows = rows[np.argsort(-lengths[rows] * draw.uniform(0.6, 1, len(rows)), kind="stable")]
+        new, needed = best_fit(lengths[rows], capacity)
+        saved = int(apart.sum()) - needed
+        if saved > 0 or (saved == 0 and (np.bincount(new, lengths[rows]) ** 2).sum() >= (fill[apart] ** 2).sum()):
+            bins[rows] = np.flatnonzero(apart)[new]
+            if saved:
+                bins = np.unique(bins, return_inverse=True)[1]
+                count -= saved
+    return bins, count
+
+
+def offsets_in(lengths: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """Where each length begins when every bin is filled without gaps."""
+    order = np.argsort(bins, kind="stable")
+    ends = np.cumsum(lengths[order])
+    first = np.flatnonzero(np.diff(bins[order], prepend=-1))
+    before = np.repeat((ends - lengths[order])[first], np.diff(np.append(first, len(bins))))
+    offsets = np.empty(len(lengths), np.int64)
+    offsets[order] = ends - lengths[order] - before
+    return offsets
 
 
 def _pack_partition(capacity: int, attempt: int):
@@ -131,12 +191,12 @@ def _pack_partition(capacity: int, attempt: int):
 
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         lengths = rows["length"].to_numpy()
-        bins, offsets, fill = best_fit_decreasing(lengths, capacity)
-        certified = len(fill) == fewest_sequences(lengths, capacity)
+        least = fewest_sequences(lengths, capacity)
+        bins, count = repacked(lengths, *best_fit_decreasing(lengths, capacity), capacity, least)
         return rows.drop(columns="home").assign(
             sequence_id=(attempt << 56) + (int(key[0]) << 28) + bins,
-            offset=offsets,
-            settled=certified | (fill[bins] == capacity),
+            offset=offsets_in(lengths, bins),
+            settled=(count == least) | (np.bincount(bins, lengths)[bins] == capacity),
         )
 
     return pack
