@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime
 import re
 import secrets
+from bisect import bisect_left
 from collections.abc import Callable
 from functools import lru_cache
 from hashlib import blake2b
@@ -24,12 +25,15 @@ from invoicelab.llm.tables import read_corpus_table
 
 #: Session setting with the secret key. Without it every run draws its own, so links hold within a run only.
 KEY_SETTING = "spark.invoicelab.pseudonymKey"
-#: Days that dates are permuted within.
-FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
+#: Days that dates are permuted within: those that could also be a month, and the others.
+_DAYS = [datetime.date.fromordinal(n) for n in range(datetime.date(1900, 1, 1).toordinal(), datetime.date(2100, 1, 1).toordinal())]
+DAYS = [d for d in _DAYS if d.day <= 12], [d for d in _DAYS if d.day > 12]
 HEX = "0123456789abcdef"
+#: Codes of countries with two digits; 1 and 7 have one, all others three.
+TWO_DIGIT_CODES = {20, 27, *range(30, 35), 36, 39, 40, 41, *range(43, 50), *range(51, 59), *range(60, 67), 81, 82, 84, 86, *range(90, 96), 98}
 
-#: Letters, digits and the marks allowed in the local part of a mail address.
-MAIL = re.compile(r"(?<![\w.+%-])([\w.+%-]++)(@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})")
+#: Letters, digits, accents and the marks allowed in the local part of a mail address.
+MAIL = re.compile(r"(?<![\w.+%\u0300-\u036f-])([\w.+%\u0300-\u036f-]++)(@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})")
 SECRET = re.compile(r"""(?i)\b((?:token|secret|password|passwd|api_?key|access_?key)["']?\s*[:=]\s*["'])([^"'\s]{8,})(?=["'])""")
 IBAN = re.compile(r"([A-Z]{2})(\d{2})((?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b")
 #: Where a value may begin: an IBAN's country, or a number of four digits (the shortest internet address) or more, whatever stands before and behind.
@@ -55,6 +59,19 @@ PHONE = re.compile(
 )
 
 
+@lru_cache(10_000)
+def alphabet_of(letter: str) -> str:
+    """What a letter or digit may be replaced by: those of its kind (small, capital, other, digit) near it in Unicode."""
+    kind = lambda c: (c.isalpha(), c.islower(), c.isupper())
+    place = ord(letter)
+    for size in (64, 1024):
+        near = [chr(c) for c in range(place & -size, (place & -size) + size)]
+        found = "".join(c for c in near if c.isalnum() and c.isascii() == letter.isascii() and kind(c) == kind(letter))
+        if len(found) > 1:
+            return found
+    return letter
+
+
 class Feistel:
     """Keyed permutations of whole numbers and of strings within their format."""
 
@@ -84,10 +101,9 @@ class Feistel:
                 return value
 
     def _text(self, text: str, kind: str) -> str:
-        """Permute the digits and ASCII letters of a text, each within its own alphabet; other characters stay."""
-        places = [(i, c) for i, c in enumerate(text) if c.isascii() and c.isalnum()]
-        hexadecimal = kind == "hex"
-        alphabets = [HEX if hexadecimal else next(a for a in ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ") if c in a) for _, c in places]
+        """Permute the digits and letters of a text, each within its own alphabet; other characters stay."""
+        places = [(i, c) for i, c in enumerate(text) if c.isalnum()]
+        alphabets = [HEX if kind == "hex" else alphabet_of(c) for _, c in places]
         out = list(text)
         for start in range(0, len(places), 100):  # so long values need no huge numbers
             part, letters = places[start : start + 100], alphabets[start : start + 100]
@@ -124,23 +140,39 @@ def _refill(shape: str, letters: str) -> str:
 def _date(feistel: Feistel, text: str, match: re.Match) -> str:
     """Another day in the same layout; the text itself if it is no day of the calendar.
 
-    With the year last, the day comes first unless only month-first gives a date.
+    With the year last, the day comes first unless only month-first gives a
+    date. Days up to the 12th become such days and later ones later ones, so a
+    pseudonym is read in the same order as the date, and different days never
+    get the same one.
     """
     year, a, b = int(match["year"]), int(match["a"]), int(match["b"])
     month_first = match.re is YEAR_FIRST or b > 12
     month, day = (a, b) if month_first else (b, a)
     try:
-        place = datetime.date(year, month, day).toordinal() - FIRST_DAY
+        place = bisect_left(DAYS[day > 12], datetime.date(year, month, day))
     except ValueError:
         return text
-    if not 0 <= place <= LAST_DAY - FIRST_DAY:
+    days = DAYS[day > 12]
+    if not days[0].year <= year <= days[-1].year:
         return text
-    new = datetime.date.fromordinal(feistel.below(place, LAST_DAY - FIRST_DAY + 1, "date") + FIRST_DAY)
-    pair = f"{new.month:02d}", f"{new.day:02d}"
+    new = days[feistel.below(place, len(days), f"date{day > 12}")]
+    width = min(len(match["a"]), len(match["b"]))
+    pair = f"{new.month:0{width}d}", f"{new.day:0{width}d}"
     ordered = pair if month_first else pair[::-1]
     return match["mark"].join([f"{new.year}", *ordered] if match.re is YEAR_FIRST else [*ordered, f"{new.year}"])
 
 
+def _phone(feistel: Feistel, number: str) -> str:
+    """Another number of the same country; a zero in brackets after the country's code stays."""
+    shape = number.replace("(0)", "(\0)")
+    digits = re.sub(r"\D", "", shape)
+    if number.startswith("+"):
+        kept = 1 if digits[0] in "17" else 2 if int(digits[:2]) in TWO_DIGIT_CODES else 3
+    else:
+        kept = len(digits) - 10  # a 1 before the area code
+    return _refill(shape, digits[:kept] + feistel.text(digits[kept:], "phone")).replace("\0", "0")
+
+
 def _iban(feistel: Feistel, match: re.Match) -> str | None:
     """The pseudonym of the longest whole words of ``match`` that are an IBAN; short words after it can look like its end."""
     for end in [m.start() for m in re.finditer(r"(?<=\w)\b", match[3])][::-1]:
@@ -177,9 +209,7 @@ def _value_at(feistel: Feistel, text: str, place: int) -> tuple[str, str, int] |
             if SOCIAL.fullmatch(new):
                 return "social", new, match.end()
     if match := PHONE.match(text, place):
-        digits = re.sub(r"\D", "", match[0])
-        kept = len(digits) - 10  # the country's code stays
-        return "phone", _refill(match[0], digits[:kept] + feistel.text(digits[kept:], "phone")), match.end()
+        return "phone", _phone(feistel, match[0]), match.end()
     return None
 
 
@@ -226,7 +256,9 @@ def with_pseudonyms(docs: DataFrame, key: bytes | None = None, text_col: str = "
 
     Covers payment cards, IBANs, social security and phone numbers, internet
     and mail addresses (their local part), dates, and quoted tokens, keys and
-    passwords. Numbers that fail their format's check stay. With ``found_col``
+    passwords. Numbers that fail their format's check stay, and so do phone
+    numbers without a country's code that are not written as in North America,
+    internet addresses of version 6 and secrets without quotes. With ``found_col``
     a map of replaced values by kind is added (it replaces a column of that
     name). Rows, order of columns and other columns stay; null texts stay null
     and empty ones empty. ``key`` defaults to the session setting

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
 import re
 from itertools import product
 
 import pytest
 
-from invoicelab.llm.pseudonyms import Feistel, iban_check, luhn_digit, pseudonymize, with_pseudonyms
+from invoicelab.llm.pseudonyms import Feistel, alphabet_of, iban_check, luhn_digit, pseudonymize, with_pseudonyms
 
 FEISTEL = Feistel(b"a key made up for this test")
 
@@ -95,3 +96,33 @@ def test_odd_rows_keep_their_columns(odd_docs, no_docs):
     assert new.columns == [c for c in odd_docs.columns if c != "same"] + ["same"]
     assert sorted(map(str, [r.text for r in new.collect()])) == sorted(map(str, [r.text for r in odd_docs.collect()]))
     assert with_pseudonyms(no_docs, b"k").count() == 0
+
+
+def test_different_days_never_share_a_pseudonym():
+    days = [datetime.date(1999, 12, 1) + datetime.timedelta(n) for n in range(1200)]
+    for layouts in (("%d/%m/%Y", "%m/%d/%Y"), ("%Y-%m-%d",)):
+        written = {d.strftime(layout) for d in days for layout in layouts}
+        assert len({pseudonymize(w, FEISTEL)[0] for w in written}) == len(written)
+    # A day that can be read in one order only is the same day in every layout.
+    new = {pseudonymize(w, FEISTEL)[0] for w in ("02/28/2000", "28/02/2000", "2000-02-28")}
+    assert len({tuple(sorted(re.findall(r"\d+", n))) for n in new}) == 1
+    assert re.fullmatch(r"[1-9]\d?/[1-9]\d?/\d{4}", pseudonymize("5/6/2024", FEISTEL)[0])
+
+
+# The numbers and addresses below are made up for the test.
+@pytest.mark.parametrize("number, kept", [("+33 6 12 34 56 78", "+33 "), ("+45 12 34 56 78", "+45 "), ("+351 912 345 678", "+351 "), ("+1 (743) 555-3824", "+1 ("), ("+44 (0) 20 7946 0958", "+44 (0) ")])
+def test_phone_numbers_keep_their_country(number, kept):
+    new, found = pseudonymize(number, FEISTEL)
+    assert found == {"phone": 1} and new.startswith(kept) and new != number and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", number)
+
+
+@pytest.mark.parametrize("name", ["иван", "josé", "jose\u0301", "王小明", "Ωmega"])
+def test_letters_of_any_script_are_replaced_in_mail_names(name):
+    new, found = pseudonymize(f"to {name}@example.org", FEISTEL)
+    assert found == {"mail": 1} and new.endswith("@example.org") and len(new) == len(name) + 15
+    assert sum(a == b for a, b in zip(name, new[3:])) <= len(name) / 2
+
+
+def test_replacing_is_one_to_one_against_all_values_of_a_format():
+    codes = [f"{a}{b}" for a in "éèà" for b in alphabet_of("é")]
+    assert len({FEISTEL.text(c, "mail") for c in codes}) == len(codes)
