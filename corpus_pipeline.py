@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from invoicelab.llm.near_copies import without_near_copies
 from invoicelab.llm.packing import pack_documents
 from invoicelab.llm.pseudonyms import with_pseudonyms
-from invoicelab.llm.quality import with_quality
+from invoicelab.llm.quality import has_enough_words, with_quality
 from invoicelab.llm.repeated_passages import without_repeated_passages
 from invoicelab.llm.tables import read_corpus_table
 from invoicelab.session import shared_dir
@@ -41,8 +41,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages of 200 bytes and more that occur elsewhere."""
-    return _with_length(without_repeated_passages(docs))
+    """Documents without the passages of 200 bytes and more that occur elsewhere; those left too short go."""
+    return _with_length(without_repeated_passages(docs).where(has_enough_words("text")))
 
 
 def hide_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoicelab.llm.tables import checkpointed, read_corpus_table, small_batches
@@ -25,6 +25,8 @@ from invoicelab.llm.tables import checkpointed, read_corpus_table, small_batches
 SYMBOLS = "#*$%&|<>"
 #: Character classes, by UTF-8 byte: small and capital letters, digits, white space, symbols, other ASCII, beyond ASCII.
 CLASSES = ("small", "capital", "digit", "space", "symbol", "mark", "beyond")
+#: Words that a document needs.
+LEAST_WORDS = 20
 #: Least part of a language's words that makes a word common, so a language has at most 500.
 COMMON_SHARE = 0.002
 #: Least words of a language that make a reference: its rarest common words are then seen ten times.
@@ -119,8 +121,12 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
 
     rows = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
     counted = checkpointed(rows.mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")))
-    totals = counted.where(F.col("word") == " words").select("lang", F.col("n").alias("total"))
-    common = counted.join(totals.where(F.col("total") >= KNOWN_WORDS), "lang").where(F.col("word").startswith(" ") | ((F.col("n") >= COMMON_SHARE * F.col("total")) & F.col("word").rlike(r"\p{L}")))
+    # Each total is there 64 times, so the words of one large language spread over as many tasks.
+    totals = counted.where((F.col("word") == " words") & (F.col("n") >= KNOWN_WORDS)).select(
+        "lang", F.col("n").alias("total"), F.explode(F.sequence(F.lit(0), F.lit(63))).alias("part")
+    )
+    parted = counted.withColumn("part", F.pmod(F.xxhash64("word"), F.lit(64)).cast("int"))
+    common = parted.join(totals, ["lang", "part"]).where(F.col("word").startswith(" ") | ((F.col("n") >= COMMON_SHARE * F.col("total")) & F.col("word").rlike(r"\p{L}")))
     references: dict[str, dict] = {}
     for row in common.select("lang", "word", "n").collect():
         references.setdefault(row.lang, {})[row.word] = row.n
@@ -147,7 +153,12 @@ def distances(words: list[bytes], classes: np.ndarray, reference: dict) -> tuple
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, char_distance double, word_distance double, base_failed boolean, kept boolean"
 
 
-def judge_text(text: str | None, lang: str | None, references: dict[str, dict], least_words: int = 20) -> tuple:
+def has_enough_words(text: Column | str) -> Column:
+    """Whether a text has as many words as a document needs."""
+    return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")) >= LEAST_WORDS
+
+
+def judge_text(text: str | None, lang: str | None, references: dict[str, dict], least_words: int = LEAST_WORDS) -> tuple:
     """The measures and the verdict of one document, in the order of ``MEASURES``."""
     text = text or ""
     words = words_of(text)
