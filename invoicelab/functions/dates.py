@@ -3,7 +3,9 @@
 Invoice feeds write dates as text in one layout per file, but the layout is
 not declared. The layout is chosen from a finite list of candidates (see
 ``candidate_layouts``) by looking at the first date value, then every value is
-parsed with that one layout. Values in other layouts, impossible dates such as
+parsed with that one layout. CSV exports of other systems have a longer list
+(``wide``): month names, AM/PM, two-digit years, and ISO times with an offset,
+which are converted to UTC. Values in other layouts, impossible dates such as
 30 February, and years outside the range a nanosecond timestamp can hold give
 null, so a placeholder like year 9999 cannot blow up a calendar.
 
@@ -54,7 +56,19 @@ def _order_layouts(first: str, second: str) -> list[str]:
     ]
 
 
-def candidate_layouts(dayfirst: bool) -> list[str]:
+_WIDE_TIMES = (*_TIMES, " h:mm a", " h:mm:ss a")
+
+
+def _other_layouts(first: str, second: str) -> list[str]:
+    """Layouts of other systems, after which no plain one is left to try."""
+    named = [f"{day}{time}" for day in ("d MMM yyyy", "d-MMM-yyyy", "MMM d, yyyy") for time in _WIDE_TIMES]
+    short = [f"{a}{sep}{b}{sep}yy{time}" for a, b in (first, second) for sep in _SEPARATORS for time in _WIDE_TIMES]
+    half_days = [f"{a}{sep}{b}{sep}yyyy{time}" for a, b in (first, second) for sep in _SEPARATORS for time in _WIDE_TIMES[3:]]
+    iso = [f"yyyy-MM-dd{time}" for time in ("", " HH:mm", "'T'HH:mm", "'T'HH:mm:ss", "'T'HH:mm:ssXXX", "'T'HH:mm:ss.SSS", "'T'HH:mm:ss.SSSXXX")]
+    return [*iso, *named, *half_days, *short]
+
+
+def candidate_layouts(dayfirst: bool, wide: bool = False) -> list[str]:
     """Candidate layouts in preference order for one date order.
 
     Month-first puts every ``M/d/yyyy`` form (separator ``/``, ``-`` or ``.``,
@@ -64,7 +78,7 @@ def candidate_layouts(dayfirst: bool) -> list[str]:
     """
     pair = ("dM", "Md") if dayfirst else ("Md", "dM")
     first, second = pair
-    return _order_layouts(first, second) + [ISO]
+    return _order_layouts(first, second) + [ISO] + (_other_layouts(first, second) if wide else [])
 
 
 def layout_name(layout: Column) -> Column:
@@ -94,10 +108,29 @@ def time_literal(when: datetime) -> Column:
 
 def _wall_clock(text: Column, layout: Column) -> Column:
     """The time as written, in no zone; null where the text does not fit the layout."""
-    as_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.concat(layout, F.lit(" X")))
+    return _in_no_zone(F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.concat(layout, F.lit(" X"))))
+
+
+def _in_no_zone(as_utc: Column) -> Column:
     return F.timestamp_add("SECOND", F.unix_seconds(as_utc), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
+def _wide_wall_clock(text: Column, layout: Column) -> Column:
+    """The same for the layouts of other systems.
+
+    A time with an offset is the same moment in UTC. Two-digit years are those
+    from 1969 to 2068.
+    """
+    zoned = _in_no_zone(F.try_to_timestamp(text, layout))
+    short = _wall_clock(text, layout)
+    past = F.timestamp_add("YEAR", F.lit(-100), short)
+    return (
+        F.when(layout.endswith("XXX"), zoned)
+        .when(layout.contains("yyyy"), _wall_clock(text, layout))
+        .otherwise(F.when(F.year(short) >= 2069, past).otherwise(short))
+    )
+
+
 def parse_layout(text: Column, layout: str) -> Column:
     """Parse text with one fixed layout; failures and out-of-range years are null."""
     return bounded(_wall_clock(text, F.lit(layout)))
@@ -108,27 +141,27 @@ def parse_any(text: Column, dayfirst: bool) -> Column:
     return F.coalesce(*[parse_layout(text, fmt) for fmt in candidate_layouts(dayfirst)])
 
 
-def candidate_array(dayfirst: Column | bool) -> Column:
+def candidate_array(dayfirst: Column | bool, wide: bool = False) -> Column:
     """The candidate layouts as an array column, in the order ``dayfirst`` prefers."""
-    mdy = F.array(*[F.lit(f) for f in candidate_layouts(False)])
-    dmy = F.array(*[F.lit(f) for f in candidate_layouts(True)])
+    mdy = F.array(*[F.lit(f) for f in candidate_layouts(False, wide)])
+    dmy = F.array(*[F.lit(f) for f in candidate_layouts(True, wide)])
     if isinstance(dayfirst, bool):
         return dmy if dayfirst else mdy
     return F.when(dayfirst, dmy).otherwise(mdy)
 
 
-def parse_pattern_column(text: Column, layout: Column) -> Column:
+def parse_pattern_column(text: Column, layout: Column, wide: bool = False) -> Column:
     """Parse text with a layout held in a column (formatters are cached by pattern)."""
-    return bounded(_wall_clock(text, layout))
+    return bounded((_wide_wall_clock if wide else _wall_clock)(text, layout))
 
 
-def first_fitting_layout(text: Column, dayfirst: bool) -> Column:
+def first_fitting_layout(text: Column, dayfirst: bool, wide: bool = False) -> Column:
     """The first candidate layout (in preference order) that parses ``text``, else null."""
-    fits = F.filter(candidate_array(dayfirst), lambda fmt: parse_pattern_column(text, fmt).isNotNull())
+    fits = F.filter(candidate_array(dayfirst, wide), lambda fmt: parse_pattern_column(text, fmt, wide).isNotNull())
     return F.try_element_at(fits, F.lit(1))
 
 
-def parse_with_layout_column(text: Column, layout: Column, dayfirst: Column) -> Column:
+def parse_with_layout_column(text: Column, layout: Column, dayfirst: Column, wide: bool = False) -> Column:
     """Parse with a per-row layout chosen from the candidate list.
 
     ``layout`` names one candidate (or is null, in which case each value takes
@@ -137,9 +170,9 @@ def parse_with_layout_column(text: Column, layout: Column, dayfirst: Column) ->
     sources with different layouts share one table; Spark caches one formatter
     per pattern.
     """
-    parses = F.transform(candidate_array(dayfirst), lambda fmt: parse_pattern_column(text, fmt))
+    parses = F.transform(candidate_array(dayfirst, wide), lambda fmt: parse_pattern_column(text, fmt, wide))
     fallback = F.try_element_at(F.filter(parses, lambda ts: ts.isNotNull()), F.lit(1))
-    return F.when(layout.isNull(), fallback).otherwise(parse_pattern_column(text, layout))
+    return F.when(layout.isNull(), fallback).otherwise(parse_pattern_column(text, layout, wide))
 
 
 def starts_with_day_token(text: Column) -> Column:

@@ -62,7 +62,8 @@ def detect_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per file: encoding, data records, roles found and parse status."""
+    """Set aside the files that cannot be read; per file: encoding, data records, roles found and parse status."""
+    write_quarantine(read_exports(spark, tables_dir), output_dir(spark, "export_file_validation", tables_dir))
     files = parsed(read_exports(spark, tables_dir))
     roles_found = sum(F.col(f"pos_{r}").isNotNull().cast("bigint") for r in ROLE_ORDER)
     return files.select(
@@ -171,8 +172,9 @@ def file_measured(files: DataFrame, margin: float = DEFAULT_MARGIN) -> DataFrame
 
 
 def export_file_etl(spark: SparkSession, tables_dir: str, margin: float = DEFAULT_MARGIN) -> DataFrame:
-    """All fact rows of the per-file runs, each naming its file."""
-    return file_fact(read_exports(spark, tables_dir), margin).select(*FACT_COLUMNS)
+    """Write every file's fact table and reports; return all fact rows, each naming its file."""
+    out = output_dir(spark, "export_file_etl", tables_dir)
+    return write_file_tables(read_exports(spark, tables_dir), out, margin)["cleaned_data"].select(*FACT_COLUMNS)
 
 
 def file_cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,8 +247,8 @@ def export_file_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _report(spark, tables_dir, "date_dimension")
 
 
-def write_file_runs(files: DataFrame, out_dir: str, margin: float = DEFAULT_MARGIN) -> DataFrame:
-    """Write every file's fact table and reports, each in a folder per file; list them.
+def write_file_tables(files: DataFrame, out_dir: str, margin: float = DEFAULT_MARGIN) -> dict[str, DataFrame]:
+    """Write every file's fact table and reports, each in a folder per file; the written tables.
 
     A rerun replaces each table as a whole, so nothing stays of a file or
     report that is no longer written.
@@ -259,6 +261,12 @@ def write_file_runs(files: DataFrame, out_dir: str, margin: float = DEFAULT_MARG
     for name, report in file_reports(fact).items():
         write_parquet(report, f"{out_dir}/{name}", FILE_KEY)
         tables[name] = spark.read.schema(report.schema).parquet(f"{out_dir}/{name}")
+    return tables
+
+
+def write_file_runs(files: DataFrame, out_dir: str, margin: float = DEFAULT_MARGIN) -> DataFrame:
+    """Write every file's tables and list them, with those that do not apply to a file."""
+    tables = write_file_tables(files, out_dir, margin)
     counts = [t.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows")).withColumn("report", F.lit(n)) for n, t in tables.items()]
     runs = parsed(files).filter(F.col("status") == "ok").select(
         "file_name",
@@ -305,15 +313,19 @@ def breaking_records(files: DataFrame) -> DataFrame:
     )
 
 
-def quarantined_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the files that cannot be read, unchanged, and the records that break them; return the records."""
-    files, out = read_exports(spark, tables_dir), output_dir(spark, "quarantined_files", tables_dir)
-    write_parquet(breaking_records(files), f"{out}/records")
-    records = spark.read.parquet(f"{out}/records")
-    write_parquet(files.join(records.select("file_name").distinct(), "file_name", "left_semi"), f"{out}/files")
+def write_quarantine(files: DataFrame, out_dir: str) -> DataFrame:
+    """Write the files that cannot be read, unchanged, and the records that break them; the written records."""
+    write_parquet(breaking_records(files), f"{out_dir}/records")
+    records = files.sparkSession.read.parquet(f"{out_dir}/records")
+    write_parquet(files.join(records.select("file_name").distinct(), "file_name", "left_semi"), f"{out_dir}/files")
     return records
 
 
+def quarantined_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set aside the files that cannot be read; return the records that break them."""
+    return write_quarantine(read_exports(spark, tables_dir), output_dir(spark, "quarantined_files", tables_dir))
+
+
 def export_file_calendar_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each file's fact lines with the calendar attributes of their invoice day."""
     fact = file_measured(read_exports(spark, tables_dir))

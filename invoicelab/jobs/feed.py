@@ -141,11 +141,6 @@ def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.cleaning_audit(read_feed(spark, tables_dir))
 
 
-def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quarantine: every raw row cleaning removes, with its first failing rule."""
-    return plan.rejected_lines(read_feed(spark, tables_dir))
-
-
 # -- derived columns ---------------------------------------------------------
 
 

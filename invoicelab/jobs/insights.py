@@ -16,10 +16,11 @@ from invoicelab.functions.category import stock_category
 from invoicelab.jobs.feed import read_feed
 from invoicelab.operators import cleaning
 from invoicelab.operators.enrichment import DEFAULT_MARGIN, total_price, year_month
+from invoicelab.operators.ranking import score_by_rank
 from invoicelab.operators.reports import summary_monthly_totals
 from invoicelab.plans import feed as plan
 from invoicelab.plans.roles import FEED_ROLES
-from invoicelab.session import output_dir
+from invoicelab.session import output_dir, shared_dir
 from invoicelab.sinks.files import write_parquet
 from invoicelab.sources.feed import CLEAN_COLUMNS
 
@@ -153,12 +154,57 @@ def revisions(typed: DataFrame) -> DataFrame:
     )
 
 
+def product_code() -> Column:
+    """The stock code by which products are told apart."""
+    return F.translate("stockcode", string.ascii_lowercase, string.ascii_uppercase)
+
+
+def invoices(lines: DataFrame) -> DataFrame:
+    """One row per invoice: when, by whom, how much.
+
+    The customer and country are those of most of its lines, the smallest on a
+    tie; nulls and empty texts do not count.
+    """
+    return lines.groupBy("invoiceno").agg(
+        F.min("invoicedate").alias("invoicedate"),
+        F.mode("customerid", True).alias("customerid"),
+        F.mode(F.nullif("country", F.lit("")), True).alias("country"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct(F.nullif(product_code(), F.lit(""))).alias("products"),
+        F.sum("quantity").alias("items_sold"),
+        F.sum(total_price(FEED_ROLES)).alias("invoice_total"),
+    )
+
+
+def segments(lines: DataFrame) -> DataFrame:
+    """Every known customer with scores from 1 to 5 for how recently, how often and for how much they bought."""
+    customers = lines.filter(F.col("customerid").isNotNull()).groupBy("customerid").agg(
+        F.max("invoicedate").cast("date").alias("last_purchase"),
+        F.count_distinct("invoiceno").alias("invoices"),
+        F.sum(total_price(FEED_ROLES)).alias("revenue"),
+    )
+    shared_dir(lines.sparkSession)
+    customers = customers.checkpoint()
+    latest = customers.agg(F.max("last_purchase")).first()[0]
+    days_since = F.datediff(F.lit(latest).cast("date"), "last_purchase").cast("bigint")
+    return customers.select(
+        "customerid",
+        "last_purchase",
+        days_since.alias("days_since"),
+        "invoices",
+        "revenue",
+        score_by_rank(customers, F.col("last_purchase")).alias("recency_score"),
+        score_by_rank(customers, F.col("invoices")).alias("frequency_score"),
+        score_by_rank(customers, F.round("revenue", 4)).alias("revenue_score"),
+    )
+
+
 def products(lines: DataFrame) -> DataFrame:
     """One row per stock code: its most used description, category, sale dates and totals.
 
     Codes that differ only in the case of a to z are one product.
     """
-    code = F.translate("stockcode", string.ascii_lowercase, string.ascii_uppercase)
+    code = product_code()
     per_name = (
         lines.filter(F.col("stockcode") != "")
         .groupBy(code.alias("stockcode"), "description")
@@ -214,9 +260,24 @@ def revenue_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revisions(plan.typed_lines(read_feed(spark, tables_dir), keep=("received_at",)))
 
 
-def product_dimension(spark: SparkSession, tables_dir: str, margin: float = DEFAULT_MARGIN) -> DataFrame:
-    """Write the fact table and, from it, the product table beside it; return the products."""
-    out = output_dir(spark, "product_dimension", tables_dir)
+def _beside_fact(spark: SparkSession, tables_dir: str, name: str, table_of, margin: float) -> DataFrame:
+    """Write the fact table and, from it, one more table beside it; return that table."""
+    out = output_dir(spark, name, tables_dir)
     write_parquet(plan.enrich_sales(read_feed(spark, tables_dir), margin), f"{out}/cleaned_data")
-    write_parquet(products(spark.read.parquet(f"{out}/cleaned_data")), f"{out}/product_dimension")
-    return spark.read.parquet(f"{out}/product_dimension")
+    write_parquet(table_of(spark.read.parquet(f"{out}/cleaned_data")), f"{out}/{name}")
+    return spark.read.parquet(f"{out}/{name}")
+
+
+def product_dimension(spark: SparkSession, tables_dir: str, margin: float = DEFAULT_MARGIN) -> DataFrame:
+    """Write the fact table and the product table beside it; return the products."""
+    return _beside_fact(spark, tables_dir, "product_dimension", products, margin)
+
+
+def invoice_totals(spark: SparkSession, tables_dir: str, margin: float = DEFAULT_MARGIN) -> DataFrame:
+    """Write the fact table and the invoice table beside it; return the invoices, for true order values."""
+    return _beside_fact(spark, tables_dir, "invoice_totals", invoices, margin)
+
+
+def customer_segments(spark: SparkSession, tables_dir: str, margin: float = DEFAULT_MARGIN) -> DataFrame:
+    """Write the fact table and the customer table beside it; return the customers with their scores."""
+    return _beside_fact(spark, tables_dir, "customer_segments", segments, margin)

@@ -18,8 +18,9 @@ from pyspark.sql.types import StructType
 
 from invoicelab.jobs.feed import read_feed
 from invoicelab.jobs.ledger import ledger_measured
+from invoicelab.operators import cleaning
 from invoicelab.operators.calendar import calendar
-from invoicelab.operators.enrichment import DEFAULT_MARGIN
+from invoicelab.operators.enrichment import DEFAULT_MARGIN, enrich
 from invoicelab.operators.reports import (
     sort_nulls_last,
     summary_by_category,
@@ -30,10 +31,12 @@ from invoicelab.plans import feed as plan
 from invoicelab.plans.roles import FEED_ROLES, Roles
 from invoicelab.session import output_dir
 from invoicelab.sinks.files import read_csv, write_csv, write_parquet
+from invoicelab.sources.feed import CLEAN_COLUMNS
 
 FACT = "cleaned_data"
 AUDIT = "cleaning_audit"
 QUARANTINE = "rejected_lines"
+TYPED = "typed_lines"
 REPORT_KEYS: dict[str, list[str]] = {
     "summary_by_region": ["country", "year", "month"],
     "summary_by_category": ["category", "year", "month"],
@@ -59,18 +62,30 @@ def reports_of(fact: DataFrame, roles: Roles = FEED_ROLES) -> dict[str, DataFram
     }
 
 
+def _typed_once(raw: DataFrame, out_dir: str) -> DataFrame:
+    """The feed's typed lines beside their raw text, written and read back."""
+    write_parquet(plan.lines_beside_raw(raw), f"{out_dir}/{TYPED}")
+    return raw.sparkSession.read.parquet(f"{out_dir}/{TYPED}")
+
+
+def _fact_of(lines: DataFrame, margin: float) -> DataFrame:
+    return enrich(cleaning.clean(lines, FEED_ROLES, list(CLEAN_COLUMNS)), FEED_ROLES, margin)
+
+
 def run_feed(
     raw: DataFrame, out_dir: str, margin: float = DEFAULT_MARGIN, fmt: str = "parquet"
 ) -> dict[str, tuple[str, StructType]]:
     """Clean, enrich and report one feed into ``out_dir``; return what was written.
 
-    Writes the tables of :func:`write_run`, the cleaning counts and the rejected
-    lines, each replacing earlier output.
+    The feed is read twice: for the date vote and to type its lines, which are
+    kept in the table ``typed_lines``. All else comes from there: the tables of
+    :func:`write_run`, the cleaning counts and the rejected lines, each
+    replacing earlier output.
     """
-    choice = plan.choose_date_layout(raw)
-    written = write_run(plan.enrich_sales(raw, margin, choice), FEED_ROLES, out_dir, fmt)
-    write_parquet(plan.cleaning_audit(raw, choice), f"{out_dir}/{AUDIT}")
-    write_parquet(plan.rejected_lines(raw, choice), f"{out_dir}/{QUARANTINE}")
+    lines = _typed_once(raw, out_dir)
+    written = write_run(_fact_of(lines, margin), FEED_ROLES, out_dir, fmt)
+    write_parquet(cleaning.audit(lines, FEED_ROLES, list(CLEAN_COLUMNS)), f"{out_dir}/{AUDIT}")
+    write_parquet(plan.rejected_of(lines), f"{out_dir}/{QUARANTINE}")
     return written
 
 
@@ -128,6 +143,15 @@ def sales_etl_run(spark: SparkSession, tables_dir: str, margin: float = DEFAULT_
     return spark.read.parquet(written[FACT][0])
 
 
+def rejected_lines(spark: SparkSession, tables_dir: str, margin: float = DEFAULT_MARGIN) -> DataFrame:
+    """Write the fact table and, beside it, every raw row that cleaning removes; return those rows."""
+    out = output_dir(spark, "rejected_lines", tables_dir)
+    lines = _typed_once(read_feed(spark, tables_dir), out)
+    write_parquet(_fact_of(lines, margin), f"{out}/{FACT}")
+    write_parquet(plan.rejected_of(lines), f"{out}/{QUARANTINE}")
+    return spark.read.parquet(f"{out}/{QUARANTINE}")
+
+
 def write_cleaned(spark: SparkSession, tables_dir: str, margin: float = DEFAULT_MARGIN) -> DataFrame:
     """Write the fact table as CSV (replacing earlier output) and read it back typed."""
     out = output_dir(spark, "write_cleaned", tables_dir)

@@ -193,6 +193,8 @@ def rejected(
     listed. This is done with aggregates and one join instead of a window over
     the data columns, so a very common line cannot pile into one task:
 
+    * cleaned lines that occur once are left aside, so the text to be listed is
+      carried for repeated lines only;
     * records are counted per key (a record loaded twice counts 2);
     * the kept key of each cleaned line is its minimum key;
     * only lines with several copies are joined back to their records;
@@ -208,6 +210,9 @@ def rejected(
     )
 
     survivors = tagged.filter(F.col("_reason").isNull())
+    repeated = survivors.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    same_line = [F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}")) for c in columns]
+    survivors = survivors.alias("s").join(repeated.alias("t"), same_line, "left_semi")
     per_record = survivors.groupBy(*record_key).agg(
         F.count(F.lit(1)).alias("_copies"),
         *[F.first(c).alias(c) for c in dict.fromkeys(columns + output) if c not in record_key],

@@ -57,26 +57,28 @@ def date_sample(
     )
 
 
-def vote(sample: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
+def vote(sample: DataFrame, group_cols: tuple[str, ...] = (), wide: bool = False) -> DataFrame:
     """Date order vote over a sample from :func:`date_sample`.
 
     One row per group with ``mdy_ok``, ``dmy_ok``, ``dayfirst``,
     ``mdy_layout``, ``dmy_layout`` and ``layout`` (the winning order's layout,
     null when the first value fits no candidate). Every group of the sample
-    gets a row; an empty sample without groups gives ``0, 0, false``.
+    gets a row; an empty sample without groups gives ``0, 0, false``. ``wide``
+    also tries the layouts of other systems.
     """
     whole = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))
     ordered = whole.orderBy("sample_pos").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first = F.first("raw_date").over(ordered)
+    raw = F.col("raw_date")
+
+    def layout_of_first(dayfirst: bool):
+        found = F.when(F.col("sample_pos") == 1, first_fitting_layout(raw, dayfirst, wide))
+        return F.first(found).over(ordered)
+
     with_layouts = sample.select(
-        *group_cols,
-        "raw_date",
-        first_fitting_layout(first, False).alias("mdy_layout"),
-        first_fitting_layout(first, True).alias("dmy_layout"),
+        *group_cols, "raw_date", layout_of_first(False).alias("mdy_layout"), layout_of_first(True).alias("dmy_layout")
     )
-    raw = F.col("raw_date")
-    mdy = parse_with_layout_column(raw, F.col("mdy_layout"), F.lit(False))
-    dmy = parse_with_layout_column(raw, F.col("dmy_layout"), F.lit(True))
+    mdy = parse_with_layout_column(raw, F.col("mdy_layout"), F.lit(False), wide)
+    dmy = parse_with_layout_column(raw, F.col("dmy_layout"), F.lit(True), wide)
     aggs = [
         F.count(mdy).cast("bigint").alias("mdy_ok"),
         F.count(dmy).cast("bigint").alias("dmy_ok"),

@@ -100,11 +100,7 @@ def raw_rows_where(raw: DataFrame, condition, choice: DateChoice | None = None)
     happens in a projection beside a copy of the raw text, so the rows come
     back exactly as they were read, repeats included.
     """
-    choice = _choice(raw, choice)
-    aside = repair_text(_raw_aside(raw))
-    keep = tuple(c for c in aside.columns if c not in FIELDS)
-    typed = typed_feed(aside, choice.layout, choice.dayfirst, keep=keep)
-    return typed.filter(condition(FEED_ROLES)).select(*_raw_back())
+    return lines_beside_raw(raw, choice).filter(condition(FEED_ROLES)).select(*_raw_back())
 
 
 def clean_sales(raw: DataFrame, choice: DateChoice | None = None) -> DataFrame:
@@ -137,17 +133,26 @@ def cleaning_audit(raw: DataFrame, choice: DateChoice | None = None) -> DataFram
     return cleaning.audit(typed, FEED_ROLES, list(CLEAN_COLUMNS))
 
 
-def rejected_lines(raw: DataFrame, choice: DateChoice | None = None) -> DataFrame:
-    """Every raw row cleaning removes, with its raw text and the first rule it fails."""
+def lines_beside_raw(raw: DataFrame, choice: DateChoice | None = None) -> DataFrame:
+    """Typed feed lines with the raw text and lineage they came from.
+
+    Written as a table, it serves the fact table, the counts and the
+    quarantine without reading and typing the feed again; each of them reads
+    only the columns it needs.
+    """
     choice = _choice(raw, choice)
     aside = repair_text(_raw_aside(raw))
     keep = tuple(c for c in aside.columns if c not in FIELDS)
-    typed = typed_feed(aside, choice.layout, choice.dayfirst, keep=keep)
-    out = cleaning.rejected(
-        typed,
-        FEED_ROLES,
-        list(CLEAN_COLUMNS),
-        record_key=list(LINEAGE),
-        output=list(keep),
-    )
+    return typed_feed(aside, choice.layout, choice.dayfirst, keep=keep)
+
+
+def rejected_of(lines: DataFrame) -> DataFrame:
+    """The quarantine of lines from :func:`lines_beside_raw`."""
+    keep = [c for c in lines.columns if c not in CLEAN_COLUMNS]
+    out = cleaning.rejected(lines, FEED_ROLES, list(CLEAN_COLUMNS), record_key=list(LINEAGE), output=keep)
     return out.select(*_raw_back(), "reason")
+
+
+def rejected_lines(raw: DataFrame, choice: DateChoice | None = None) -> DataFrame:
+    """Every raw row cleaning removes, with its raw text and the first rule it fails."""
+    return rejected_of(lines_beside_raw(raw, choice))

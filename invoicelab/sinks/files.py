@@ -28,6 +28,9 @@ CSV_OPTIONS: dict[str, str] = {
     "timestampNTZFormat": TIMESTAMP_FORMAT,
     "timestampFormat": TIMESTAMP_FORMAT,
     "lineSep": "\n",
+    # The writer would otherwise drop control characters and spaces at the ends of a text.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

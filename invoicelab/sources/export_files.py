@@ -54,6 +54,9 @@ RECORD_PATTERN = rf"(?:{_FIELD})(?:,(?:{_FIELD}))*+"
 FIELD_PATTERN = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 # A quoted field: the content between the outer quotes, then any trailing text.
 _QUOTED = r'(?s)\A"((?:[^"]++|"")*+)"(.*+)\z'
+# A line that is a record of its own: every quoted field ends where it began.
+_CLOSED_FIELD = r'(?:"(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+)'
+WHOLE_LINE_PATTERN = rf"(?s)\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 # Lines of only spaces and tabs count as blank.
 _BLANK = r"\A[ \t]*+\z"
 
@@ -275,13 +278,14 @@ def voted(df: DataFrame) -> DataFrame:
     day_token = F.coalesce(F.exists("_sample", starts_with_day_token), F.lit(False))
     step = step.withColumns({"mdy_ok": mdy_ok.cast("bigint"), "dmy_ok": dmy_ok.cast("bigint")})
     dotted = F.coalesce(F.col("_first").rlike(r"^[0-9]{1,2}\.[0-9]{1,2}\."), F.lit(False))
-    dayfirst = (  # shops that write dates with dots put the day first
-        F.when(dotted | (F.col("dmy_ok") > F.col("mdy_ok")), F.lit(True))
+    dayfirst = (
+        F.when(F.col("dmy_ok") > F.col("mdy_ok"), F.lit(True))
         .when(F.col("dmy_ok") < F.col("mdy_ok"), F.lit(False))
         .otherwise(day_token)
     )
     step = step.withColumn("dayfirst", dayfirst)
-    layout = F.when(F.col("dayfirst"), F.col("dmy_layout")).otherwise(F.col("mdy_layout"))
+    # Shops that write dates with dots put the day first, whatever the vote.
+    layout = F.when(dotted | F.col("dayfirst"), F.col("dmy_layout")).otherwise(F.col("mdy_layout"))
     return materialized(step.withColumn("layout", layout).drop("_sample", "_first"))
 
 

@@ -5,8 +5,12 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from invoicelab.functions.dates import parse_with_layout_column
 from invoicelab.jobs import csv_runs, exports
+from invoicelab.operators.date_vote import vote
+from invoicelab.sources.export_files import WHOLE_LINE_PATTERN
 
 HEADER = "Invoice No,Stock Code,Description,Quantity,Invoice/Date,Unit-Price,Customer ID,Country\n"
 LINE = '1001,22423,"SET, ""RED""\nLARGE",2,3/10/2024 2:30,1.5,17850.0,France\n'
@@ -34,6 +38,92 @@ def test_too_long_a_record_stops_the_run_before_it_writes(spark, tmp_path):
     assert [r["invoice_no"] for r in spark.read.parquet(f"{out}/cleaned_data").collect()] == ["1001"]
 
 
+def lines_of(spark, path, data: bytes, out, **options):
+    path.write_bytes(data)
+    return csv_runs.clean_csv(spark, str(path), str(out), **options).orderBy("invoice_no").collect()
+
+
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig", "iso-8859-1"])
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_encoding_and_line_ends_do_not_change_the_text(spark, tmp_path, encoding, end):
+    text = HEADER + LINE.replace("RED", "Café") + "1002,POST, x\x01,1,3/11/2024 9:00,4,,Österreich\n"
+    got = lines_of(spark, tmp_path / "export.csv", text.replace("\n", end).encode(encoding), tmp_path / "out")
+    assert [(r["description"], r["country"]) for r in got] == [(f'SET, "Café"{end}LARGE', "France"), ("x\x01", "Österreich")]
+
+
+def test_one_late_byte_decides_the_encoding(spark, tmp_path):
+    plain = "".join(f"{n},POST,,1,3/11/2024 9:00,4,,\n" for n in range(10_000, 14_000))
+    (tmp_path / "export.csv").write_bytes((HEADER + plain).encode() + b"1,POST,Caf\xe9,1,3/11/2024 9:00,4,,\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        form = csv_runs.csv_form(spark, str(tmp_path / "export.csv"))
+        text = csv_runs.read_csv_text(spark, str(tmp_path / "export.csv"), form)
+        assert form == csv_runs.CsvForm("ISO-8859-1", "\n", False)
+        assert text.rdd.getNumPartitions() > 3 and text.count() == 4001  # no record crosses a line, so the file is split
+        assert text.filter("description = 'Café'").count() == 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize(
+    "line, whole",
+    [('a,"b,c",d', True), ('a,"b ""c"" d"', True), ('5" pipe,x', True), ('5" pipe,"long', False), ('a,"b ""', False), ('text" 6" x",y', True), ('"', False), ("", True)],
+)
+def test_lines_that_end_inside_a_quoted_field_are_found(spark, line, whole):
+    table = spark.createDataFrame([(line,)], "line string")
+    assert table.filter(F.col("line").rlike(WHOLE_LINE_PATTERN)).count() == whole
+
+
+def test_other_columns_are_typed_by_all_their_values(spark, tmp_path):
+    header = HEADER.strip() + ",Till,Code,Open,Empty,Long\n"
+    line = "1001,POST,,1,3/11/2024 9:00,4,,,{},{},{},{},{}\n"
+    rows = [("7", "007", "True", "", "1" * 19), ("7.0", "7", "true", "NA", "1" * 19), ("8", "x", "FALSE", "", "2")]
+    got = lines_of(spark, tmp_path / "export.csv", (header + "".join(line.format(*r) for r in rows)).encode(), tmp_path / "out")
+    assert sorted((r["till"], r["code"], r["open"], r["empty"], r["long"]) for r in got) == [
+        (7.0, "007", True, None, "1" * 19),
+        (7.0, "7", True, None, "1" * 19),
+        (8.0, "x", False, None, "2"),
+    ]
+    same = (header + "".join(line.format(r[0], 7, "true", "", 1) for r in rows)).encode()
+    assert len(lines_of(spark, tmp_path / "same.csv", same, tmp_path / "out")) == 2
+
+
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ("5 Jan 2023 14:05:30", datetime(2023, 1, 5, 14, 5, 30)),
+        ("Feb 5, 2023 2:05:30 PM", datetime(2023, 2, 5, 14, 5, 30)),
+        ("3/25/23 14:05:30", datetime(2023, 3, 25, 14, 5, 30)),
+        ("25/3/69 14:05", datetime(1969, 3, 25, 14, 5)),
+        ("2/29/68", datetime(2068, 2, 29)),
+        ("2023-04-05T14:05:30", datetime(2023, 4, 5, 14, 5, 30)),
+        ("2023-03-12T04:30:30+02:00", datetime(2023, 3, 12, 2, 30, 30)),
+        ("2023-03-12T02:30:30Z", datetime(2023, 3, 12, 2, 30, 30)),
+        ("05-Jun-2023", datetime(2023, 6, 5)),
+        ("4/5/2023 2:05 AM", datetime(2023, 4, 5, 2, 5)),
+    ],
+)
+def test_dates_of_other_systems_are_read(spark, text, expected):
+    sample = spark.createDataFrame([(1, text)], "sample_pos int, raw_date string")
+    choice = vote(sample, wide=True).first()
+    parsed = parse_with_layout_column(F.col("raw_date"), F.lit(choice["layout"]), F.lit(choice["dayfirst"]), wide=True)
+    assert sample.select(parsed).first()[0] == expected and vote(sample).first()["layout"] is None
+
+
+def test_each_file_may_have_a_date_layout_of_its_own(spark, tmp_path):
+    (tmp_path / "in" / "year=2023").mkdir(parents=True)
+    files = {
+        "a": ['"Jan 5, 2023 1:00:00 AM"'],
+        "year=2023/b": ["2023-01-05T03:00:00+02:00"],
+        "c": ["5/1/2023 1:00", "13/1/2023 1:00"],
+    }
+    for name, dates in files.items():
+        lines = [f"{n},POST,,1,{date},1,,\n" for n, date in enumerate(dates, 1)]
+        (tmp_path / "in" / f"{name}.csv").write_text(HEADER + "".join(lines))
+    got = csv_runs.clean_csv(spark, str(tmp_path / "in"), str(tmp_path / "out"), layout_per_file=True).collect()
+    assert sorted((r["invoice_no"], r["invoice_date"]) for r in got) == [("1", datetime(2023, 1, 5, 1)), ("2", datetime(2023, 1, 13, 1))]
+
+
 def test_a_folder_is_one_dataset(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.csv").write_text("InvoiceNo,Quantity,InvoiceDate,UnitPrice\n1,2,2024-01-31 10:00:00,1\n")
@@ -80,3 +170,12 @@ def test_each_file_has_its_own_tables_and_unreadable_ones_are_set_aside(spark, t
     # The second run no longer has the first file: its tables go.
     folder = dropped(spark, tmp_path, {"2": plain})
     assert exports.export_file_reports(spark, folder).filter("rows > 0").count() == 0
+
+
+def test_dotted_dates_are_read_day_first_whatever_the_vote(spark, tmp_path):
+    lines = "InvoiceNo,Quantity,InvoiceDate,UnitPrice\n1,2,13.02.2024 10:00,1\n2,2,14.02.2024 10:00,1\n"
+    folder = dropped(spark, tmp_path, {"a": lines, "b": lines.replace("13.", "03.").replace("14.", "04.")})
+    order = {r["file_name"]: tuple(r)[1:] for r in exports.file_date_order(spark, folder).collect()}
+    assert order == {"a": (False, "dd.MM.yyyy HH:mm"), "b": (False, "dd.MM.yyyy HH:mm")}
+    got = exports.export_file_etl(spark, folder).groupBy("file_name").agg(F.min("invoice_date"), F.max("invoice_date")).collect()
+    assert sorted(map(tuple, got)) == [("a", datetime(2024, 2, 13, 10), datetime(2024, 2, 14, 10)), ("b", datetime(2024, 2, 3, 10), datetime(2024, 2, 4, 10))]

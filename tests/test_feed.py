@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from invoicelab.jobs import feed, ledger
+from invoicelab.jobs import feed, ledger, runs
 from row_compare import assert_rows_close
 from invoicelab.functions.text import NULL_TOKENS
 from invoicelab.operators.cleaning import AUDIT_COLUMNS, REASONS
@@ -35,7 +35,7 @@ def test_audit_counts_add_up(spark, tables):
 
 def test_quarantine_matches_audit(spark, tables):
     audit = feed.cleaning_audit(spark, tables).collect()[0].asDict()
-    by_reason = dict(feed.rejected_lines(spark, tables).groupBy("reason").count().collect())
+    by_reason = dict(runs.rejected_lines(spark, tables).groupBy("reason").count().collect())
     for reason in REASONS:
         assert by_reason.get(reason, 0) == audit[reason]
 

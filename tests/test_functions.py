@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import functions as F
 
 from invoicelab.functions.category import stock_category
-from invoicelab.functions.dates import MONTH_FIRST, parse_layout
+from invoicelab.functions.dates import MONTH_FIRST, calendar_columns, parse_layout
 from invoicelab.functions.numbers import to_customer_id, to_number
 from invoicelab.functions.text import clean_text
 from invoicelab.plans import feed as plan
+from invoicelab.sinks.files import read_csv, write_csv
 
 
 def _one_column(spark, values, kind="string"):
@@ -74,3 +77,20 @@ def test_times_in_a_daylight_saving_gap_stay_as_written(spark):
     hours = _apply(spark, ["3/10/2024 2:30", "11/3/2024 1:30", "2/30/2024 1:00", "1/1/9999 1:00"],
                    lambda v: parse_layout(v, MONTH_FIRST).cast("string"))
     assert hours == ["2024-03-10 02:30:00", "2024-11-03 01:30:00", None, None]
+
+
+def test_calendar_attributes_equal_those_of_python(spark):
+    first = date(2019, 12, 20)
+    days = spark.createDataFrame([(first + timedelta(n),) for n in range(0, 1500, 3)], "day date")
+    for row in days.select("day", *(c.alias(name) for name, c in calendar_columns(F.col("day")).items())).collect():
+        day = row["day"]
+        assert tuple(row)[1:] == (
+            day.year, (day.month + 2) // 3, day.month, day.strftime("%B"), day.strftime("%Y-%m"), day.day, day.isoweekday(), day.isocalendar().week,
+        )
+
+
+def test_csv_output_keeps_every_character(spark, tmp_path):
+    texts = ["\x01MUG\x00", " a ", "\t", "", None, 'x"y,\r\nz', "\u00a0", "\\"]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, text string")
+    write_csv(table, f"{tmp_path}/out")
+    assert [r["text"] for r in read_csv(spark, f"{tmp_path}/out", table.schema).orderBy("n").collect()] == texts

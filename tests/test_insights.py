@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date, datetime
 
+from pyspark.sql import functions as F
+
 from invoicelab.jobs import feed, insights
+from invoicelab.operators.ranking import score_by_rank
 from made_up_feed import table_of
 
 
@@ -104,3 +108,30 @@ def test_revenue_agrees_with_the_monthly_totals(spark, small):
         for r in job(spark, small).collect():
             sums[r["year"], r["month"]] = sums.get((r["year"], r["month"]), 0.0) + r[column]
         assert all(abs(sums[k] - v) < 1e-6 * max(v, 1) for k, v in totals.items())
+
+
+def test_invoices_take_the_customer_and_country_of_most_lines(spark, tmp_path):
+    lines = [
+        {"StockCode": "a1", "CustomerID": "7", "Country": "Spain"},
+        {"StockCode": "A1", "CustomerID": "7", "Country": "", "Quantity": "3"},
+        {"StockCode": "", "CustomerID": "5", "Country": "France", "InvoiceDate": "1/4/2024 9:00"},
+        {"StockCode": "b", "CustomerID": None, "Country": None},
+        {"InvoiceNo": "1002", "CustomerID": None, "Country": None},
+    ]
+    got = rows(insights.invoice_totals(spark, table_of(spark, lines, tmp_path)), "invoiceno")
+    assert [r[0] for r in got] == ["1001", "1002"] and got[0][1] == datetime(2024, 1, 4, 9)
+    assert got[0][2:] == (7, "France", 4, 2, 6.0, 12.0) and got[1][2:4] == (None, None)
+
+
+def test_scores_follow_their_definition(spark):
+    draw = random.Random(6)
+    for values in ([draw.randint(0, 30) for _ in range(200)], [1.5], [2, 2, 2], list(range(5))):
+        table = spark.createDataFrame([(float(v),) for v in values], "v double")
+        got = sorted(tuple(r) for r in table.select("v", score_by_rank(table, F.col("v"))).collect())
+        assert got == sorted((v, 1 + 5 * sum(w < v for w in values) // len(values)) for v in values)
+
+
+def test_customers_are_scored_against_each_other(spark, tmp_path):
+    lines = [{"CustomerID": str(n), "InvoiceNo": str(1000 + i), "InvoiceDate": f"1/{n}/2024 9:00"} for n in range(1, 6) for i in range(n)]
+    got = rows(insights.customer_segments(spark, table_of(spark, [*lines, {"CustomerID": None}], tmp_path)), "customerid")
+    assert got == [(n, date(2024, 1, n), 5 - n, n, 2.0 * n, n, n, n) for n in range(1, 6)]
