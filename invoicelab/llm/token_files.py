@@ -52,7 +52,7 @@ class ChunkEncoder(dict):
     between calls.
     """
 
-    def __init__(self, vocabulary: str, keep: int = 600_000) -> None:
+    def __init__(self, vocabulary: str, keep: int = 1_000_000) -> None:
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
         self.tokenizer = Tokenizer.from_file(vocabulary)
