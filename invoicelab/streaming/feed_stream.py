@@ -12,8 +12,8 @@ rows lost to each row rule and rows that passed.
 
 A batch counts once its version is committed. Spark repeats a batch that was
 stopped before the query's checkpoint recorded it; a repeat of a committed one
-is skipped, so nothing is lost or counted twice. The work per batch is
-proportional to the batch plus the buckets it touches, not to the whole history.
+is skipped, so nothing is lost or counted twice. Each batch rewrites only the
+buckets it touches, but reads the customer totals of all months.
 """
 
 from __future__ import annotations
