@@ -95,7 +95,7 @@ def commits(spark: SparkSession, state_dir: str) -> DataFrame:
     return read_state(spark, f"{state_dir}/commits", COMMITS_SCHEMA).filter(F.col("seq") > 0)
 
 
-def _newest(spark: SparkSession, state_dir: str, keys: tuple[str, ...]) -> DataFrame:
+def newest_versions(spark: SparkSession, state_dir: str, keys: tuple[str, ...]) -> DataFrame:
     """The version in which each bucket (or month) was last written."""
     parts = commits(spark, state_dir).filter(F.col("year").isNotNull())
     return parts.groupBy(*keys).agg(F.max_by("version", "seq").alias("version"))
@@ -113,12 +113,12 @@ def _lines_schema(spark: SparkSession) -> StructType:
 
 def _current_lines(spark: SparkSession, state_dir: str) -> DataFrame:
     lines = read_state(spark, f"{state_dir}/cleaned_data", _lines_schema(spark))
-    return lines.join(_newest(spark, state_dir, PARTS), ["version", *PARTS], "left_semi")
+    return lines.join(newest_versions(spark, state_dir, PARTS), ["version", *PARTS], "left_semi")
 
 
 def _current_totals(spark: SparkSession, state_dir: str) -> DataFrame:
     totals = read_state(spark, f"{state_dir}/customer_totals", TOTALS_SCHEMA)
-    return totals.join(_newest(spark, state_dir, PARTS), ["version", *PARTS], "left_semi")
+    return totals.join(newest_versions(spark, state_dir, PARTS), ["version", *PARTS], "left_semi")
 
 
 def fact_table(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -136,7 +136,7 @@ def fact_table(spark: SparkSession, state_dir: str) -> DataFrame:
 def summary_table(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
     """One of the pipeline's summaries, each month as last written."""
     rows = read_state(spark, f"{state_dir}/{name}", _versioned(SUMMARY_SCHEMAS[name]))
-    return rows.join(_newest(spark, state_dir, MONTH), ["version", *MONTH], "left_semi").select(
+    return rows.join(newest_versions(spark, state_dir, MONTH), ["version", *MONTH], "left_semi").select(
         *[c for c in rows.columns if c != "version"]
     )
 
@@ -154,7 +154,7 @@ def unread_versions(spark: SparkSession, state_dir: str) -> DataFrame:
     """Folders of the fact table (version, year, month, bucket) that no reader needs any more."""
     lines = read_state(spark, f"{state_dir}/cleaned_data", _lines_schema(spark))
     written = lines.select("version", *PARTS).distinct()
-    return written.join(_newest(spark, state_dir, PARTS), ["version", *PARTS], "left_anti")
+    return written.join(newest_versions(spark, state_dir, PARTS), ["version", *PARTS], "left_anti")
 
 
 # -- writing -----------------------------------------------------------------------

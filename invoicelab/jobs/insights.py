@@ -103,16 +103,19 @@ def trend(totals: DataFrame) -> DataFrame:
     )
 
 
+def is_taken_back() -> Column:
+    """Whether a typed line is a cancellation that takes goods back at a price."""
+    r = FEED_ROLES
+    return F.col(r.date).isNotNull() & cleaning.is_cancellation(r) & (F.col(r.quantity) < 0) & (F.col(r.price) > 0)
+
+
 def net_sales(typed: DataFrame) -> DataFrame:
     """Per month: revenue of sales, of cancellations (in the month they were made) and the difference.
 
     ``typed`` are typed feed lines before any row rule. Equal lines count once.
     """
     r = FEED_ROLES
-    cancelled = (
-        F.col(r.date).isNotNull() & cleaning.is_cancellation(r) & (F.col(r.quantity) < 0) & (F.col(r.price) > 0)
-    )
-    lines = typed.filter(cleaning.passes_rules(r) | cancelled).select(*CLEAN_COLUMNS).distinct()
+    lines = typed.filter(cleaning.passes_rules(r) | is_taken_back()).select(*CLEAN_COLUMNS).distinct()
     is_cancelled = F.col(r.quantity) < 0
     value = total_price(r)
     sums = lines.withColumns(year_month(r)).groupBy("year", "month").agg(
