@@ -8,7 +8,7 @@ writes its tables under a version of its own:
   number: equal lines share a bucket, while the lines of a hot customer, and
   those of all anonymous sales, spread over every bucket of the month;
 * ``customer_totals``: sums per customer, country and category of each bucket,
-  a small fraction of the lines, from which exact means and distinct customers
+  in folders by version, year and month, a small fraction of the lines, from which exact means and distinct customers
   are worked out;
 * ``summary_by_region``, ``summary_by_category``, ``summary_monthly_totals``:
   the summaries of each month the run changed;
@@ -121,6 +121,13 @@ def _current_totals(spark: SparkSession, state_dir: str) -> DataFrame:
     return totals.join(newest_versions(spark, state_dir, PARTS), ["version", *PARTS], "left_semi")
 
 
+def totals_beside(spark: SparkSession, state_dir: str, touched: DataFrame) -> DataFrame:
+    """Current totals of the other buckets in the months of ``touched``; folders of other months are not read."""
+    months = touched.select(*MONTH).distinct()
+    totals = _current_totals(spark, state_dir).join(months, list(MONTH), "left_semi")
+    return totals.join(touched, list(PARTS), "left_anti")
+
+
 def fact_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The pipeline's current fact table, in fact-table column order and types."""
     keys = [FEED_ROLES.customer, *MONTH]
@@ -237,11 +244,10 @@ def merge_lines(
     written = f"{state_dir}/cleaned_data/version={version}"
     write_parquet(old.unionByName(fresh).dropDuplicates(list(CLEAN_COLUMNS)), written, PARTS)
     merged = read_state(spark, f"{state_dir}/cleaned_data", _lines_schema(spark)).filter(F.col("version") == version)
-    write_parquet(_totals_of(merged), f"{state_dir}/customer_totals/version={version}")
+    write_parquet(_totals_of(merged), f"{state_dir}/customer_totals/version={version}", MONTH)
     new_totals = read_state(spark, f"{state_dir}/customer_totals", TOTALS_SCHEMA).filter(F.col("version") == version)
 
-    kept = _current_totals(spark, state_dir).join(touched, list(PARTS), "left_anti")
-    months = kept.join(touched.select(*MONTH).distinct(), list(MONTH), "left_semi").unionByName(new_totals)
+    months = totals_beside(spark, state_dir, touched).unionByName(new_totals)
     for name, summary in _summaries_of(months).items():
         write_parquet(summary, f"{state_dir}/{name}/version={version}")
 

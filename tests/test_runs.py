@@ -117,3 +117,18 @@ def test_combined_totals_add_both_sources(spark, small):
     per = combined.groupBy("year", "month").pivot("source", ["feed", "ledger", "all"]).agg(F.first("lines"))
     bad = per.filter(F.coalesce("feed", F.lit(0)) + F.coalesce("ledger", F.lit(0)) != F.col("all"))
     assert bad.count() == 0
+
+
+def test_a_late_line_reads_the_customer_totals_of_its_month_only(spark, tmp_path, capsys):
+    state = str(tmp_path / "pipeline")
+    lines = [{"InvoiceNo": str(n), "InvoiceDate": f"{n % 6 + 1}/5/2024 9:00"} for n in range(60)]
+    incremental.run_once(feed_of(spark, lines), state)
+    spark.range(1).selectExpr("2024L year", "3L month", "0 bucket").write.parquet(f"{state}/late")
+    late = spark.read.parquet(f"{state}/late").filter("bucket >= 0")
+    beside = incremental.totals_beside(spark, state, late)
+    assert {(r.month, r.bucket == 0) for r in beside.collect()} == {(3, False)}
+    capsys.readouterr()
+    beside.explain("formatted")
+    scans = [part for part in capsys.readouterr().out.split("\n\n") if "/customer_totals" in part]
+    # One condition on the month comes from the newest versions, the other from the late line.
+    assert scans and all(s.count("dynamicpruningexpression(month#") >= 2 for s in scans)
