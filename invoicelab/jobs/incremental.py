@@ -12,7 +12,8 @@ writes its tables under a version of its own:
   are worked out;
 * ``summary_by_region``, ``summary_by_category``, ``summary_monthly_totals``:
   the summaries of each month the run changed;
-* ``processed_files``: the landing files the run took.
+* ``processed_files``: the landing files the run found, and which of them were
+  due and taken. The next run looks only at lines that arrived since.
 
 The last step of a run appends one small file to ``commits``. It names the
 run's version, the buckets it replaces and their range of dates. Readers take
@@ -28,7 +29,7 @@ One run at a time may write to a pipeline.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,10 @@ PARTS = ("year", "month", "bucket")
 BUCKETS = 4
 BUCKETS_SETTING = "spark.invoicelab.buckets"
 
+# How long after its arrival time a landing file may take to become readable.
+ARRIVAL_DELAY = timedelta(days=1)
+
+FILES_SCHEMA = "version string, source_file string, first timestamp_ntz, last timestamp_ntz, due boolean"
 COMMITS_SCHEMA = (
     "seq bigint, version string, source string, year bigint, month bigint, bucket int, "
     "min_date timestamp_ntz, max_date timestamp_ntz"
@@ -268,15 +273,38 @@ def commit(parts: DataFrame, state_dir: str, version: str, source: str) -> None:
     append_parquet(rows.repartition(1), f"{state_dir}/commits")
 
 
-def new_files(raw: DataFrame, state_dir: str, landed_until: datetime | None = None) -> DataFrame:
-    """Files not taken by any finished run, with their first and last arrival time."""
+def found_files(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The landing files that each run found, stopped runs included; the due ones were to be taken."""
+    return read_state(spark, f"{state_dir}/processed_files", FILES_SCHEMA)
+
+
+def arrived_from(spark: SparkSession, state_dir: str) -> datetime | None:
+    """The earliest arrival time that a file not yet taken can have; None before the first run.
+
+    The last run took every file that had landed by then, except those it left
+    for later, so only its own list is read.
+    """
+    runs = commits(spark, state_dir).filter((F.col("source") == "files") & F.col("year").isNull())
+    version = runs.agg(F.max_by("version", "seq")).first()[0]
+    if version is None:
+        return None
+    taken, left = F.max(F.when(F.col("due"), F.col("last"))), F.min(F.when(~F.col("due"), F.col("first")))
+    return found_files(spark, state_dir).filter(F.col("version") == version).agg(F.least(taken, left)).first()[0] - ARRIVAL_DELAY
+
+
+def new_files(raw: DataFrame, state_dir: str, since: datetime | None = None) -> DataFrame:
+    """Files not taken by any finished run, with their first and last arrival time.
+
+    ``since`` leaves out lines, and finished files, that arrived earlier; the
+    condition reaches the scan of both tables.
+    """
     spark = raw.sparkSession
+    taken = found_files(spark, state_dir).filter("due")
+    if since is not None:
+        raw = raw.filter(F.col("received_at") >= time_literal(since))
+        taken = taken.filter(F.col("last") >= time_literal(since))
     landed = raw.groupBy("source_file").agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
-    if landed_until is not None:
-        landed = landed.filter(F.col("last") <= time_literal(landed_until))
-    taken = read_state(
-        spark, f"{state_dir}/processed_files", "version string, source_file string, first timestamp_ntz, last timestamp_ntz"
-    ).join(commits(spark, state_dir).select("version").distinct(), "version", "left_semi")
+    taken = taken.join(commits(spark, state_dir).select("version").distinct(), "version", "left_semi")
     return landed.join(taken, "source_file", "left_anti")
 
 
@@ -286,20 +314,27 @@ def run_once(
     landed_until: datetime | None = None,
     margin: float = DEFAULT_MARGIN,
     choice: plan.DateChoice | None = None,
+    all_arrivals: bool = False,
 ) -> int:
     """One incremental run over the feed ``raw``; returns how many files it took.
 
     ``landed_until`` limits the run to files received at or before that time
     (None: everything landed so far). ``choice`` fixes the date layout of a new
     pipeline; without it the first run's files vote.
+
+    A run looks only at lines that arrived since the last one, less
+    :data:`ARRIVAL_DELAY`. A file that became readable later than that is found
+    with ``all_arrivals``, which looks at the whole feed.
     """
     spark = raw.sparkSession
     version = uuid.uuid4().hex
+    since = None if all_arrivals else arrived_from(spark, state_dir)
     # The list is written, not collected: it can be long, and the commit must
     # stand for exactly the files this run took.
     files_path = f"{state_dir}/processed_files/version={version}"
-    write_parquet(new_files(raw, state_dir, landed_until), files_path)
-    files = spark.read.parquet(files_path)
+    due = F.lit(True) if landed_until is None else F.col("last") <= time_literal(landed_until)
+    write_parquet(new_files(raw, state_dir, since).withColumn("due", due), files_path)
+    files = spark.read.parquet(files_path).filter("due")
     span = files.agg(F.count(F.lit(1)).alias("n"), F.min("first").alias("first"), F.max("last").alias("last")).first()
     if not span["n"]:
         return 0

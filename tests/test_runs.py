@@ -132,3 +132,32 @@ def test_a_late_line_reads_the_customer_totals_of_its_month_only(spark, tmp_path
     scans = [part for part in capsys.readouterr().out.split("\n\n") if "/customer_totals" in part]
     # One condition on the month comes from the newest versions, the other from the late line.
     assert scans and all(s.count("dynamicpruningexpression(month#") >= 2 for s in scans)
+
+
+def test_a_run_looks_for_new_files_among_recent_lines_only(spark, tmp_path, capsys):
+    state = str(tmp_path / "pipeline")
+    day = lambda n: datetime(2024, 2, n)
+    first = [
+        {"received": day(1), "InvoiceNo": "1"},
+        # The second file is still arriving when the first run starts.
+        {"received": day(5), "file": "b.csv", "InvoiceNo": "2"},
+        {"received": day(12), "file": "b.csv", "InvoiceNo": "3"},
+        {"received": day(10), "file": "c.csv", "InvoiceNo": "4"},
+    ]
+    assert incremental.arrived_from(spark, state) is None
+    assert incremental.run_once(feed_of(spark, first), state, day(10)) == 2
+    assert incremental.arrived_from(spark, state) == day(4)
+    assert incremental.run_once(feed_of(spark, first), state) == 1
+    assert incremental.arrived_from(spark, state) == day(11)
+
+    # One file arrives at the time of the last one taken, one turns up days after its arrival time.
+    later = [*first, {"received": day(12), "file": "d.csv", "InvoiceNo": "5"}, {"received": day(3), "file": "e.csv", "InvoiceNo": "6"}]
+    feed_of(spark, later).write.parquet(f"{tmp_path}/feed")
+    raw = spark.read.parquet(f"{tmp_path}/feed")
+    capsys.readouterr()
+    incremental.new_files(raw, state, day(11)).explain("formatted")
+    assert capsys.readouterr().out.count(",2024-02-11") == 2  # pushed into the scans of the feed and of the finished files
+    assert incremental.run_once(raw, state) == 1
+    assert incremental.run_once(raw, state) == 0
+    assert incremental.run_once(raw, state, all_arrivals=True) == 1
+    assert_same_rows(incremental.fact_table(spark, state), plan.enrich_sales(raw))
