@@ -8,8 +8,9 @@ writes its tables under a version of its own:
   number: equal lines share a bucket, while the lines of a hot customer, and
   those of all anonymous sales, spread over every bucket of the month;
 * ``customer_totals``: sums per customer, country and category of each bucket,
-  in folders by version, year and month, a small fraction of the lines, from which exact means and distinct customers
-  are worked out;
+  in folders by version, year and month. They are a small fraction of the
+  lines, and means and distinct customers are worked out from them. The sums
+  are exact, so figures do not depend on how lines were dealt to runs;
 * ``summary_by_region``, ``summary_by_category``, ``summary_monthly_totals``:
   the summaries of each month the run changed;
 * ``processed_files``: the landing files the run found, and which of them were
@@ -39,6 +40,7 @@ from invoicelab.functions.dates import time_literal
 from invoicelab.jobs.feed import read_feed
 from invoicelab.operators.calendar import date_dimension, date_spine
 from invoicelab.operators.enrichment import DEFAULT_MARGIN, DERIVED_COLUMNS, with_line_measures
+from invoicelab.operators.exact_sums import PARTS_TYPE, merged_sum, partial_sum
 from invoicelab.plans import feed as plan
 from invoicelab.plans.roles import FEED_ROLES
 from invoicelab.session import output_dir
@@ -65,7 +67,8 @@ COMMITS_SCHEMA = (
 SETTINGS_SCHEMA = "dayfirst boolean, layout string, buckets int"
 TOTALS_SCHEMA = (
     "version string, year bigint, month bigint, bucket int, country string, category string, customerid bigint, "
-    "revenue double, price_sum double, margin_sum double, margin_n bigint, items double, lines bigint"
+    f"revenue {PARTS_TYPE}, price_sum {PARTS_TYPE}, margin_sum {PARTS_TYPE}, margin_n bigint, items {PARTS_TYPE}, "
+    "lines bigint"
 )
 SUMMARY_SCHEMAS: dict[str, str] = {
     "summary_by_region": "country string, year bigint, month bigint, total_revenue double, avg_unit_price double, "
@@ -137,7 +140,7 @@ def fact_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The pipeline's current fact table, in fact-table column order and types."""
     keys = [FEED_ROLES.customer, *MONTH]
     means = _current_totals(spark, state_dir).groupBy(*keys).agg(
-        F.try_divide(F.sum("revenue"), F.sum("lines")).alias("revenue_per_customer")
+        F.try_divide(merged_sum("revenue"), F.sum("lines")).alias("revenue_per_customer")
     )
     lines = _current_lines(spark, state_dir)
     same = [lines[k].eqNullSafe(means[k]) for k in keys]
@@ -191,23 +194,23 @@ def settings(
 def _totals_of(lines: DataFrame) -> DataFrame:
     r = FEED_ROLES
     return lines.groupBy(*PARTS, r.country, "category", r.customer).agg(
-        F.sum("total_price").alias("revenue"),
-        F.sum(r.price).alias("price_sum"),
-        F.sum("profit_margin").alias("margin_sum"),
+        partial_sum("total_price").alias("revenue"),
+        partial_sum(r.price).alias("price_sum"),
+        partial_sum("profit_margin").alias("margin_sum"),
         F.count("profit_margin").alias("margin_n"),
-        F.sum(r.quantity).alias("items"),
+        partial_sum(r.quantity).alias("items"),
         F.count(F.lit(1)).alias("lines"),
     )
 
 
 def _summaries_of(totals: DataFrame) -> dict[str, DataFrame]:
     """The three summaries, with the columns of :data:`SUMMARY_SCHEMAS`, from customer totals."""
-    revenue = F.sum("revenue").alias("total_revenue")
-    items = F.sum("items").alias("items_sold")
+    revenue = merged_sum("revenue").alias("total_revenue")
+    items = merged_sum("items").alias("items_sold")
     customers = F.count_distinct(FEED_ROLES.customer).alias("unique_customers")
 
     def mean(total: str, count: str, name: str):
-        return F.try_divide(F.sum(total), F.sum(count)).alias(name)
+        return F.try_divide(merged_sum(total), F.sum(count)).alias(name)
 
     return {
         "summary_by_region": totals.groupBy("country", *MONTH).agg(

@@ -47,13 +47,13 @@ REPORT_KEYS: dict[str, list[str]] = {
 REVENUE_TOLERANCE = 1e-9
 
 
-def reports_of(fact: DataFrame, roles: Roles = FEED_ROLES) -> dict[str, DataFrame | None]:
+def reports_of(fact: DataFrame, roles: Roles = FEED_ROLES, exact: bool = False) -> dict[str, DataFrame | None]:
     """Every report over a fact table, in written order; None where it does not apply."""
-    region = summary_by_region(fact, roles)
+    region = summary_by_region(fact, roles, exact=exact)
     out: dict[str, DataFrame | None] = {
         "summary_by_region": region,
-        "summary_by_category": summary_by_category(fact, roles),
-        "summary_monthly_totals": summary_monthly_totals(fact, roles),
+        "summary_by_category": summary_by_category(fact, roles, exact=exact),
+        "summary_monthly_totals": summary_monthly_totals(fact, roles, exact=exact),
         "date_dimension": calendar(fact, roles.date) if roles.date else None,
     }
     return {
@@ -68,29 +68,30 @@ def _typed_once(raw: DataFrame, out_dir: str) -> DataFrame:
     return raw.sparkSession.read.parquet(f"{out_dir}/{TYPED}")
 
 
-def _fact_of(lines: DataFrame, margin: float) -> DataFrame:
-    return enrich(cleaning.clean(lines, FEED_ROLES, list(CLEAN_COLUMNS)), FEED_ROLES, margin)
+def _fact_of(lines: DataFrame, margin: float, exact: bool = False) -> DataFrame:
+    return enrich(cleaning.clean(lines, FEED_ROLES, list(CLEAN_COLUMNS)), FEED_ROLES, margin, exact=exact)
 
 
 def run_feed(
-    raw: DataFrame, out_dir: str, margin: float = DEFAULT_MARGIN, fmt: str = "parquet"
+    raw: DataFrame, out_dir: str, margin: float = DEFAULT_MARGIN, fmt: str = "parquet", exact: bool = False
 ) -> dict[str, tuple[str, StructType]]:
     """Clean, enrich and report one feed into ``out_dir``; return what was written.
 
     The feed is read twice: for the date vote and to type its lines, which are
     kept in the table ``typed_lines``. All else comes from there: the tables of
     :func:`write_run`, the cleaning counts and the rejected lines, each
-    replacing earlier output.
+    replacing earlier output. With ``exact``, sums and means equal those of an
+    incremental or streaming run over the same lines to the last digit.
     """
     lines = _typed_once(raw, out_dir)
-    written = write_run(_fact_of(lines, margin), FEED_ROLES, out_dir, fmt)
+    written = write_run(_fact_of(lines, margin, exact), FEED_ROLES, out_dir, fmt, exact)
     write_parquet(cleaning.audit(lines, FEED_ROLES, list(CLEAN_COLUMNS)), f"{out_dir}/{AUDIT}")
     write_parquet(plan.rejected_of(lines), f"{out_dir}/{QUARANTINE}")
     return written
 
 
 def write_run(
-    enriched: DataFrame, roles: Roles, out_dir: str, fmt: str = "parquet"
+    enriched: DataFrame, roles: Roles, out_dir: str, fmt: str = "parquet", exact: bool = False
 ) -> dict[str, tuple[str, StructType]]:
     """Write a fact table and its reports; return each written table's folder and schema.
 
@@ -108,7 +109,7 @@ def write_run(
     fact = read_output(spark, fact_path, fmt, enriched.schema)
 
     any_rows = not fact.isEmpty()
-    for name, report in reports_of(fact, roles).items():
+    for name, report in reports_of(fact, roles, exact).items():
         if report is None:
             continue
         path = f"{out_dir}/{name}"

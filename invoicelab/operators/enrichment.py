@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invoicelab.functions.category import stock_category
+from invoicelab.operators.exact_sums import exact_mean
 from invoicelab.plans.roles import Roles
 
 DEFAULT_MARGIN = 0.30
@@ -87,34 +88,39 @@ def customer_period_keys(roles: Roles, group_cols: tuple[str, ...] = ()) -> list
     return keys
 
 
-def customer_means(df: DataFrame, keys: list[str]) -> DataFrame:
+def customer_means(df: DataFrame, keys: list[str], exact: bool = False) -> DataFrame:
     """Mean line value per key combination (nulls form one group)."""
-    return df.groupBy(*keys).agg(F.avg("total_price").alias("revenue_per_customer"))
+    mean = exact_mean if exact else F.avg
+    return df.groupBy(*keys).agg(mean("total_price").alias("revenue_per_customer"))
 
 
 def with_revenue_per_customer(
-    df: DataFrame, roles: Roles, group_cols: tuple[str, ...] = ()
+    df: DataFrame, roles: Roles, group_cols: tuple[str, ...] = (), exact: bool = False
 ) -> DataFrame:
     """Add ``revenue_per_customer``: the customer's mean line value per month.
 
     Without a date role the mean is over all the customer's lines; without a
     customer role the column is null. ``group_cols`` keeps groups (such as
-    files) apart.
+    files) apart; ``exact`` makes the means the same in any order of addition.
     """
     df = df.drop("revenue_per_customer")
     if not roles.customer:
         return df.withColumn("revenue_per_customer", F.lit(None).cast("double"))
     keys = customer_period_keys(roles, group_cols)
-    means = customer_means(df, keys)
+    means = customer_means(df, keys, exact)
     cond = [df[k].eqNullSafe(means[k]) for k in keys]
     return df.join(means, cond, "left").select(df["*"], means["revenue_per_customer"])
 
 
 def enrich(
-    df: DataFrame, roles: Roles, margin: float = DEFAULT_MARGIN, group_cols: tuple[str, ...] = ()
+    df: DataFrame,
+    roles: Roles,
+    margin: float = DEFAULT_MARGIN,
+    group_cols: tuple[str, ...] = (),
+    exact: bool = False,
 ) -> DataFrame:
     """All seven derived columns on cleaned lines, in fact-table order."""
     base = [c for c in df.columns if c not in DERIVED_COLUMNS]
     measured = with_line_measures(df, roles, margin)
-    out = with_revenue_per_customer(measured, roles, group_cols)
+    out = with_revenue_per_customer(measured, roles, group_cols, exact)
     return out.select(*base, *DERIVED_COLUMNS)

@@ -7,7 +7,9 @@ customer or the anonymous group never gathers its lines in one task.
 Distinct counts do not add up across groups, so the monthly totals are always
 computed from the fact rows, never rolled up from the country summary.
 
-Measures that need an absent role are left out, as the schema allows.
+Measures that need an absent role are left out, as the schema allows. With
+``exact`` sums and means are the same in any order of addition
+(:mod:`invoicelab.operators.exact_sums`).
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from invoicelab.operators.exact_sums import exact_mean, exact_sum
 from invoicelab.plans.roles import Roles
 
 REPORT_NAMES: tuple[str, ...] = (
@@ -24,9 +27,17 @@ REPORT_NAMES: tuple[str, ...] = (
 )
 
 
-def revenue_sum() -> Column:
+def _sum(name: str, exact: bool) -> Column:
+    return exact_sum(name) if exact else F.sum(name)
+
+
+def _mean(name: str, exact: bool) -> Column:
+    return exact_mean(name) if exact else F.avg(name)
+
+
+def revenue_sum(exact: bool = False) -> Column:
     """Sum of line revenue; 0 rather than null when every line lacks it."""
-    return F.coalesce(F.sum("total_price"), F.lit(0.0)).alias("total_revenue")
+    return F.coalesce(_sum("total_price", exact), F.lit(0.0)).alias("total_revenue")
 
 
 def unique_customers(customer: str) -> Column:
@@ -39,7 +50,7 @@ def _grouped(df: DataFrame, keys: list[str], aggs: list[Column]) -> DataFrame:
 
 
 def summary_by_region(
-    df: DataFrame, roles: Roles, group_cols: tuple[str, ...] = (), country_name: str = "country"
+    df: DataFrame, roles: Roles, group_cols: tuple[str, ...] = (), country_name: str = "country", exact: bool = False
 ) -> DataFrame | None:
     """Per country, year and month: revenue, mean unit price, units, distinct customers.
 
@@ -48,11 +59,11 @@ def summary_by_region(
     """
     if not roles.country:
         return None
-    aggs = [revenue_sum()]
+    aggs = [revenue_sum(exact)]
     if roles.price:
-        aggs.append(F.avg(roles.price).alias("avg_unit_price"))
+        aggs.append(_mean(roles.price, exact).alias("avg_unit_price"))
     if roles.quantity:
-        aggs.append(F.sum(roles.quantity).alias("items_sold"))
+        aggs.append(_sum(roles.quantity, exact).alias("items_sold"))
     if roles.customer:
         aggs.append(unique_customers(roles.customer))
     keyed = df.withColumnRenamed(roles.country, country_name) if roles.country != country_name else df
@@ -60,22 +71,22 @@ def summary_by_region(
 
 
 def summary_by_category(
-    df: DataFrame, roles: Roles, group_cols: tuple[str, ...] = ()
+    df: DataFrame, roles: Roles, group_cols: tuple[str, ...] = (), exact: bool = False
 ) -> DataFrame:
     """Per category, year and month: revenue, mean profit margin, units."""
-    aggs = [revenue_sum(), F.avg("profit_margin").alias("avg_margin")]
+    aggs = [revenue_sum(exact), _mean("profit_margin", exact).alias("avg_margin")]
     if roles.quantity:
-        aggs.append(F.sum(roles.quantity).alias("items_sold"))
+        aggs.append(_sum(roles.quantity, exact).alias("items_sold"))
     return _grouped(df, [*group_cols, "category", "year", "month"], aggs)
 
 
 def summary_monthly_totals(
-    df: DataFrame, roles: Roles, group_cols: tuple[str, ...] = ()
+    df: DataFrame, roles: Roles, group_cols: tuple[str, ...] = (), exact: bool = False
 ) -> DataFrame:
     """Per year and month: revenue, mean **line** value, units, distinct customers."""
-    aggs = [revenue_sum(), F.avg("total_price").alias("avg_order_value")]
+    aggs = [revenue_sum(exact), _mean("total_price", exact).alias("avg_order_value")]
     if roles.quantity:
-        aggs.append(F.sum(roles.quantity).alias("items_sold"))
+        aggs.append(_sum(roles.quantity, exact).alias("items_sold"))
     if roles.customer:
         aggs.append(unique_customers(roles.customer))
     return _grouped(df, [*group_cols, "year", "month"], aggs)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from row_compare import assert_same_rows
 from invoicelab.jobs import feed, incremental, runs
 from invoicelab.jobs.feed import read_feed
+from invoicelab.operators.exact_sums import exact_mean, exact_sum
 from invoicelab.plans import feed as plan
 from made_up_feed import feed_of
 
@@ -161,3 +162,24 @@ def test_a_run_looks_for_new_files_among_recent_lines_only(spark, tmp_path, caps
     assert incremental.run_once(raw, state) == 0
     assert incremental.run_once(raw, state, all_arrivals=True) == 1
     assert_same_rows(incremental.fact_table(spark, state), plan.enrich_sales(raw))
+
+
+def test_sums_are_the_same_in_any_order(spark):
+    amounts = [0.1, 0.2, 0.3, 1e-9, 0.0, None, 2.5e15, 1234567.891] * 3
+    rows = spark.createDataFrame([(x,) for x in amounts], "x double")
+    assert rows.agg(exact_sum("x"), exact_mean("x")).first() == (7500000003703705.0, 7500000003703705.0 / 21)
+    small = [x for x in amounts if x is not None and 0.01 < x < 1e9]
+    sums = {spark.createDataFrame([(x,) for x in order], "x double").agg(exact_sum("x")).first()[0] for order in (small, sorted(small), sorted(small)[::-1])}
+    assert sums == {3703705.473}
+    assert rows.filter("x is null").agg(exact_sum("x"), exact_mean("x")).first() == (None, None)
+
+
+def test_batch_and_incremental_figures_are_equal_to_the_last_digit(spark, odd, tmp_path):
+    raw, state = read_feed(spark, odd), str(tmp_path / "pipeline")
+    for cut in incremental.landing_cutoffs(raw, 3):
+        incremental.run_once(raw, state, cut)
+    written = runs.read_written(spark, runs.run_feed(raw, str(tmp_path / "batch"), exact=True), "parquet")
+    assert written["cleaned_data"].exceptAll(incremental.fact_table(spark, state)).isEmpty()
+    for name in incremental.SUMMARY_SCHEMAS:
+        assert written[name].exceptAll(incremental.summary_table(spark, state, name)).isEmpty()
+        assert written[name].count() == incremental.summary_table(spark, state, name).count()
