@@ -18,6 +18,9 @@ from invoicelab.llm.tables import read_corpus_table
 #: Products and their sums below this are exact in a double.
 EXACT_DOUBLE = 2.0**53
 
+#: Memory for either side of a tile, as doubles.
+SIDE_BYTES = 32 << 20
+
 
 def _whole_components(vectors: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
     """Ids and vectors with each component turned into floor(scale * x); unusable vectors are left out."""
@@ -34,6 +37,7 @@ def _tile_products(queries: np.ndarray, shard: np.ndarray) -> np.ndarray:
     """Inner products as whole numbers."""
     if not queries.size or not shard.size:
         return np.zeros((len(queries), len(shard)), np.int64)
+    queries, shard = queries.astype(np.float64), shard.astype(np.float64)
     if np.abs(queries).max() * np.abs(shard).max() * queries.shape[1] < EXACT_DOUBLE:
         return (queries @ shard.T).astype(np.int64)
     return queries.astype(np.int64) @ shard.astype(np.int64).T
@@ -66,6 +70,18 @@ def _best_of_tile(k: int):
     return best
 
 
+def _extent(vectors: DataFrame) -> tuple[int, int, float]:
+    """Number of vectors, their greatest length and their greatest component, signs aside."""
+    reach = F.greatest(F.array_max("v"), -F.array_min("v"))
+    row = vectors.agg(F.count(F.lit(1)), F.max(F.size("v")), F.max(reach)).first()
+    return row[0], row[1] or 0, row[2] or 0.0
+
+
+def _component_type(reach: float) -> str:
+    """The smallest SQL type that holds whole components up to ``reach``."""
+    return "smallint" if reach < 2**15 else "int" if reach < 2**31 else "double"
+
+
 def exact_top_k(
     queries: DataFrame,
     vectors: DataFrame,
@@ -73,8 +89,8 @@ def exact_top_k(
     vector_col: str = "embedding",
     k: int = 10,
     scale: int = 1024,
-    query_block: int = 1024,
-    shard_rows: int = 8192,
+    query_block: int | None = None,
+    shard_rows: int | None = None,
     fan_in: int = 32,
 ) -> DataFrame:
     """The ``k`` vectors with the highest inner product for every query.
@@ -88,12 +104,19 @@ def exact_top_k(
     ``vec_id`` and ``score``; other input columns are not read.
 
     Memory of a task is one query block and one shard. Both sides are copied
-    once per tile they belong to.
+    once per tile they belong to, so tiles are as large as :data:`SIDE_BYTES`
+    allows for the vectors' length, up to 16,384 queries by 8,192 vectors, and
+    components travel as the smallest integers that hold them.
+    ``query_block`` and ``shard_rows`` set the sides of a tile instead.
     """
-    asked = _whole_components(queries, id_col, vector_col, scale).dropDuplicates(["id"])
-    all_rows = _whole_components(vectors, id_col, vector_col, scale).dropDuplicates(["id"])
-    n_shards = max(1, -(-vectors.count() // shard_rows))
-    n_blocks = max(1, -(-queries.count() // query_block))
+    asked = _whole_components(queries, id_col, vector_col, scale)
+    all_rows = _whole_components(vectors, id_col, vector_col, scale)
+    (n_asked, asked_length, asked_reach), (n_rows, length, reach) = _extent(asked), _extent(all_rows)
+    fitting = max(1, SIDE_BYTES // (8 * max(1, asked_length, length)))
+    n_shards = max(1, -(-n_rows // (shard_rows or min(8192, fitting))))
+    n_blocks = max(1, -(-n_asked // (query_block or min(16384, fitting))))
+    components = F.col("v").cast(f"array<{_component_type(max(asked_reach, reach))}>").alias("v")
+    asked, all_rows = (side.select("id", components).dropDuplicates(["id"]) for side in (asked, all_rows))
     size = F.size("v").alias("size")
     shard = F.pmod(F.xxhash64("id"), F.lit(n_shards)).cast("int").alias("shard")
     block = F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int").alias("block")
