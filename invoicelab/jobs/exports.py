@@ -179,12 +179,10 @@ def export_file_etl(spark: SparkSession, tables_dir: str, margin: float = DEFAUL
 
 def file_cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per parsing file: raw records, records lost to each rule, clean rows."""
-    files = read_exports(spark, tables_dir)
-    counts = cleaning.audit(file_lines(files), FILE_ROLES, list(DEDUP_COLUMNS[1:]), group_cols=FILE_KEY, present=presence())
-    readable = parsed(files).filter(F.col("status") == "ok").select("file_name")
     # A file with a header and no records has counts of zero.
-    return readable.join(counts, "file_name", "left").select(
-        "file_name", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in cleaning.AUDIT_COLUMNS]
+    lines = file_lines(read_exports(spark, tables_dir), keep_empty=True)
+    return cleaning.audit(
+        lines, FILE_ROLES, list(DEDUP_COLUMNS[1:]), group_cols=FILE_KEY, present=presence(), counted="record_no"
     )
 
 

@@ -86,6 +86,11 @@ def infer_dayfirst(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.feed_vote(read_feed(spark, tables_dir)).select("mdy_ok", "dmy_ok", "dayfirst")
 
 
+def dayfirst_by_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same vote over different values from the whole feed, for feeds without a reliable file order."""
+    return plan.feed_vote(read_feed(spark, tables_dir), by_value=True).select("mdy_ok", "dmy_ok", "dayfirst")
+
+
 def parse_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row's trimmed date text and its timestamp in the voted layout."""
     return plan.parsed_dates(read_feed(spark, tables_dir))

@@ -137,6 +137,7 @@ def audit(
     columns: list[str],
     group_cols: tuple[str, ...] = (),
     present: dict[str, Column] | None = None,
+    counted: str | None = None,
 ) -> DataFrame:
     """Cleaning counts: raw rows, rows lost to each rule, duplicates, clean rows.
 
@@ -145,18 +146,20 @@ def audit(
     survivor becomes one group. The second level adds up the first. The counts
     always add up to ``raw_rows``. With ``group_cols`` there is one row per group
     (one per file, for example); groups are kept even when nothing survives.
-    ``present`` is as in :func:`rule_conditions`.
+    ``present`` is as in :func:`rule_conditions`. Rows in which the column
+    ``counted`` is null only stand for a group without lines.
     """
     reason = rejection_reason(roles, present)
     keyed = df.select(
         *[F.col(g) for g in group_cols],
+        (F.col(counted).isNotNull() if counted else F.lit(True)).alias("_line"),
         reason.alias("_reason"),
         *[F.when(reason.isNull(), F.col(c)).alias(f"_k{i}") for i, c in enumerate(columns)],
     )
     first = keyed.groupBy(*group_cols, "_reason", *[f"_k{i}" for i in range(len(columns))]).agg(
-        F.count(F.lit(1)).alias("_n")
+        F.count_if("_line").alias("_n")
     )
-    survivor = F.col("_reason").isNull()
+    survivor = F.col("_reason").isNull() & (F.col("_n") > 0)
     counts = [F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("raw_rows")]
     for name in REASONS[:-1]:
         counts.append(

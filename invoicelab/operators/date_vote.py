@@ -57,8 +57,23 @@ def date_sample(
     )
 
 
+def value_sample(
+    df: DataFrame, date_col: str, group_cols: tuple[str, ...] = (), size: int = SAMPLE_SIZE
+) -> DataFrame:
+    """``size`` different non-null date values per group, the same ones whatever the order of the rows.
+
+    For tables that keep no record order. Values are taken in the order of
+    their hashes, so they come from the whole table and not from its first
+    days, and repeated ones count once. Returns ``group_cols``,
+    ``sample_pos`` (from 1) and ``raw_date``.
+    """
+    value = F.col(date_col)
+    values = df.select(*group_cols, F.xxhash64(value).alias("value_hash"), value.alias("value")).distinct()
+    return date_sample(values, "value", ["value_hash", "value"], group_cols, size).drop("value_hash", "value")
+
+
 def vote(sample: DataFrame, group_cols: tuple[str, ...] = (), wide: bool = False) -> DataFrame:
-    """Date order vote over a sample from :func:`date_sample`.
+    """Date order vote over a sample from :func:`date_sample` or :func:`value_sample`.
 
     One row per group with ``mdy_ok``, ``dmy_ok``, ``dayfirst``,
     ``mdy_layout``, ``dmy_layout`` and ``layout`` (the winning order's layout,

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from invoicelab.operators import cleaning
-from invoicelab.operators.date_vote import date_sample, vote
+from invoicelab.operators.date_vote import date_sample, value_sample, vote
 from invoicelab.operators.enrichment import DEFAULT_MARGIN, enrich, with_line_measures
 from invoicelab.plans.roles import FEED_ROLES
 from invoicelab.sources.feed import (
@@ -49,14 +49,18 @@ def feed_date_sample(raw: DataFrame) -> DataFrame:
     return date_sample(repair_text(raw), "InvoiceDate", list(LINEAGE))
 
 
-def feed_vote(raw: DataFrame) -> DataFrame:
-    """One row: mdy_ok, dmy_ok, dayfirst and the chosen layout."""
-    return vote(feed_date_sample(raw))
+def feed_vote(raw: DataFrame, by_value: bool = False) -> DataFrame:
+    """One row: mdy_ok, dmy_ok, dayfirst and the chosen layout.
+
+    With ``by_value`` different values from the whole feed vote instead of its
+    first dates, so the order of files and rows does not matter.
+    """
+    return vote(value_sample(repair_text(raw), "InvoiceDate") if by_value else feed_date_sample(raw))
 
 
-def choose_date_layout(raw: DataFrame) -> DateChoice:
-    """Run the date vote and return its decision (a one-row job)."""
-    row = feed_vote(raw).select("dayfirst", "layout").first()
+def choose_date_layout(raw: DataFrame, by_value: bool = False) -> DateChoice:
+    """Run the date vote (see :func:`feed_vote`) and return its decision (a one-row job)."""
+    row = feed_vote(raw, by_value).select("dayfirst", "layout").first()
     if row is None:
         return DateChoice(False, None)
     return DateChoice(bool(row["dayfirst"]), row["layout"])

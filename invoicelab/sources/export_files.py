@@ -296,9 +296,12 @@ def file_date_order(files: DataFrame) -> DataFrame:
     )
 
 
-def file_lines(files: DataFrame) -> DataFrame:
+def file_lines(files: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Typed lines of every file that parses, one row per data record.
 
+    With ``keep_empty`` a file without data records has one row, whose
+    ``record_no`` is null.
+
     Columns: file_name, record_no, the eight line columns, ``extras`` (the
     other columns' values in their inferred types, which count in
     deduplication) and one ``has_<role>`` flag per role.
@@ -311,7 +314,7 @@ def file_lines(files: DataFrame) -> DataFrame:
         "dayfirst",
         "_types",
         *[F.col(f"pos_{r}") for r in [*ROLE_ORDER, "description"]],
-        F.posexplode("records").alias("_pos", "_fields"),
+        (F.posexplode_outer if keep_empty else F.posexplode)("records").alias("_pos", "_fields"),
     )
     fields = F.col("_fields")
 

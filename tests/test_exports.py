@@ -170,8 +170,11 @@ def test_made_up_files_keep_long_values_dotted_dates_and_empty_files(spark, tmp_
     )
     audit = {r.file_name: r for r in exports.file_cleaning_audit(spark, folder).collect()}
     assert {name: (r.raw_rows, r.clean_rows) for name, r in audit.items()} == {"two.csv": (2, 2), "empty.csv": (0, 0), "dots.csv": (1, 1)}
+    # The vote is a tie, which is not day-first; dotted dates are read day-first all the same.
     order = {r.file_name: r.dayfirst for r in exports.file_date_order(spark, folder).collect()}
-    assert order["dots.csv"] and order["two.csv"]
+    assert order == {"two.csv": False, "empty.csv": False, "dots.csv": False}
+    days = {(r.file_name, str(r.invoice_date.date())) for r in exports.export_file_etl(spark, folder).collect()}
+    assert days == {("dots.csv", "2024-04-03"), ("two.csv", "2024-04-03")}
 
 
 def test_header_names_and_types_of_other_columns(spark, tmp_path):

@@ -72,6 +72,15 @@ def test_date_vote_keeps_month_first_on_a_tie(spark):
     assert str(parsed[0]["invoicedate"]) == "2024-01-02 10:00:00"
 
 
+def test_dates_that_vote_by_value_decide_alike_in_any_order(spark):
+    # The first thousand dates fit both orders; one day in the last rows tells.
+    dates = ["01/02/2024 8:00"] * 1000 + [None, *(f"{d:02}/03/2024 9:00" for d in range(1, 29))]
+    votes = {tuple(plan.feed_vote(_feed(spark, order), by_value=True).first()) for order in (dates, dates[::-1])}
+    assert len(votes) == 1 and votes.pop()[1:3] == (29, True)
+    assert plan.choose_date_layout(_feed(spark, dates)).dayfirst is False
+    assert plan.choose_date_layout(_feed(spark, []), by_value=True) == plan.DateChoice(False, None)
+
+
 def test_times_in_a_daylight_saving_gap_stay_as_written(spark):
     assert spark.conf.get("spark.sql.session.timeZone") == "America/New_York"
     hours = _apply(spark, ["3/10/2024 2:30", "11/3/2024 1:30", "2/30/2024 1:00", "1/1/9999 1:00"],
