@@ -2,8 +2,8 @@
 
 Shops' feed files land as Parquet files in a landing folder. Spark's file
 stream source lists the folder, orders new files by modification time and
-hands them to the query a few files per micro-batch, so files are processed
-in arrival order. Progress is kept in the query's checkpoint, so a restarted
+hands them to the query up to a total size per micro-batch, so files are
+processed in arrival order. Progress is kept in the query's checkpoint, so a restarted
 query starts at the first file it had not finished.
 """
 
@@ -20,10 +20,19 @@ FEED_SCHEMA = (
 )
 
 
-def feed_landing_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """Raw feed rows from the Parquet files landing under ``landing`` (a folder or glob)."""
+# How much of the landed files one micro-batch takes, in bytes.
+BATCH_BYTES = 1 << 30
+
+
+def feed_landing_stream(spark: SparkSession, landing: str, bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    """Raw feed rows from the Parquet files landing under ``landing`` (a folder or glob).
+
+    Each micro-batch merges with the months it touches, which costs far more
+    than reading one small file. So a batch takes all files that have landed,
+    up to ``bytes_per_trigger``, and reads them in parallel.
+    """
     return (
         spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .parquet(landing)
     )
