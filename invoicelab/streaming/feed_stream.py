@@ -30,7 +30,6 @@ from invoicelab.operators.enrichment import DEFAULT_MARGIN
 from invoicelab.plans import feed as plan
 from invoicelab.plans.roles import FEED_ROLES
 from invoicelab.sinks.files import write_parquet
-from invoicelab.sources.feed import CLEAN_COLUMNS
 
 ROW_RULES: tuple[str, ...] = cleaning.REASONS[:-1]
 
@@ -54,12 +53,10 @@ def process_batch(
         return
     choice, buckets = settings(spark, state_dir, choice=choice)
     version = uuid.uuid4().hex
-    typed = plan.typed_lines(batch, choice).persist()
+    typed = plan.typed_lines(plan.spread(batch), choice).persist()
     try:
         write_parquet(batch_counts(typed), f"{state_dir}/batch_counts/version={version}")
-        merge_lines(
-            cleaning.clean(typed, FEED_ROLES, list(CLEAN_COLUMNS)), state_dir, version, source, buckets, margin
-        )
+        merge_lines(cleaning.keep_valid(typed, FEED_ROLES), state_dir, version, source, buckets, margin)
     finally:
         typed.unpersist()
 
