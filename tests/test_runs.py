@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from row_compare import assert_same_rows
 from invoicelab.jobs import feed, incremental, runs
 from invoicelab.jobs.feed import read_feed
+from invoicelab.operators import cleaning
 from invoicelab.operators.exact_sums import exact_mean, exact_sum
 from invoicelab.plans import feed as plan
+from invoicelab.plans.roles import FEED_ROLES
+from invoicelab.sources.feed import CLEAN_COLUMNS
 from made_up_feed import feed_of
 
 
@@ -183,3 +186,23 @@ def test_batch_and_incremental_figures_are_equal_to_the_last_digit(spark, odd, t
     for name in incremental.SUMMARY_SCHEMAS:
         assert written[name].exceptAll(incremental.summary_table(spark, state, name)).isEmpty()
         assert written[name].count() == incremental.summary_table(spark, state, name).count()
+
+
+def test_lines_that_arrived_together_are_dealt_out_before_typing(spark, capsys):
+    plan.spread(feed_of(spark, [{}])).explain()
+    assert "hashpartitioning(source_file" in capsys.readouterr().out
+
+
+def test_counts_beside_the_cleaned_lines_equal_the_audit(spark, odd):
+    typed = plan.typed_lines(read_feed(spark, odd))
+    clean = cleaning.clean(typed, FEED_ROLES, list(CLEAN_COLUMNS))
+    beside = cleaning.audit_beside(typed, clean, FEED_ROLES)
+    assert beside.collect() == cleaning.audit(typed, FEED_ROLES, list(CLEAN_COLUMNS)).collect()
+
+
+def test_a_run_with_many_or_few_repeated_lines_rejects_the_same(spark, odd, tmp_path, monkeypatch):
+    lines = plan.lines_beside_raw(read_feed(spark, odd))
+    for most in (0, runs.MOST_SENT_HASHES):
+        monkeypatch.setattr(runs, "MOST_SENT_HASHES", most)
+        runs._write_rejected(lines, str(tmp_path / str(most)))
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{most}/rejected_lines"), plan.rejected_lines(read_feed(spark, odd)))
