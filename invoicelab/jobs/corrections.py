@@ -10,6 +10,7 @@ Each run adds to the state folder, under a version of its own:
 * ``file_lines``: their cleaned lines, in folders by month;
 * ``cleaned_data`` and the three summaries: every month that the new or the
   replaced lines fall in, worked out anew from the current lines of all files.
+  Lines are kept with their own measures; readers add the customers' means.
 
 As in :mod:`invoicelab.jobs.incremental`, one small file in ``commits`` makes
 the run count as a whole at its end, nothing is overwritten, and one run at a
@@ -28,13 +29,22 @@ from invoicelab.jobs.incremental import MONTH, commit, commits, newest_versions,
 from invoicelab.operators import cleaning
 from invoicelab.operators import reports
 from invoicelab.operators.calendar import date_bounds, date_dimension, date_spine
-from invoicelab.operators.enrichment import DEFAULT_MARGIN, DERIVED_COLUMNS, enrich, year_month
+from invoicelab.operators.enrichment import (
+    DEFAULT_MARGIN,
+    DERIVED_COLUMNS,
+    with_line_measures,
+    with_revenue_per_customer,
+    year_month,
+)
 from invoicelab.plans import feed as plan
 from invoicelab.plans.roles import FEED_ROLES
 from invoicelab.sinks.files import write_parquet
 from invoicelab.sources.feed import CLEAN_COLUMNS, FIELDS
 from invoicelab.sources.landing import FEED_SCHEMA
 
+# In how many parts the lines of one month are compared and written.
+SHARES = 16
+
 FILES_SCHEMA = "version string, source_file string, records bigint, content decimal(38,0)"
 
 
@@ -54,9 +64,9 @@ def current_files(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def _lines_of_files(raw: DataFrame, choice: plan.DateChoice) -> DataFrame:
-    """Valid cleaned lines with their file; equal lines of one file count once."""
+    """Valid cleaned lines with their file, repeats kept."""
     typed = plan.typed_lines(raw, choice, keep=("source_file",))
-    return cleaning.keep_valid(typed, FEED_ROLES).distinct().withColumns(year_month(FEED_ROLES))
+    return cleaning.keep_valid(typed, FEED_ROLES).withColumns(year_month(FEED_ROLES))
 
 
 def _empty_feed(spark: SparkSession) -> DataFrame:
@@ -69,7 +79,7 @@ def _file_lines(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def _fact_months(spark: SparkSession, state_dir: str) -> DataFrame:
-    schema = plan.enrich_sales(_empty_feed(spark), choice=plan.DateChoice(False, None)).schema
+    schema = plan.measured_sales(_empty_feed(spark), choice=plan.DateChoice(False, None)).schema
     return read_state(spark, f"{state_dir}/cleaned_data", schema.add("version", "string"))
 
 
@@ -77,7 +87,7 @@ def fact_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current fact table: each month as the last run that touched it wrote it."""
     newest = newest_versions(spark, state_dir, MONTH)
     lines = _fact_months(spark, state_dir).join(newest, ["version", *MONTH], "left_semi")
-    return lines.select(*CLEAN_COLUMNS, *DERIVED_COLUMNS)
+    return with_revenue_per_customer(lines, FEED_ROLES).select(*CLEAN_COLUMNS, *DERIVED_COLUMNS)
 
 
 def calendar_table(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -88,6 +98,16 @@ def calendar_table(spark: SparkSession, state_dir: str) -> DataFrame:
     return date_dimension(date_spine(bounds))
 
 
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    """One of each set of equal lines, each month's together in up to :data:`SHARES` tasks.
+
+    Equal lines share a month and an invoice number, so one shuffle serves
+    both the comparison and the month folders written after it.
+    """
+    share = F.pmod(F.xxhash64(FEED_ROLES.invoice), F.lit(SHARES)).alias("share")
+    return lines.select(*CLEAN_COLUMNS, *MONTH, share).repartition(*MONTH, "share").distinct().select(*CLEAN_COLUMNS)
+
+
 def take_delivery(
     raw: DataFrame, state_dir: str, margin: float = DEFAULT_MARGIN, choice: plan.DateChoice | None = None
 ) -> int:
@@ -108,7 +128,8 @@ def take_delivery(
         return 0
     changed = raw.join(files, "source_file", "left_semi")
     choice, _ = settings(spark, state_dir, changed, choice)
-    write_parquet(_lines_of_files(changed, choice), f"{state_dir}/file_lines/version={version}", MONTH)
+    # Files land day by day, so each task has lines of few months already.
+    write_parquet(_lines_of_files(changed, choice), f"{state_dir}/file_lines/version={version}", MONTH, True)
 
     lines = _file_lines(spark, state_dir)
     replaced = known.join(files, "source_file", "left_semi").select("version", "source_file")
@@ -121,8 +142,8 @@ def take_delivery(
 
     current = known.join(files, "source_file", "left_anti").select("version", "source_file").unionByName(arrived)
     kept = lines.join(touched, list(MONTH), "left_semi").join(current, ["version", "source_file"], "left_semi")
-    fact = enrich(cleaning.deduplicate(kept, list(CLEAN_COLUMNS)), FEED_ROLES, margin)
-    write_parquet(fact, f"{state_dir}/cleaned_data/version={version}", MONTH)
+    measured = with_line_measures(_distinct_lines(kept), FEED_ROLES, margin)
+    write_parquet(measured, f"{state_dir}/cleaned_data/version={version}", MONTH, True)
 
     written = _fact_months(spark, state_dir).filter(F.col("version") == version)
     for name in reports.REPORT_NAMES:

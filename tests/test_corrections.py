@@ -76,3 +76,12 @@ def test_a_delivery_stopped_at_any_write_is_taken_again(spark, tmp_path, monkeyp
     monkeypatch.setattr(corrections, "write_parquet", write)
     assert corrections.take_delivery(feed_of(spark, CORRECTED), state) == 1
     check_state(spark, state, feed_of(spark, GOOD + CORRECTED))
+
+
+def test_lines_are_compared_and_put_in_months_with_one_shuffle(spark, capsys):
+    lines = corrections._lines_of_files(feed_of(spark, GOOD + GOOD), CHOICE)
+    distinct = corrections._distinct_lines(lines)
+    assert distinct.count() == len(GOOD)
+    capsys.readouterr()
+    distinct.explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
