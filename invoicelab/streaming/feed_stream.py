@@ -12,8 +12,8 @@ rows lost to each row rule and rows that passed.
 
 A batch counts once its version is committed. Spark repeats a batch that was
 stopped before the query's checkpoint recorded it; a repeat of a committed one
-is skipped, so nothing is lost or counted twice. Each batch rewrites only the
-buckets it touches, but reads the customer totals of all months.
+is skipped, so nothing is lost or counted twice. Each batch writes only the
+lines it adds, and compares them with those of their buckets.
 """
 
 from __future__ import annotations
@@ -24,20 +24,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from invoicelab.jobs.incremental import commits, fact_table, is_committed, merge_lines, read_state, settings, summary_table
+from invoicelab.jobs.incremental import (
+    commits,
+    fact_table,
+    is_committed,
+    merge_arrivals,
+    read_state,
+    settings,
+    store_arrivals,
+    summary_table,
+)
 from invoicelab.operators import cleaning
 from invoicelab.operators.enrichment import DEFAULT_MARGIN
 from invoicelab.plans import feed as plan
-from invoicelab.plans.roles import FEED_ROLES
 from invoicelab.sinks.files import write_parquet
 
 ROW_RULES: tuple[str, ...] = cleaning.REASONS[:-1]
 
 
-def batch_counts(typed: DataFrame) -> DataFrame:
+def batch_counts(arrivals: DataFrame) -> DataFrame:
     """One row: raw rows, rows lost to each row rule, rows that passed every rule."""
-    reason = cleaning.rejection_reason(FEED_ROLES)
-    return typed.agg(
+    reason = F.col("reason")
+    return arrivals.agg(
         F.count(F.lit(1)).cast("bigint").alias("raw_rows"),
         *[F.count_if(reason == name).cast("bigint").alias(name) for name in ROW_RULES],
         F.count_if(reason.isNull()).cast("bigint").alias("passed"),
@@ -53,12 +61,9 @@ def process_batch(
         return
     choice, buckets = settings(spark, state_dir, choice=choice)
     version = uuid.uuid4().hex
-    typed = plan.typed_lines(plan.spread(batch), choice).persist()
-    try:
-        write_parquet(batch_counts(typed), f"{state_dir}/batch_counts/version={version}")
-        merge_lines(cleaning.keep_valid(typed, FEED_ROLES), state_dir, version, source, buckets, margin)
-    finally:
-        typed.unpersist()
+    arrivals = store_arrivals(plan.typed_lines(plan.spread(batch), choice), state_dir, version, buckets, margin)
+    write_parquet(batch_counts(arrivals), f"{state_dir}/batch_counts/version={version}")
+    merge_arrivals(arrivals, state_dir, version, source)
 
 
 def start(

@@ -11,6 +11,7 @@ from invoicelab.jobs import feed, incremental, runs
 from invoicelab.jobs.feed import read_feed
 from invoicelab.operators import cleaning
 from invoicelab.operators.exact_sums import exact_mean, exact_sum
+from invoicelab.operators.reports import summary_by_region
 from invoicelab.plans import feed as plan
 from invoicelab.plans.roles import FEED_ROLES
 from invoicelab.sources.feed import CLEAN_COLUMNS
@@ -116,6 +117,24 @@ def test_a_run_stopped_at_any_write_loses_and_doubles_nothing(spark, tmp_path, m
     assert incremental.unread_versions(spark, state).count() > 0
 
 
+def test_a_run_writes_only_the_lines_it_adds(spark, tmp_path):
+    state, early, late = str(tmp_path / "pipeline"), datetime(2024, 2, 1), datetime(2024, 3, 1)
+    raw = feed_of(
+        spark,
+        [
+            *[{"received": early, "Quantity": str(n)} for n in range(1, 6)],
+            *[{"received": late, "file": "b.csv", "Quantity": n} for n in ("5", "6", "6", "-1")],
+        ],
+    )
+    written = []
+    for until in (early, late):
+        incremental.run_once(raw, state, until)
+        written.append(spark.read.parquet(f"{state}/cleaned_data").count())
+    assert written == [5, 6]
+    assert_same_rows(incremental.fact_table(spark, state), plan.enrich_sales(raw))
+    assert_same_rows(incremental.summary_table(spark, state, "summary_by_region"), summary_by_region(plan.enrich_sales(raw), FEED_ROLES))
+
+
 def test_combined_totals_add_both_sources(spark, small):
     combined = runs.combined_monthly_totals(spark, small)
     per = combined.groupBy("year", "month").pivot("source", ["feed", "ledger", "all"]).agg(F.first("lines"))
