@@ -172,6 +172,16 @@ def test_each_file_has_its_own_tables_and_unreadable_ones_are_set_aside(spark, t
     assert exports.export_file_reports(spark, folder).filter("rows > 0").count() == 0
 
 
+def test_reports_do_not_open_the_folders_of_every_file_again(spark, tmp_path):
+    lines = "InvoiceNo,Quantity,InvoiceDate,UnitPrice,Country\n1,2,1/31/2024 10:00,1,France\n2,1,2/1/2024 10:00,1,Italy\n"
+    files = exports.read_exports(spark, dropped(spark, tmp_path, {"a": lines, "b": lines + lines[-28:].replace("2,1", "3,1")}))
+    tables = exports.write_file_tables(files, str(tmp_path / "out"))
+    assert all("/all_files/" in path for table in tables.values() for path in table.inputFiles())
+    for name, table in tables.items():
+        apart = spark.read.parquet(str(tmp_path / "out" / name)).select(*table.columns)
+        assert apart.count() > 0 and sorted(map(str, apart.collect())) == sorted(map(str, table.collect()))
+
+
 def test_dotted_dates_are_read_day_first_whatever_the_vote(spark, tmp_path):
     lines = "InvoiceNo,Quantity,InvoiceDate,UnitPrice\n1,2,13.02.2024 10:00,1\n2,2,14.02.2024 10:00,1\n"
     folder = dropped(spark, tmp_path, {"a": lines, "b": lines.replace("13.", "03.").replace("14.", "04.")})
