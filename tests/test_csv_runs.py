@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from invoicelab.functions.dates import parse_with_layout_column
 from invoicelab.jobs import csv_runs, exports
-from invoicelab.operators.date_vote import vote
+from invoicelab.operators.date_vote import date_sample, first_stretches, vote
 from invoicelab.sources.export_files import WHOLE_LINE_PATTERN
 
 HEADER = "Invoice No,Stock Code,Description,Quantity,Invoice/Date,Unit-Price,Customer ID,Country\n"
@@ -124,6 +124,25 @@ def test_each_file_may_have_a_date_layout_of_its_own(spark, tmp_path):
     assert sorted((r["invoice_no"], r["invoice_date"]) for r in got) == [("1", datetime(2023, 1, 5, 1)), ("2", datetime(2023, 1, 13, 1))]
 
 
+def test_a_large_file_is_not_sorted_for_its_first_dates(spark):
+    date = F.when(F.col("id") % 2 == 1, F.col("id").cast("string"))
+    file = F.when(F.col("id") < 40_000, "a").otherwise("b")
+    lines = spark.range(50_000).select(file.alias("_file"), F.lit(0).alias("_block"), F.col("id").alias("_row"), date.alias("when"))
+    stretch = [F.col("_block"), F.shiftright("_row", 10)]
+    left = first_stretches(lines.filter("when is not null"), ("_file",), stretch, 1000).groupBy("_file").count()
+    assert sorted(map(tuple, left.collect())) == [("a", 1024), ("b", 1504)]
+    order = ["_block", "_row"]
+    short, whole = (date_sample(lines, "when", order, ("_file",), stretch=s) for s in (stretch, None))
+    assert sorted(short.collect()) == sorted(whole.collect()) and short.count() == 2000
+
+
+def test_records_are_dealt_out_before_equal_ones_are_sought(spark, capsys):
+    text = spark.createDataFrame([("a", 0, 0, "1", "1/31/2024 10:00")], "_file string, _block int, _row int, invoice_no string, invoice_date string")
+    for per_file in (False, True):
+        csv_runs.typed_table(text, ["invoice_no", "invoice_date"], layout_per_file=per_file)[0].distinct().explain()
+        assert "REBALANCE_PARTITIONS_BY_COL" in capsys.readouterr().out
+
+
 def test_a_folder_is_one_dataset(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.csv").write_text("InvoiceNo,Quantity,InvoiceDate,UnitPrice\n1,2,2024-01-31 10:00:00,1\n")
